@@ -163,10 +163,38 @@ class Lake:
     def drop_partitions(self, layer: str, table: str, column: str, values: Sequence[object]) -> None:
         """Delete the folders of partitions that an update emptied (the data is superseded)."""
         for v in values:
-            fs, p = self._fs(f"{self.path(layer, table)}/{column}={v}")
+            text = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+            fs, p = self._fs(f"{self.path(layer, table)}/{column}={text}")
             if fs.exists(p):
                 fs.delete(p, True)
 
+    def rewrite_where(
+        self, layer: str, table: str, schema: StructType, partition_by: Sequence[str], condition, change
+    ) -> None:
+        """Rewrite in place only the partitions holding rows where ``condition`` is true.
+
+        ``change`` maps the rows of those partitions to their next state (an
+        update or a delete).  Partition values are the only thing collected to
+        the driver; partitions the change empties are removed.
+        """
+        current = self.read(layer, table, schema)
+        if current is None:
+            raise FileNotFoundError(self.path(layer, table))
+        if not partition_by:
+            self.replace(change(current), layer, table)
+            return
+        hit = F.coalesce(condition, F.lit(False))
+        touched = current.where(hit).select(*partition_by).distinct()
+        if touched.isEmpty():
+            return
+        scope = current.join(touched, list(partition_by), "left_semi")
+        staged = self.stage(change(scope).select(*schema.fieldNames()))
+        before = {tuple(r) for r in touched.collect()}
+        after = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+        self._write(staged, layer, table, partition_by, dynamic=True)
+        if len(partition_by) == 1:
+            self.drop_partitions(layer, table, partition_by[0], [v[0] for v in before - after])
+
     def _write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str], dynamic: bool) -> None:
         out = df
         if partition_by:
