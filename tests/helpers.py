@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -23,6 +24,12 @@ def duck(feed_root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, dt.date):
+        return v.strftime("%Y-%m-%d 00:00:00.000000")
     if isinstance(v, float):
         if math.isnan(v):
             return None
