@@ -76,6 +76,32 @@ def _all_tables() -> dict[str, tuple[str, str, tuple[str, ...]]]:
     return {**SILVER_TABLES, **GOLD_TABLES, **LOGS}
 
 
+_GOLD_COLUMNS = {
+    "race_results": list(gold.RACE_RESULTS_COLUMNS),
+    "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
+    "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
+    "calculated_race_results": [
+        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
+        "calculated_points", "created_date", "updated_date",
+    ],
+    "reconcile_counts": ["file_date", "staged_rows", "stored_rows", "matched"],
+    "progress": ["file_date", "results_rows", "race_results_rows"],
+}
+
+
+def column_order(spark: SparkSession, key: str) -> list[str]:
+    """Column order of a warehouse table, derived from the conform step (no data is read)."""
+    if key in _GOLD_COLUMNS:
+        return _GOLD_COLUMNS[key]
+    from pitwall.sources.schemas import raw_schema
+
+    empty = spark.createDataFrame([], raw_schema(key))
+    ctx = RunContext(data_source="", file_date="2000-01-01")
+    if key in silver.FACTS:
+        return silver.FACTS[key].conform(empty, ctx).columns
+    return silver.DIMENSION_CONFORM[key](empty, ctx).columns
+
+
 class Warehouse:
     """The stored silver, gold and log tables under one root, plus the refresh journal."""
 
@@ -92,8 +118,10 @@ class Warehouse:
         return bool(fs.exists(p))
 
     def read(self, key: str) -> DataFrame | None:
+        """A stored table with its columns in table order (partition columns back in place)."""
         layer, table, _ = _all_tables()[key]
-        return self.lake.read(layer, table)
+        df = self.lake.read(layer, table)
+        return None if df is None else df.select(*column_order(self.spark, key))
 
     def read_typed(self, key: str, like: DataFrame) -> DataFrame | None:
         layer, table, _ = _all_tables()[key]
