@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.context import new_run_dir
+from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
 from pitwall.plans.replay import Replay
 from pitwall.sources.tables import new_lake
@@ -125,6 +126,35 @@ def drop_season_counts(spark: SparkSession, feed_root: str) -> DataFrame:
     )
 
 
+def replay_diff(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ("ingestion_date",)) -> DataFrame:
+    """Rows added and removed between two states of a table, compared as bags.
+
+    ``EXCEPT ALL`` keeps repeats and treats NULLs as equal, so a row
+    duplicated by the replay shows up once per extra copy.
+    """
+    cols = [c for c in before.columns if c not in ignore]
+    b, a = before.select(*cols), after.select(*cols)
+    added = a.exceptAll(b).withColumn("side", F.lit("added"))
+    removed = b.exceptAll(a).withColumn("side", F.lit("removed"))
+    return added.unionByName(removed)
+
+
+def replay_latest_drop_diff(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Re-apply the latest results drop to the loaded silver table and list what the replay changes.
+
+    The check reads the stored table and computes the replayed state without
+    writing it, so the table is left as it was.
+    """
+    r = Replay(spark, feed_root)
+    spec = silver.FACTS["results"]
+    stored = _store(spark, "replay_latest_drop_diff", r.fact("results"), silver.SILVER, spec.table,
+                    spec.partition_by)
+    latest = r.raw("results").agg(F.max("file_date")).first()[0]
+    drop = r.raw("results").where(F.col("file_date") == F.lit(latest))
+    replayed = replay_upserts(stored, spec.stage(drop, r.ctx), spec.keys)
+    return replay_diff(stored, replayed).select("side", "result_id", "race_id", "driver_id", "file_date")
+
+
 # --------------------------------------------------------------------------- reference SQL
 # Independent DuckDB formulations over the raw feed tables, used by the tests.
 
@@ -213,3 +243,9 @@ SELECT d.file_date, CAST(coalesce(staged_rows, 0) AS BIGINT) AS staged_rows,
        CAST(coalesce(stored_rows, 0) AS BIGINT) AS stored_rows,
        coalesce(staged_rows, 0) = coalesce(stored_rows, 0) AS matched
 FROM drops d LEFT JOIN per_drop USING (file_date)"""
+
+# Replaying the latest drop again re-inserts only its surviving rows with a NULL key.
+REPLAY_LATEST_DROP_DIFF_SQL = "WITH " + STAGED_RESULTS_SQL + """
+SELECT 'added' AS side, resultId AS result_id, raceId AS race_id, driverId AS driver_id, file_date
+FROM staged
+WHERE file_date = (SELECT max(file_date) FROM results) AND (resultId IS NULL OR raceId IS NULL)"""
