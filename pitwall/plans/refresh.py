@@ -162,6 +162,11 @@ def _drops_filter(drops: list[str]) -> F.Column:
     return F.col("file_date").between(F.lit(drops[0]), F.lit(drops[-1]))
 
 
+# Above this many touched partitions a chunk scans the table with a partition filter
+# instead of addressing each partition folder by path.
+MAX_ADDRESSED_PARTITIONS = 5000
+
+
 def _scope(stored: DataFrame | None, staged: DataFrame, partition_by: tuple[str, ...]) -> DataFrame | None:
     """Stored rows in the partitions the staged rows touch (all other partitions are not read)."""
     if stored is None:
@@ -170,6 +175,33 @@ def _scope(stored: DataFrame | None, staged: DataFrame, partition_by: tuple[str,
     return stored.join(touched, list(partition_by), "left_semi")
 
 
+def _touched_scope(wh: Warehouse, key: str, staged: DataFrame, like: DataFrame | None = None) -> DataFrame | None:
+    """The stored partitions a chunk touches, read by path when they are few.
+
+    A weekly drop touches a handful of races, so its partitions are opened
+    directly and the table's other folders are never listed; a large catch-up
+    chunk falls back to one scan with a semi-join on the partition column.
+    """
+    layer, table, part = _all_tables()[key]
+    if not wh.lake.exists(layer, table):
+        return None
+    schema_like = staged if like is None else like
+    if len(part) == 1:
+        values = [r[0] for r in staged.select(part[0]).distinct().limit(MAX_ADDRESSED_PARTITIONS + 1).collect()]
+        if len(values) <= MAX_ADDRESSED_PARTITIONS:
+            return wh.lake.read_partitions(layer, table, schema_like.schema, part[0], values)
+    return _scope(wh.read_typed(key, schema_like), staged, part)
+
+
+def _rows_before(wh: Warehouse, column: str) -> int:
+    """A table's row count after the last completed drop, from the progress log (no table scan)."""
+    progress_log = wh.read("progress")
+    if progress_log is None:
+        return 0
+    row = progress_log.orderBy(F.col("file_date").desc()).select(column).first()
+    return 0 if row is None else int(row[0])
+
+
 def _new_row_counts(scope: DataFrame | None, staged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Per drop, the rows it adds to the table: NULL keys, and keys seen for the first time."""
     any_null = F.lit(False)
@@ -222,13 +254,12 @@ def stage_chunk(
         spec = silver.FACTS[name]
         rows = read_feed(spark, feed_root, name).where(_drops_filter(drops))
         staged = lake.stage(spec.stage(rows, ctx))
-        stored = wh.read_typed(name, staged)
-        scope = _scope(stored, staged, spec.partition_by)
+        scope = _touched_scope(wh, name, staged)
         nxt = replay_upserts(scope, staged, spec.keys, "file_date")
         stage(name, nxt, "partitions")
         if name == "results":
             staged_results = staged
-            before = stored.count() if stored is not None else 0
+            before = _rows_before(wh, "results_rows")
             counts["results_rows"] = _running_counts(
                 before, _new_row_counts(scope, staged, spec.keys), drop_list, "results_rows"
             )
@@ -237,11 +268,10 @@ def stage_chunk(
     joined = gold.star_join(staged_results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
                             clock)
     joined = lake.stage(joined)
-    stored_rr = wh.read_typed("race_results", joined)
-    scope_rr = _scope(stored_rr, joined, ("race_year",))
+    scope_rr = _touched_scope(wh, "race_results", joined)
     next_rr = stage("race_results", replay_upserts(scope_rr, joined, gold.RACE_RESULTS_KEYS, "file_date"),
                     "partitions")
-    before_rr = stored_rr.count() if stored_rr is not None else 0
+    before_rr = _rows_before(wh, "race_results_rows")
     counts["race_results_rows"] = _running_counts(
         before_rr, _new_row_counts(scope_rr, joined, gold.RACE_RESULTS_KEYS), drop_list, "race_results_rows"
     )
@@ -255,8 +285,7 @@ def stage_chunk(
         gold.stage_calculated(staged_results, dims["races"], dims["drivers"], dims["constructors"])
     )
     sample = gold.replay_calculated(staged_calc, clock)
-    stored_calc = wh.read_typed("calculated_race_results", sample)
-    scope_calc = _scope(stored_calc, staged_calc, ("race_year",))
+    scope_calc = _touched_scope(wh, "calculated_race_results", staged_calc, sample)
     stage("calculated_race_results", gold.replay_calculated(staged_calc, clock, scope_calc), "partitions")
     stage("reconcile_counts", gold.reconcile_counts(staged_calc, drop_list, scope_calc), "partitions")
 

@@ -147,9 +147,31 @@ class Lake:
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     def replace(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table."""
-        staged = self.stage(df)
-        self._write(staged, layer, table, partition_by, dynamic=False)
+        """Replace the whole table.
+
+        A table that does not exist yet cannot be among the inputs, so it is
+        written directly; an existing one is staged first.
+        """
+        source = self.stage(df) if self.exists(layer, table) else df
+        self._write(source, layer, table, partition_by, dynamic=False)
+
+    def read_partitions(
+        self, layer: str, table: str, schema: StructType, column: str, values: Sequence[object]
+    ) -> DataFrame | None:
+        """Only the listed partitions of a table, addressed by path (no listing of the whole table).
+
+        Missing partitions are skipped; None if none of them exists.
+        """
+        base = self.path(layer, table)
+        paths = []
+        for v in values:
+            text = "__HIVE_DEFAULT_PARTITION__" if v is None else v
+            fs, p = self._fs(f"{base}/{column}={text}")
+            if fs.exists(p):
+                paths.append(f"{base}/{column}={text}")
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", base).schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions present in ``df``; create the table if missing.

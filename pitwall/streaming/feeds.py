@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.context import RunContext, utc_now
 from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
-from pitwall.plans.refresh import StagedOutput, Warehouse, _scope, apply_chunk
+from pitwall.plans.refresh import StagedOutput, Warehouse, _touched_scope, apply_chunk
 from pitwall.sources.readers import read_feed
 from pitwall.sources.schemas import raw_schema
 
@@ -78,8 +78,7 @@ def stage_fact_batch(
     spec = silver.FACTS[name]
     out: dict[str, StagedOutput] = {}
     staged = wh.lake.stage(spec.stage(rows, ctx))
-    stored = wh.read_typed(name, staged)
-    _stage(wh, out, name, replay_upserts(_scope(stored, staged, spec.partition_by), staged, spec.keys, "file_date"))
+    _stage(wh, out, name, replay_upserts(_touched_scope(wh, name, staged), staged, spec.keys, "file_date"))
     if dims_feed is None:
         return out
     spark = wh.spark
@@ -88,10 +87,9 @@ def stage_fact_batch(
     joined = wh.lake.stage(
         gold.star_join(staged, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], ctx.clock)
     )
-    stored_rr = wh.read_typed("race_results", joined)
     next_rr = _stage(
         wh, out, "race_results",
-        replay_upserts(_scope(stored_rr, joined, ("race_year",)), joined, gold.RACE_RESULTS_KEYS, "file_date"),
+        replay_upserts(_touched_scope(wh, "race_results", joined), joined, gold.RACE_RESULTS_KEYS, "file_date"),
     )
     _stage(wh, out, "driver_standings", gold.driver_standings(next_rr))
     return out
