@@ -19,9 +19,15 @@ from pitwall.sources.tables import new_lake
 
 def _store(spark: SparkSession, name: str, df: DataFrame, layer: str, table: str,
            partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Materialise ``df`` once, store it as the named table, and return the materialised rows.
+
+    The returned frame reads the staged copy the table was written from, so
+    it is the stored content without listing every partition folder again.
+    """
     lake = new_lake(spark, new_run_dir(spark, name))
-    lake.replace(df, layer, table, partition_by)
-    return lake.read(layer, table, df.schema)
+    staged = lake.stage(df)
+    lake.replace_from_staged(staged, layer, table, partition_by)
+    return staged
 
 
 # --------------------------------------------------------------------------- silver loads

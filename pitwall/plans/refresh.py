@@ -34,7 +34,7 @@ from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
 from pitwall.sources.readers import read_feed
 from pitwall.sources.schemas import DIMENSIONS, FACTS
-from pitwall.sources.tables import Lake, new_lake
+from pitwall.sources.tables import Lake, cluster_for_write, new_lake
 
 # Every table a refresh writes: (layer, table name, partition columns).
 SILVER_TABLES = {
@@ -309,7 +309,7 @@ def apply_chunk(wh: Warehouse, staged: dict[str, StagedOutput]) -> None:
         df = wh.spark.read.parquet(s.path)
         w = df.write.mode("overwrite").format("parquet")
         if part:
-            df = df.repartition(*[F.col(c) for c in part])
+            df = cluster_for_write(df, part)
             w = df.write.mode("overwrite").format("parquet").partitionBy(*part)
         if s.mode == "partitions":
             w = w.option("partitionOverwriteMode", "dynamic")

@@ -19,6 +19,23 @@ from pyspark.sql.types import StructType
 # --------------------------------------------------------------------------- sinks
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Task count for partitioned writes: the larger of the shuffle partitions and the cores."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Hash rows by the partition columns so each folder gets one file.
+
+    The task count is explicit: left to adaptive execution, a small input
+    is coalesced into one or two tasks that then create every partition
+    folder one after another.
+    """
+    n = write_parallelism(df.sparkSession)
+    return df.repartition(n, *[F.col(c) for c in partition_by])
+
+
 def write_full(df: DataFrame, table: str, path: str | None = None) -> None:
     """Replace a catalog table (managed, or external when ``path`` is given)."""
     w = df.write.mode("overwrite").format("parquet")
@@ -33,7 +50,7 @@ def write_partitioned(df: DataFrame, table: str, column: str, path: str | None =
     Rows are clustered by the partition column first, so each folder gets one
     file per writing task instead of one per input partition.
     """
-    w = df.repartition(F.col(column)).write.mode("overwrite").format("parquet").partitionBy(column)
+    w = cluster_for_write(df, [column]).write.mode("overwrite").format("parquet").partitionBy(column)
     if path is not None:
         w = w.option("path", path)
     w.saveAsTable(table)
@@ -155,6 +172,10 @@ class Lake:
         source = self.stage(df) if self.exists(layer, table) else df
         self._write(source, layer, table, partition_by, dynamic=False)
 
+    def replace_from_staged(self, staged: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace the table with rows already materialised by :meth:`stage`."""
+        self._write(staged, layer, table, partition_by, dynamic=False)
+
     def read_partitions(
         self, layer: str, table: str, schema: StructType, column: str, values: Sequence[object]
     ) -> DataFrame | None:
@@ -220,7 +241,7 @@ class Lake:
     def _write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str], dynamic: bool) -> None:
         out = df
         if partition_by:
-            out = out.repartition(*[F.col(c) for c in partition_by])
+            out = cluster_for_write(out, partition_by)
         w = out.write.mode("overwrite").format("parquet")
         if partition_by:
             w = w.partitionBy(*partition_by)
