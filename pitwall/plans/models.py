@@ -126,7 +126,7 @@ def elo_ratings(
 def driver_elo_ratings_job(spark: SparkSession, feed_root: str) -> DataFrame:
     """Elo rating and rated-race count of every driver with a result, over all seasons."""
     r = Replay(spark, feed_root)
-    entries = race_entries(r.fact("results"), r.races_raw_order())
+    entries = materialise(spark, race_entries(r.fact("results"), r.races_raw_order()), "elo_entries")
     return elo_ratings(spark, entries, new_run_dir(spark, "driver_elo_ratings"))
 
 
@@ -202,11 +202,23 @@ def podium_probability(features: DataFrame, train_last_season: int = TRAIN_LAST_
     )
 
 
+def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back (cuts the lineage).
+
+    Used where several passes (a count, quantiles, optimiser iterations,
+    scoring) would otherwise recompute the same joins and windows.
+    """
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def podium_probability_model_job(spark: SparkSession, feed_root: str) -> DataFrame:
     """Podium probability of every result from 2021 on, learned from seasons up to 2020."""
     r = Replay(spark, feed_root)
     races = r.dimension("races")
-    return podium_probability(podium_features(r.fact("results"), r.fact("qualifying"), races))
+    features = materialise(spark, podium_features(r.fact("results"), r.fact("qualifying"), races), "podium_features")
+    return podium_probability(features)
 
 
 # --------------------------------------------------------------------------- pit-stop anomalies
