@@ -413,3 +413,88 @@ def backfill_drops_job(spark: SparkSession, feed_root: str, chunk_size: int = 32
     backfill_drops(spark, feed_root, root, chunk_size=chunk_size, stop_after_chunks=1)
     wh = backfill_drops(spark, feed_root, root, chunk_size=chunk_size)
     return progress(wh)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# Independent DuckDB formulations over the raw feed tables, used by the tests.
+
+
+def _first_copies(rows: str, keys: list[str]) -> str:
+    """SQL for the rows an upsert replay leaves: NULL-key rows, plus each key's first-drop copies."""
+    k = ", ".join(keys)
+    any_null = " OR ".join(f"{c} IS NULL" for c in keys)
+    return f"""(
+    SELECT (SELECT count(*) FROM {rows} WHERE {any_null})
+         + coalesce((SELECT sum(n) FROM (
+               SELECT {k}, file_date, count(*) AS n,
+                      dense_rank() OVER (PARTITION BY {k} ORDER BY file_date) AS g
+               FROM {rows} WHERE NOT ({any_null}) GROUP BY {k}, file_date) WHERE g = 1), 0))"""
+
+
+_STAGED = """
+staged AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY file_date, raceId, driverId
+      ORDER BY resultId NULLS LAST, constructorId NULLS LAST, number NULLS LAST, grid NULLS LAST,
+               position NULLS LAST, positionText NULLS LAST, positionOrder NULLS LAST, points NULLS LAST,
+               laps NULLS LAST, time NULLS LAST, milliseconds NULLS LAST, fastestLap NULLS LAST,
+               rank NULLS LAST, fastestLapTime NULLS LAST, fastestLapSpeed NULLS LAST, statusId NULLS LAST) AS rn
+    FROM results) WHERE rn = 1
+),
+rr AS (
+  SELECT s.driverId AS driver_id, s.raceId AS race_id, r.year AS race_year,
+         struct_extract(d.name, 'forename') || ' ' || struct_extract(d.name, 'surname') AS driver_name,
+         d.nationality AS driver_nationality, k.name AS team, s.file_date
+  FROM staged s JOIN races r ON s.raceId = r.raceId JOIN circuits c ON r.circuitId = c.circuitId
+  JOIN drivers d ON s.driverId = d.driverId JOIN constructors k ON s.constructorId = k.constructorId
+),
+gold AS (SELECT * FROM rr QUALIFY file_date = max(file_date) OVER (PARTITION BY driver_id, race_id)),
+calc AS (
+  SELECT s.driverId AS driver_id, s.raceId AS race_id, s.file_date
+  FROM staged s JOIN drivers d ON s.driverId = d.driverId JOIN constructors k ON s.constructorId = k.constructorId
+  JOIN races r ON s.raceId = r.raceId WHERE s.position <= 10
+)"""
+
+# Row count of every table after all drops.
+WEEKLY_REFRESH_SQL = "WITH " + _STAGED + f"""
+SELECT table_name, CAST(rows AS BIGINT) AS rows FROM (VALUES
+  ('circuits', (SELECT count(*) FROM circuits)),
+  ('races', (SELECT count(*) FROM races)),
+  ('constructor', (SELECT count(*) FROM constructors)),
+  ('drivers', (SELECT count(*) FROM drivers)),
+  ('results', {_first_copies("staged", ["resultId", "raceId"])}),
+  ('pit_stops', {_first_copies("pit_stops", ["raceId", "driverId", "stop"])}),
+  ('lap_times', {_first_copies("lap_times", ["raceId", "driverId", "lap"])}),
+  ('qualifying', {_first_copies("qualifying", ["qualifyId", "raceId"])}),
+  ('race_results', {_first_copies("rr", ["driver_id", "race_id"])}),
+  ('driver_standings', (SELECT count(*) FROM (SELECT DISTINCT race_year, driver_name, driver_nationality FROM gold))),
+  ('constructor_standings', (SELECT count(*) FROM (SELECT DISTINCT race_year, team FROM gold))),
+  ('calculated_race_results', {_first_copies("calc", ["driver_id", "race_id"])})
+) AS t(table_name, rows)"""
+
+# Silver results and gold race_results row counts right after each drop of any fact feed.
+BACKFILL_DROPS_SQL = "WITH " + _STAGED + """,
+drops AS (
+  SELECT file_date FROM results UNION SELECT file_date FROM pit_stops
+  UNION SELECT file_date FROM lap_times UNION SELECT file_date FROM qualifying
+),
+res_added AS (
+  SELECT file_date, count(*) AS n FROM (
+    SELECT file_date FROM staged WHERE resultId IS NULL OR raceId IS NULL
+    UNION ALL
+    SELECT file_date FROM (
+      SELECT file_date, min(file_date) OVER (PARTITION BY resultId, raceId) AS f FROM staged
+      WHERE resultId IS NOT NULL AND raceId IS NOT NULL) WHERE file_date = f
+  ) GROUP BY file_date
+),
+rr_added AS (
+  SELECT file_date, count(*) AS n FROM (
+    SELECT file_date, min(file_date) OVER (PARTITION BY driver_id, race_id) AS f FROM rr
+  ) WHERE file_date = f GROUP BY file_date
+)
+SELECT d.file_date,
+       CAST(sum(coalesce(a.n, 0)) OVER (ORDER BY d.file_date) AS BIGINT) AS results_rows,
+       CAST(sum(coalesce(b.n, 0)) OVER (ORDER BY d.file_date) AS BIGINT) AS race_results_rows
+FROM drops d LEFT JOIN res_added a USING (file_date) LEFT JOIN rr_added b USING (file_date)
+WHERE d.file_date IS NOT NULL"""
