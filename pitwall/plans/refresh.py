@@ -314,6 +314,7 @@ def apply_chunk(wh: Warehouse, staged: dict[str, StagedOutput]) -> None:
         if s.mode == "partitions":
             w = w.option("partitionOverwriteMode", "dynamic")
         w.save(wh.lake.path(layer, table))
+        wh.lake._save_schema(df, layer, table)
 
 
 def refresh_drops(

@@ -8,6 +8,7 @@ failed job leaves the old state readable.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Sequence
@@ -135,14 +136,36 @@ class Lake:
         fs, p = self._fs(self.path(layer, table))
         return bool(fs.exists(p))
 
+    def _schema_file(self, layer: str, table: str) -> str:
+        return f"{self.path(layer, table)}/_table_schema.json"
+
+    def _save_schema(self, df: DataFrame, layer: str, table: str) -> None:
+        fs, p = self._fs(self._schema_file(layer, table))
+        out = fs.create(p, True)
+        out.write(bytearray(df.schema.json().encode("utf-8")))
+        out.close()
+
+    def stored_schema(self, layer: str, table: str) -> StructType | None:
+        """The schema the table was written with (partition columns keep their type)."""
+        fs, p = self._fs(self._schema_file(layer, table))
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        jvm = self.spark.sparkContext._jvm
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return StructType.fromJson(json.loads(text))
+
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The table's current state, or None if it was never written.
 
-        With ``schema``, partition columns come back with their declared type
-        and in the declared column order.
+        Partition columns come back with their written (or the given) type
+        and in the table's column order, never re-inferred from folder names.
         """
         if not self.exists(layer, table):
             return None
+        if schema is None:
+            schema = self.stored_schema(layer, table)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -248,6 +271,7 @@ class Lake:
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.save(self.path(layer, table))
+        self._save_schema(df, layer, table)
 
 
 def new_lake(spark: SparkSession, root: str) -> Lake:
