@@ -777,3 +777,13 @@ FROM t GROUP BY file_date"""
 FILTER_RECENT_SQL = """
 SELECT * FROM qualifying
 WHERE TRY_CAST(file_date AS DATE) BETWEEN DATE '2026-06-28' - INTERVAL 30 DAY AND DATE '2026-06-28'"""
+
+# Qualifying position against finishing order, over both silver tables after all drops.
+QUALIFYING_VS_RACE_SQL = "WITH " + SILVER_RESULTS_CTE + """,
+sq AS (SELECT * FROM qualifying
+       WHERE qualifyId IS NULL OR raceId IS NULL
+          OR file_date = (SELECT max(q2.file_date) FROM qualifying q2
+                          WHERE q2.qualifyId = qualifying.qualifyId AND q2.raceId = qualifying.raceId))
+SELECT q.raceId AS race_id, q.driverId AS driver_id, q.position AS quali_position,
+       s.position_order AS finish_order, CAST(q.position - s.position_order AS INT) AS delta
+FROM sq q JOIN silver s ON q.raceId = s.race_id AND q.driverId = s.driver_id"""
