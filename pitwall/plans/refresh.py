@@ -114,7 +114,7 @@ class Warehouse:
         return f"{self.root}/_journal/{last_drop}.{stage}"
 
     def _marker_exists(self, path: str) -> bool:
-        fs, p = self.lake._fs(f"{path}/_SUCCESS")
+        fs, p = self.lake._fs(path)
         return bool(fs.exists(p))
 
     def read(self, key: str) -> DataFrame | None:
@@ -139,20 +139,17 @@ class Warehouse:
         done = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if name.endswith(".done") and self._marker_exists(f"{self.root}/_journal/{name}"):
+            if name.endswith(".done"):
                 done.append(name[: -len(".done")])
         return max(done) if done else None
 
     def write_marker(self, last_drop: str, stage: str, payload: dict) -> None:
-        rows = [(json.dumps(v) if not isinstance(v, str) else v) for v in payload.values()]
-        df = self.spark.createDataFrame([tuple(rows)], ", ".join(f"{k} STRING" for k in payload))
-        df.coalesce(1).write.mode("overwrite").json(self.journal_path(last_drop, stage))
+        """Record a journal entry as one small JSON file, written atomically."""
+        self.lake.write_text(self.journal_path(last_drop, stage), json.dumps(payload))
 
     def read_marker(self, last_drop: str, stage: str) -> dict | None:
-        path = self.journal_path(last_drop, stage)
-        if not self._marker_exists(path):
-            return None
-        return self.spark.read.json(path).first().asDict()
+        text = self.lake.read_text(self.journal_path(last_drop, stage))
+        return None if text is None else json.loads(text)
 
 
 # --------------------------------------------------------------------------- compute and stage
@@ -324,8 +321,8 @@ def refresh_drops(
     drops = sorted(validate_file_date(d) for d in drops)
     last = drops[-1]
     marker = wh.read_marker(last, "staged")
-    if marker is not None and json.loads(marker["drops"]) == drops:
-        staged = {k: StagedOutput(**v) for k, v in json.loads(marker["outputs"]).items()}
+    if marker is not None and marker["drops"] == drops:
+        staged = {k: StagedOutput(**v) for k, v in marker["outputs"].items()}
     else:
         staged = stage_chunk(wh, feed_root, drops, data_source, clock or utc_now())
         wh.write_marker(last, "staged", {

@@ -136,25 +136,41 @@ class Lake:
         fs, p = self._fs(self.path(layer, table))
         return bool(fs.exists(p))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file atomically: to a hidden temporary name, then rename."""
+        fs, final = self._fs(path)
+        jvm = self.spark.sparkContext._jvm
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not move {tmp} to {path}")
+
+    def read_text(self, path: str) -> str | None:
+        """A small text file's content, or None if it does not exist."""
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        jvm = self.spark.sparkContext._jvm
+        try:
+            return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def _schema_file(self, layer: str, table: str) -> str:
         return f"{self.path(layer, table)}/_table_schema.json"
 
     def _save_schema(self, df: DataFrame, layer: str, table: str) -> None:
-        fs, p = self._fs(self._schema_file(layer, table))
-        out = fs.create(p, True)
-        out.write(bytearray(df.schema.json().encode("utf-8")))
-        out.close()
+        self.write_text(self._schema_file(layer, table), df.schema.json())
 
     def stored_schema(self, layer: str, table: str) -> StructType | None:
         """The schema the table was written with (partition columns keep their type)."""
-        fs, p = self._fs(self._schema_file(layer, table))
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        jvm = self.spark.sparkContext._jvm
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        return StructType.fromJson(json.loads(text))
+        text = self.read_text(self._schema_file(layer, table))
+        return None if text is None else StructType.fromJson(json.loads(text))
 
     def read(self, layer: str, table: str, schema: StructType | None = None) -> DataFrame | None:
         """The table's current state, or None if it was never written.

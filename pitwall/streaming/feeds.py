@@ -48,16 +48,15 @@ class BatchJournal:
         return self.wh._marker_exists(self._path(batch_id, "done"))
 
     def staged(self, batch_id: int) -> dict[str, StagedOutput] | None:
-        path = self._path(batch_id, "staged")
-        if not self.wh._marker_exists(path):
+        text = self.wh.lake.read_text(self._path(batch_id, "staged"))
+        if text is None:
             return None
-        outputs = json.loads(self.wh.spark.read.json(path).first()["outputs"])
-        return {k: StagedOutput(**v) for k, v in outputs.items()}
+        return {k: StagedOutput(**v) for k, v in json.loads(text).items()}
 
     def mark(self, batch_id: int, stage: str, outputs: dict[str, StagedOutput]) -> None:
+        """Record the batch's stage as one small JSON file, written atomically."""
         payload = json.dumps({k: v.as_json() for k, v in outputs.items()})
-        df = self.wh.spark.createDataFrame([(payload,)], "outputs STRING")
-        df.coalesce(1).write.mode("overwrite").json(self._path(batch_id, stage))
+        self.wh.lake.write_text(self._path(batch_id, stage), payload)
 
 
 def _stage(wh: Warehouse, out: dict[str, StagedOutput], key: str, df: DataFrame, mode: str = "partitions") -> DataFrame:
