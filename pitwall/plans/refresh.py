@@ -57,7 +57,6 @@ LOGS = {
     "reconcile_counts": ("logs", "reconcile_counts", ("file_date",)),
     "progress": ("logs", "progress", ("file_date",)),
 }
-PRESENTATION_ORDER = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 
 
 @dataclass

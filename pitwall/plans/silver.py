@@ -3,12 +3,10 @@
 Dimensions are replaced in full by every drop.  Facts are upserted by key;
 results are first deduplicated on race and driver within their drop.
 
-Two ways to load facts share the same conform and merge code:
-
-* :func:`load_fact_drop` applies one drop to the stored table, rewriting only
-  the partitions (races) the drop touches - the weekly path;
-* :func:`replay_fact` applies any number of drops in one set-based pass and
-  gives the table as it stands after the last of them - the catch-up path.
+:func:`replay_fact` applies any number of drops in one set-based pass and
+gives the table as it stands after the last of them.  The weekly refresh
+(:mod:`pitwall.plans.refresh`) uses the same specs against the stored
+table, restricted to the partitions (races) a drop touches.
 """
 
 from __future__ import annotations
@@ -18,14 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pitwall.context import RunContext
 from pitwall.functions.columns import decimal_or_null, full_name, utc_start_timestamp
 from pitwall.operators.conform import stamp_ingestion, stamp_lineage
 from pitwall.operators.dedupe import dedupe_by_key
 from pitwall.operators.upsert import replay_upserts
-from pitwall.sources.tables import Lake
 
 SILVER = "processed"
 
@@ -100,14 +96,6 @@ DIMENSION_TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
 }
 
 
-def load_dimension(lake: Lake, name: str, raw: DataFrame, ctx: RunContext) -> DataFrame:
-    """Replace the silver table of dimension ``name`` with the conformed drop."""
-    table, part = DIMENSION_TABLES[name]
-    df = DIMENSION_CONFORM[name](raw, ctx)
-    lake.replace(df, SILVER, table, part)
-    return lake.read(SILVER, table, df.schema)
-
-
 # --------------------------------------------------------------------------- facts
 
 
@@ -230,29 +218,3 @@ FACTS: dict[str, FactSpec] = {
 def replay_fact(spec: FactSpec, raw: DataFrame, ctx: RunContext, stored: DataFrame | None = None) -> DataFrame:
     """The silver table after applying every drop in ``raw`` in ascending ``file_date`` order."""
     return replay_upserts(stored, spec.stage(raw, ctx), spec.keys, "file_date")
-
-
-def load_fact_drop(lake: Lake, spec: FactSpec, raw_drop: DataFrame, ctx: RunContext) -> DataFrame:
-    """Upsert one drop into the stored silver table, rewriting only the touched partitions.
-
-    Every merge key contains the partition column, so a stored row outside
-    the drop's partitions can never match; those partitions are not read.
-    Returns the staged rows of the drop.
-    """
-    staged = spec.stage(raw_drop, ctx)
-    staged = lake.stage(staged)
-    schema = staged.schema
-    stored = lake.read(SILVER, spec.table, schema)
-    if stored is None:
-        lake.replace(replay_upserts(None, staged, spec.keys), SILVER, spec.table, spec.partition_by)
-        return staged
-    touched = staged.select(*spec.partition_by).distinct()
-    scope = stored.join(touched, on=list(spec.partition_by), how="left_semi")
-    nxt = replay_upserts(scope, staged, spec.keys)
-    lake.overwrite_partitions(nxt, SILVER, spec.table, spec.partition_by)
-    return staged
-
-
-def silver_schema(spec: FactSpec, raw_schema: StructType, ctx: RunContext, spark) -> StructType:
-    """The silver schema of a fact feed (no data is read)."""
-    return spec.conform(spark.createDataFrame([], raw_schema), ctx).schema

@@ -12,9 +12,7 @@ from tests.helpers import assert_same_bag, duck, rows_of_spark
 
 
 def test_update_points_where_matches_sql(spark, feed):
-    sql = """SELECT * REPLACE (CASE WHEN position <= 10 THEN CAST(11 - position AS DOUBLE) ELSE points END AS points)
-             FROM results"""
-    assert_same_bag(storage.update_points_where(spark, feed), duck(feed, sql))
+    assert_same_bag(storage.update_points_where(spark, feed), duck(feed, storage.UPDATE_POINTS_WHERE_SQL))
 
 
 def test_update_points_where_is_idempotent(spark, small_feed):
@@ -23,8 +21,7 @@ def test_update_points_where_is_idempotent(spark, small_feed):
 
 
 def test_delete_where_matches_law(spark, feed):
-    sql = "SELECT * FROM results WHERE NOT coalesce(position > 10 OR points = 0, false)"
-    assert_same_bag(storage.delete_where_job(spark, feed), duck(feed, sql))
+    assert_same_bag(storage.delete_where_job(spark, feed), duck(feed, storage.DELETE_WHERE_SQL))
 
 
 def test_write_partitioned_round_trip(spark, feed):
