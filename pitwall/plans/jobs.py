@@ -255,3 +255,75 @@ REPLAY_LATEST_DROP_DIFF_SQL = "WITH " + STAGED_RESULTS_SQL + """
 SELECT 'added' AS side, resultId AS result_id, raceId AS race_id, driverId AS driver_id, file_date
 FROM staged
 WHERE file_date = (SELECT max(file_date) FROM results) AND (resultId IS NULL OR raceId IS NULL)"""
+
+# Silver dimensions as loaded from the first drop (lineage 'feed', '2021-03-21'; run instant left out).
+SILVER_CIRCUITS_SQL = """
+SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, lat AS latitude, lng AS longitude,
+       alt AS altitude, 'feed' AS data_source, '2021-03-21' AS file_date FROM circuits"""
+
+SILVER_RACES_SQL = """
+SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+       CASE WHEN regexp_matches(time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+            THEN date + CAST(time AS TIME) END AS race_time_stamp,
+       'feed' AS data_source, '2021-03-21' AS file_date FROM races"""
+
+SILVER_CONSTRUCTORS_SQL = """
+SELECT constructorId AS constructor_id, constructorRef AS constructor_ref, name, nationality,
+       'feed' AS data_source, '2021-03-21' AS file_date FROM constructors"""
+
+SILVER_DRIVERS_SQL = """
+SELECT driverId AS driver_id, driverRef AS driver_ref, number, code,
+       struct_extract(name, 'forename') || ' ' || struct_extract(name, 'surname') AS name, dob, nationality,
+       'feed' AS data_source, '2021-03-21' AS file_date FROM drivers"""
+
+
+# Silver facts after all drops (run instant left out).
+SILVER_PIT_STOPS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, CAST(stop AS VARCHAR) AS stop, lap, time, duration, milliseconds,
+       'feed' AS data_source, file_date
+FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, stop) AS m FROM pit_stops)
+WHERE raceId IS NULL OR driverId IS NULL OR stop IS NULL OR file_date = m"""
+
+SILVER_LAP_TIMES_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds, 'feed' AS data_source, file_date
+FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, lap) AS m FROM lap_times)
+WHERE raceId IS NULL OR driverId IS NULL OR lap IS NULL OR file_date = m"""
+
+SILVER_QUALIFYING_SQL = """
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number,
+       position, q1, q2, q3, 'feed' AS data_source, file_date
+FROM (SELECT *, max(file_date) OVER (PARTITION BY qualifyId, raceId) AS m FROM qualifying)
+WHERE qualifyId IS NULL OR raceId IS NULL OR file_date = m"""
+
+# Audited top-ten table after all drops (audit times left out), plus whether the key was ever updated.
+CALCULATED_RACE_RESULTS_SQL = "WITH " + STAGED_RESULTS_SQL + """,
+c AS (
+  SELECT r.year AS race_year, k.name AS team_name, s.driverId AS driver_id,
+         struct_extract(d.name, 'forename') || ' ' || struct_extract(d.name, 'surname') AS driver_name,
+         s.raceId AS race_id, s.position, CAST(trunc(s.points) AS INT) AS points,
+         CAST(11 - s.position AS INT) AS calculated_points, s.file_date
+  FROM staged s JOIN drivers d ON s.driverId = d.driverId JOIN constructors k ON s.constructorId = k.constructorId
+  JOIN races r ON s.raceId = r.raceId WHERE s.position <= 10
+),
+f AS (SELECT *, min(file_date) OVER (PARTITION BY driver_id, race_id) AS first_fd,
+             max(file_date) OVER (PARTITION BY driver_id, race_id) AS last_fd FROM c)
+SELECT a.race_year, a.team_name, a.driver_id, a.driver_name, a.race_id, b.position, b.points, b.calculated_points,
+       a.first_fd < a.last_fd AS was_updated
+FROM f a JOIN f b ON a.driver_id = b.driver_id AND a.race_id = b.race_id AND b.file_date = b.last_fd
+WHERE a.file_date = a.first_fd"""
+
+# Gold race_results rebuilt from every silver row: latest drop, then lowest result_id per driver and race.
+REBUILD_PRESENTATION_SQL = "WITH " + STAGED_RESULTS_SQL + """,
+silver AS (
+  SELECT * FROM staged
+  WHERE resultId IS NULL OR raceId IS NULL
+     OR file_date = (SELECT max(s2.file_date) FROM staged s2 WHERE s2.resultId = staged.resultId AND s2.raceId = staged.raceId)
+),
+one AS (SELECT * FROM silver
+        QUALIFY row_number() OVER (PARTITION BY driverId, raceId ORDER BY file_date DESC, resultId NULLS LAST) = 1)
+SELECT s.raceId AS race_id, r.year AS race_year, r.name AS race_name, c.location AS circuit_location,
+       struct_extract(d.name, 'forename') || ' ' || struct_extract(d.name, 'surname') AS driver_name,
+       s.driverId AS driver_id, d.number AS driver_number, d.nationality AS driver_nationality, k.name AS team,
+       s.grid, s.fastestLapTime AS fastest_lap_time, s.time AS race_time, s.points, s.position, s.file_date
+FROM one s JOIN races r ON s.raceId = r.raceId JOIN circuits c ON r.circuitId = c.circuitId
+JOIN drivers d ON s.driverId = d.driverId JOIN constructors k ON s.constructorId = k.constructorId"""

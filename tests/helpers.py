@@ -69,5 +69,7 @@ def assert_same_bag(df: DataFrame, expected: pd.DataFrame, drop: tuple[str, ...]
     got = rows_of_spark(df, drop)
     want = rows_of_pandas(expected, drop)
     assert len(got) == len(want), (len(got), len(want))
-    missing = [r for r in want if r not in set(got)][:5]
-    assert got == want, f"first differing expected rows: {missing}"
+    if got != want:
+        have = set(got)
+        missing = [r for r in want if r not in have][:5]
+        raise AssertionError(f"first differing expected rows: {missing}")
