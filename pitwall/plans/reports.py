@@ -787,3 +787,12 @@ sq AS (SELECT * FROM qualifying
 SELECT q.raceId AS race_id, q.driverId AS driver_id, q.position AS quali_position,
        s.position_order AS finish_order, CAST(q.position - s.position_order AS INT) AS delta
 FROM sq q JOIN silver s ON q.raceId = s.race_id AND q.driverId = s.driver_id"""
+
+# Exact distinct drivers per season, for checking the estimate.
+EXACT_DISTINCT_DRIVERS_SQL = "WITH " + SILVER_RESULTS_CTE + """
+SELECT race_year, count(DISTINCT driver_id) AS drivers FROM sr GROUP BY race_year"""
+
+# Every timed lap with its circuit, for checking the quantile estimates by rank.
+TIMED_LAPS_BY_CIRCUIT_SQL = """
+SELECT r.circuitId AS circuit_id, l.milliseconds FROM lap_times l JOIN races r USING (raceId)
+WHERE l.milliseconds IS NOT NULL"""
