@@ -64,23 +64,45 @@ def _group_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _collapse_repeated_matches(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Keep one row (the first by all columns) per key and batch, for batches after the key's first."""
+    w = Window.partitionBy(*keys, _ORDER).orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+    w_first = Window.partitionBy(*keys)
+    first = F.min(_ORDER).over(w_first)
+    ranked = df.withColumn("__first_order", first).withColumn("__rn", F.row_number().over(w))
+    return ranked.where((F.col(_ORDER) == F.col("__first_order")) | (F.col("__rn") == 1)).drop(
+        "__first_order", "__rn"
+    )
+
+
 def replay_upserts(
     target: DataFrame | None,
     source: DataFrame,
     keys: Sequence[str],
     batch_col: str | None = None,
+    duplicate_matches: str = "error",
 ) -> DataFrame:
     """Apply ``source`` batches, in ascending ``batch_col`` order, as update-all/insert-all merges.
 
     With ``batch_col=None`` the whole source is one batch.  ``target`` is the
     stored state (or None for no table).  Source and target must have the same
     columns; the output has the target's (or source's) column order.
+
+    ``duplicate_matches`` says what happens when one batch holds several rows
+    for a key that is already stored: ``"error"`` (the SQL ``MERGE`` rule)
+    fails the job; ``"first"`` treats them as repeats of one re-sent row and
+    keeps the first by all column values.
     """
     keys = list(keys)
     columns = (target if target is not None else source).columns
     tagged = _tag(target, source, batch_col)
     null_keyed = tagged.where(_any_null(keys)).select(*columns)
-    keyed = _group_stats(tagged.where(~_any_null(keys)), keys)
+    keyed_rows = tagged.where(~_any_null(keys))
+    if duplicate_matches == "first":
+        keyed_rows = _collapse_repeated_matches(keyed_rows, keys, columns)
+    elif duplicate_matches != "error":
+        raise ValueError(f"duplicate_matches must be 'error' or 'first', got {duplicate_matches!r}")
+    keyed = _group_stats(keyed_rows, keys)
     w = Window.partitionBy(*keys)
     latest = {
         c: F.when(F.col("__n_groups") > 1, F.max_by(F.col(c), F.col(_GROUP)).over(w)).otherwise(F.col(c))

@@ -157,7 +157,7 @@ def replay_latest_drop_diff(spark: SparkSession, feed_root: str) -> DataFrame:
                     spec.partition_by)
     latest = r.raw("results").agg(F.max("file_date")).first()[0]
     drop = r.raw("results").where(F.col("file_date") == F.lit(latest))
-    replayed = replay_upserts(stored, spec.stage(drop, r.ctx), spec.keys)
+    replayed = replay_upserts(stored, spec.stage(drop, r.ctx), spec.keys, None, spec.duplicate_matches)
     return replay_diff(stored, replayed).select("side", "result_id", "race_id", "driver_id", "file_date")
 
 
@@ -290,10 +290,27 @@ FROM (SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, lap) AS m FR
 WHERE raceId IS NULL OR driverId IS NULL OR lap IS NULL OR file_date = m"""
 
 SILVER_QUALIFYING_SQL = """
+WITH q AS (SELECT * FROM qualifying WHERE qualifyId IS NOT NULL AND raceId IS NOT NULL),
+g AS (SELECT qualifyId, raceId, file_date, count(*) AS n FROM q GROUP BY ALL),
+k AS (SELECT qualifyId, raceId, count(*) AS groups, max(file_date) AS last_fd, arg_min(n, file_date) AS m1
+      FROM g GROUP BY ALL),
+latest AS (
+  SELECT q.*, k.groups, k.m1,
+         row_number() OVER (PARTITION BY q.qualifyId, q.raceId, q.file_date
+                            ORDER BY q.driverId NULLS LAST, q.constructorId NULLS LAST, q.number NULLS LAST,
+                                     q.position NULLS LAST, q.q1 NULLS LAST, q.q2 NULLS LAST, q.q3 NULLS LAST) AS rn
+  FROM q JOIN k USING (qualifyId, raceId) WHERE q.file_date = k.last_fd
+),
+rows_kept AS (
+  SELECT * EXCLUDE (groups, m1, rn) FROM latest WHERE groups = 1
+  UNION ALL
+  SELECT * EXCLUDE (groups, m1, rn, copy) FROM (SELECT *, unnest(range(m1)) AS copy FROM latest WHERE groups > 1 AND rn = 1)
+  UNION ALL
+  SELECT * FROM qualifying WHERE qualifyId IS NULL OR raceId IS NULL
+)
 SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, number,
        position, q1, q2, q3, 'feed' AS data_source, file_date
-FROM (SELECT *, max(file_date) OVER (PARTITION BY qualifyId, raceId) AS m FROM qualifying)
-WHERE qualifyId IS NULL OR raceId IS NULL OR file_date = m"""
+FROM rows_kept"""
 
 # Audited top-ten table after all drops (audit times left out), plus whether the key was ever updated.
 CALCULATED_RACE_RESULTS_SQL = "WITH " + STAGED_RESULTS_SQL + """,

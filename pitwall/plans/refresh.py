@@ -251,7 +251,7 @@ def stage_chunk(
         rows = read_feed(spark, feed_root, name).where(_drops_filter(drops))
         staged = lake.stage(spec.stage(rows, ctx))
         scope = _touched_scope(wh, name, staged)
-        nxt = replay_upserts(scope, staged, spec.keys, "file_date")
+        nxt = replay_upserts(scope, staged, spec.keys, "file_date", spec.duplicate_matches)
         stage(name, nxt, "partitions")
         if name == "results":
             staged_results = staged

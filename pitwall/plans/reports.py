@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.columns import is_decimal_text, is_podium, is_win, lap_time_ms, modern_points, only_digits
 from pitwall.operators.dedupe import duplicate_keys, latest_then_smallest
 from pitwall.operators.standings import rank_in_season
+from pitwall.plans.jobs import SILVER_QUALIFYING_SQL
 from pitwall.plans.replay import Replay
 from pitwall.sources.readers import read_feed
 
@@ -780,13 +781,10 @@ WHERE TRY_CAST(file_date AS DATE) BETWEEN DATE '2026-06-28' - INTERVAL 30 DAY AN
 
 # Qualifying position against finishing order, over both silver tables after all drops.
 QUALIFYING_VS_RACE_SQL = "WITH " + SILVER_RESULTS_CTE + """,
-sq AS (SELECT * FROM qualifying
-       WHERE qualifyId IS NULL OR raceId IS NULL
-          OR file_date = (SELECT max(q2.file_date) FROM qualifying q2
-                          WHERE q2.qualifyId = qualifying.qualifyId AND q2.raceId = qualifying.raceId))
-SELECT q.raceId AS race_id, q.driverId AS driver_id, q.position AS quali_position,
+sq AS (""" + SILVER_QUALIFYING_SQL.strip() + """)
+SELECT q.race_id, q.driver_id, q.position AS quali_position,
        s.position_order AS finish_order, CAST(q.position - s.position_order AS INT) AS delta
-FROM sq q JOIN silver s ON q.raceId = s.race_id AND q.driverId = s.driver_id"""
+FROM sq q JOIN silver s ON q.race_id = s.race_id AND q.driver_id = s.driver_id"""
 
 # Exact distinct drivers per season, for checking the estimate.
 EXACT_DISTINCT_DRIVERS_SQL = "WITH " + SILVER_RESULTS_CTE + """

@@ -192,6 +192,8 @@ class FactSpec:
     partition_by: tuple[str, ...]
     conform: Callable[[DataFrame, RunContext], DataFrame]
     dedupe: Callable[[DataFrame], DataFrame] | None = None
+    # What a drop with several rows for an already stored key means: "error" or "first".
+    duplicate_matches: str = "error"
 
     def stage(self, raw: DataFrame, ctx: RunContext) -> DataFrame:
         """Raw rows of one or more drops as staged silver rows (deduped within their drop)."""
@@ -210,11 +212,12 @@ FACTS: dict[str, FactSpec] = {
         "lap_times", "lap_times", ("race_id", "driver_id", "lap"), ("race_id",), conform_lap_times
     ),
     "qualifying": FactSpec(
-        "qualifying", "qualifying", ("qualify_id", "race_id"), ("race_id",), conform_qualifying
+        "qualifying", "qualifying", ("qualify_id", "race_id"), ("race_id",), conform_qualifying,
+        duplicate_matches="first",
     ),
 }
 
 
 def replay_fact(spec: FactSpec, raw: DataFrame, ctx: RunContext, stored: DataFrame | None = None) -> DataFrame:
     """The silver table after applying every drop in ``raw`` in ascending ``file_date`` order."""
-    return replay_upserts(stored, spec.stage(raw, ctx), spec.keys, "file_date")
+    return replay_upserts(stored, spec.stage(raw, ctx), spec.keys, "file_date", spec.duplicate_matches)

@@ -77,7 +77,8 @@ def stage_fact_batch(
     spec = silver.FACTS[name]
     out: dict[str, StagedOutput] = {}
     staged = wh.lake.stage(spec.stage(rows, ctx))
-    _stage(wh, out, name, replay_upserts(_touched_scope(wh, name, staged), staged, spec.keys, "file_date"))
+    _stage(wh, out, name, replay_upserts(_touched_scope(wh, name, staged), staged, spec.keys, "file_date",
+                                         spec.duplicate_matches))
     if dims_feed is None:
         return out
     spark = wh.spark

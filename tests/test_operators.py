@@ -92,3 +92,11 @@ def test_touched_season_standings_equal_full_recompute(spark):
     assert rows(touched) == rows(full)
     ranks = {r["driver_name"]: (r["total_points"], r["wins"], r["rank"]) for r in touched.collect()}
     assert ranks == {"A": (43.0, 1, 1), "B": (25.0, 1, 2), "C": (None, 0, 3)}
+
+
+def test_repeated_matches_collapse_when_asked(spark):
+    stored = spark.createDataFrame([(1, "a", "d1")], SCHEMA)
+    source = spark.createDataFrame([(1, "b", "d2"), (1, "b", "d2"), (2, "c", "d2"), (2, "c", "d2")], SCHEMA)
+    out = rows(replay_upserts(stored, source, ["k"], "file_date", duplicate_matches="first"))
+    # a stored key re-sent twice in one drop keeps one row; a new key's repeats are all inserted
+    assert out == sorted([(1, "b", "d2"), (2, "c", "d2"), (2, "c", "d2")], key=repr)

@@ -47,3 +47,8 @@ def test_race_dates_are_utc_start_times(spark, feed):
         if rid in got:
             want = None if ts is None or str(ts) == "NaT" else ts.to_pydatetime()
             assert got[rid] == want
+
+
+def test_qualifying_resent_twice_keeps_one_row(spark, odd_feed):
+    df = jobs.ingest_qualifying(spark, odd_feed)
+    assert_same_bag(df, duck(odd_feed, jobs.SILVER_QUALIFYING_SQL), ("ingestion_date",))
