@@ -235,6 +235,8 @@ def stage_chunk(
         out[key] = StagedOutput(key, path, mode)
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+
+
     # Dimensions: replaced in full by every drop.
     dims = {}
     for name in DIMENSIONS:
@@ -290,6 +292,28 @@ def stage_chunk(
     return out
 
 
+def row_counts_after(wh: Warehouse, staged: dict[str, StagedOutput]) -> dict[str, int]:
+    """Row count of every table once ``staged`` is applied, without listing whole tables.
+
+    A replaced table holds its staged rows; a partition overwrite changes the
+    count by the staged rows minus the rows now in the partitions it covers
+    (read by path).  The counts before come from the last finished chunk.
+    """
+    last = wh.last_completed()
+    marker = wh.read_marker(last, "done") if last else None
+    before = (marker or {}).get("counts", {})
+    after = {}
+    for key, s in staged.items():
+        rows = wh.spark.read.parquet(s.path)
+        n_new = rows.count()
+        if s.mode == "replace":
+            after[key] = n_new
+            continue
+        scope = _touched_scope(wh, key, rows)
+        after[key] = int(before.get(key, 0)) - (scope.count() if scope is not None else 0) + n_new
+    return after
+
+
 # --------------------------------------------------------------------------- apply
 
 
@@ -322,13 +346,15 @@ def refresh_drops(
     marker = wh.read_marker(last, "staged")
     if marker is not None and marker["drops"] == drops:
         staged = {k: StagedOutput(**v) for k, v in marker["outputs"].items()}
+        counts = marker["counts"]
     else:
         staged = stage_chunk(wh, feed_root, drops, data_source, clock or utc_now())
+        counts = row_counts_after(wh, staged)
         wh.write_marker(last, "staged", {
-            "drops": drops, "outputs": {k: v.as_json() for k, v in staged.items()},
+            "drops": drops, "outputs": {k: v.as_json() for k, v in staged.items()}, "counts": counts,
         })
     apply_chunk(wh, staged)
-    wh.write_marker(last, "done", {"drops": drops})
+    wh.write_marker(last, "done", {"drops": drops, "counts": counts})
 
 
 def weekly_refresh(
@@ -379,7 +405,15 @@ def backfill_drops(
 
 
 def table_counts(wh: Warehouse) -> DataFrame:
-    """Row count of every silver and presentation table (twelve numbers to the driver)."""
+    """Row count of every silver and presentation table, from the journal's row-count manifest."""
+    last = wh.last_completed()
+    counts = (wh.read_marker(last, "done") or {}).get("counts", {}) if last else {}
+    rows = [(_all_tables()[key][1], int(counts.get(key, 0))) for key in [*SILVER_TABLES, *GOLD_TABLES]]
+    return wh.spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
+
+
+def scanned_table_counts(wh: Warehouse) -> DataFrame:
+    """Row count of every silver and presentation table by scanning the stored tables."""
     rows = []
     for key in [*SILVER_TABLES, *GOLD_TABLES]:
         _, table, _ = _all_tables()[key]

@@ -90,3 +90,8 @@ def test_weekly_refresh_skips_applied_drop(spark, small_feed, tmp_path):
     refresh.weekly_refresh(spark, small_feed, root, first, clock=CLOCK)
     assert _state(wh) == before
     assert jobs  # the module also exposes the set-based builds
+
+
+def test_count_manifest_matches_scan(spark, small_feed, tmp_path):
+    wh = refresh.backfill_drops(spark, small_feed, str(tmp_path / "wh"), chunk_size=6, clock=CLOCK)
+    assert rows_of_spark(refresh.table_counts(wh)) == rows_of_spark(refresh.scanned_table_counts(wh))
