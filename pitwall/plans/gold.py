@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedupe import dedupe_by_key
 from pitwall.operators.standings import standings
 from pitwall.operators.upsert import replay_upserts, upsert_audited
-from pitwall.sources.tables import Lake
 
 GOLD = "presentation"
 
@@ -119,8 +118,8 @@ def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
 def refresh_standings(race_results: DataFrame, file_date: str, kind: str) -> DataFrame:
     """Standings of only the seasons the drop touched, from all rows of those seasons.
 
-    A left-semi join against the touched seasons replaces the reference
-    pattern of collecting the season list to the driver; with the gold table
+    A left-semi join against the touched seasons keeps the season list
+    distributed instead of collecting it to the driver; with the gold table
     partitioned by ``race_year``, dynamic partition pruning reads only those
     seasons.
     """

@@ -14,7 +14,6 @@ ever holds more than one chunk, and the driver only holds the boundaries.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

@@ -34,7 +34,7 @@ from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
 from pitwall.sources.readers import read_feed
 from pitwall.sources.schemas import DIMENSIONS, FACTS
-from pitwall.sources.tables import Lake, cluster_for_write, new_lake
+from pitwall.sources.tables import cluster_for_write, new_lake
 
 # Every table a refresh writes: (layer, table name, partition columns).
 SILVER_TABLES = {
