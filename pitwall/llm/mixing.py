@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.settle import settle
 from pitwall.llm.words import count_words
 
 #: Size steps in a doubling, and parts of each source and size step, that documents are dealt over.
@@ -114,7 +115,9 @@ def mix(
     rows = docs.select(
         F.col(key).alias("key"), F.col(source).cast("string").alias("source"), count_words(F.col(text)).alias("size"),
         (expected / (float(cap) - expected)).alias("odds"), F.xxhash64(F.col(key), F.lit("mix")).alias("order"),
-    ).select(
+    )
+    # Sizes are needed for the targets, the cells and the copies, but each text is read once.
+    rows = settle(rows, "sizes").select(
         "*",
         F.when(F.col("size") > 0, F.floor(F.log2(F.greatest("size", F.lit(1))) * STEPS_PER_DOUBLING)).otherwise(-1)
         .cast("int").alias("step"),
