@@ -24,7 +24,7 @@ from pitwall.llm.settle import settle
 
 #: Fingerprints that the shared tree is grown on, at most; wanted in each of its regions; and
 #: above which a region is dealt over several tasks.
-SAMPLE, REGION, BLOCK = 65_536, 25_000, 150_000
+SAMPLE, REGION, BLOCK = 65_536, 100_000, 400_000
 #: Fingerprints compared with each other directly.
 LEAF = 1024
 
