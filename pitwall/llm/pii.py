@@ -36,7 +36,7 @@ _SEED = re.compile(r"(?=[0-9]*[a-f])[0-9a-f]{32,}|AKIA[0-9A-Z]{16}")
 _ASSIGNED = re.compile(r"[=:] ?[\"']?([A-Za-z0-9_+/.-]{6,})")
 _NAME = re.compile(r"([\w.-]{1,40}) ?$")
 _KEY_LIKE = re.compile(r"(?<![\w-])[A-Za-z_-]*[0-9][\w-]{11,}", re.ASCII)
-_HEX = re.compile("[0-9a-f]{16,}")
+_HEX = re.compile("(?=[0-9]*[a-f])[0-9a-f]{16,}")
 
 
 def _luhn(digits: str) -> bool:
