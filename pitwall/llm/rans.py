@@ -33,7 +33,7 @@ def encode(ids: np.ndarray, block_ends: np.ndarray) -> bytes:
     """The bytes of a segment of token ids, with blocks that end at ``block_ends`` (ascending, the last at the end)."""
     counts = np.bincount(ids)
     symbols = np.flatnonzero(counts).astype(np.uint32)
-    index = (np.cumsum(counts > 0) - 1)[ids]
+    index = (np.cumsum(counts > 0) - 1).astype(np.int32)[ids]
     counts = counts[symbols]
     freq, bits = _table(counts)
     starts = np.cumsum(freq) - freq
@@ -41,7 +41,7 @@ def encode(ids: np.ndarray, block_ends: np.ndarray) -> bytes:
     lanes = -(-sizes // STEPS)
     fill, grids = np.argmax(counts), []
     for end, size, width in zip(block_ends, sizes, lanes):
-        grid = np.full(width * STEPS, fill, np.int64)
+        grid = np.full(width * STEPS, fill, np.int32)
         grid[:size] = index[end - size:end]
         grids.append(grid.reshape(STEPS, width))
     grid = np.concatenate(grids, axis=1)

@@ -23,7 +23,7 @@ from pitwall.llm.settle import run_folder
 from pitwall.llm.tokenization import PieceEncoder, worker_state
 
 #: Tokens after which a block and a segment end, at the next end of a document; texts encoded at once.
-BLOCK_TOKENS, SEGMENT_TOKENS, TEXTS = 65_536, 4_000_000, 1_000
+BLOCK_TOKENS, SEGMENT_TOKENS, TEXTS = 65_536, 2_000_000, 500
 
 
 def _segments(batches: Iterator[pd.DataFrame], definition: str, end_id: int) -> Iterator[tuple]:

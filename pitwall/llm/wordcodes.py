@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes of text handled at once; a longer text is handled alone.
-RUN_BYTES = 2_000_000
+RUN_BYTES = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
 _VALUES = np.random.default_rng(1).integers(1, 2**64, 256, np.uint64)
