@@ -1,45 +1,13 @@
-"""Projection operators: rename, derive, flatten and stamp lineage columns."""
+"""Stamp lineage and load time on rows."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Iterable[str | Column]) -> DataFrame:
-    """Select, order and alias columns in one projection."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop columns by name; a missing name is ignored."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names missing from ``df`` are a no-op."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add columns, or replace existing ones in place."""
-    return df.withColumns(dict(exprs))
-
-
-def flatten_struct(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Lift struct fields to top-level columns: ``{"forename": "name.forename"}``."""
-    return df.withColumns({alias: F.col(path) for alias, path in paths.items()})
-
-
-def partition_column_last(df: DataFrame, partition_column: str) -> DataFrame:
-    """Move the partition column to the end, as positional inserts expect."""
-    return df.select(*[c for c in df.columns if c != partition_column], partition_column)
-
-
 def stamp_lineage(df: DataFrame, data_source: str, file_date: str | Column | None = None) -> DataFrame:
     """Add constant ``data_source`` and the drop's ``file_date``.
 

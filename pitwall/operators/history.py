@@ -18,6 +18,7 @@ by folding old versions into one snapshot and deleting their files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,6 +49,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self._staged: str | None = None
 
     # ------------------------------------------------------------------ paths and metadata
     @property
@@ -62,6 +64,9 @@ class VersionedTable:
     def retention_path(self) -> str:
         return f"{self.root}/retention"
 
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.root}/snapshots/{version}"
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
@@ -129,9 +134,17 @@ class VersionedTable:
             raise VersionError(f"version {version} was purged (oldest readable is {self.min_readable()})")
 
     def _changes(self) -> DataFrame:
+        """All changes that count: the snapshot that a purge left, if any, and what was written after it."""
         if not self._exists(self.changes_path):
             return self.spark.createDataFrame([], self._change_schema())
-        return self.spark.read.schema(self._change_schema()).parquet(self.changes_path)
+        changes = self.spark.read.schema(self._change_schema()).parquet(self.changes_path)
+        oldest = self.min_readable()
+        if not self._exists(self._snapshot_path(oldest)):
+            return changes
+        snapshot = self.spark.read.schema(self.schema).parquet(self._snapshot_path(oldest)).withColumns(
+            {DELETED: F.lit(False), VERSION: F.lit(oldest).cast("bigint")}
+        )
+        return snapshot.unionByName(changes.where(F.col(VERSION) > F.lit(oldest)))
 
     def version_as_of(self, version: int) -> DataFrame:
         """The rows the table held right after ``version``; unknown or purged versions raise."""
@@ -173,6 +186,10 @@ class VersionedTable:
             fs.delete(p, True)
         changes.select(*self.schema.fieldNames(), DELETED).write.mode("errorifexists").parquet(folder)
         self._write_history(version, op, clock, ins, upd, dele, rows)
+        if self._staged:
+            fs, p = self._fs(self._staged)
+            fs.delete(p, True)
+            self._staged = None
 
     def _next(self) -> tuple[int, int]:
         latest = self.latest_version()
@@ -234,12 +251,10 @@ class VersionedTable:
         return nxt
 
     def _stage(self, df: DataFrame) -> DataFrame:
-        """Materialise a change set before committing (it may read the table being written)."""
-        import uuid
-
-        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Materialise a change set (it may read the table being written) until the next commit."""
+        self._staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(self._staged)
+        return self.spark.read.schema(df.schema).parquet(self._staged)
 
     # ------------------------------------------------------------------ retention
     def purge(self, retain_hours: float = 168.0, now: dt.datetime | None = None) -> int:
@@ -247,8 +262,9 @@ class VersionedTable:
 
         The horizon is the latest version's time (or ``now``) minus
         ``retain_hours``.  The last version at or before it becomes a full
-        snapshot; the change folders of earlier versions are deleted, so their
-        values are gone from storage, and reading them raises.
+        snapshot; its changes and all earlier ones are deleted, so superseded
+        values are gone from storage, and reading older versions raises.  A
+        purge that was cut short is completed by the next one.
         """
         hist = self.history()
         latest_time = hist.agg(F.max("written_at")).first()[0]
@@ -258,20 +274,27 @@ class VersionedTable:
             keep = self.version_at(horizon)
         except VersionError:
             return self.min_readable()
-        if keep <= self.min_readable():
-            return self.min_readable()
-        snapshot = self._stage(self.version_as_of(keep).withColumn(DELETED, F.lit(False)))
-        folder = f"{self.changes_path}/{VERSION}={keep}"
-        snapshot.write.mode("overwrite").parquet(folder)
-        for v in range(self.min_readable(), keep):
-            fs, p = self._fs(f"{self.changes_path}/{VERSION}={v}")
-            if fs.exists(p):
-                fs.delete(p, True)
+        oldest = self.min_readable()
+        if keep <= oldest:
+            if self._exists(self._snapshot_path(oldest)):
+                self._erase(oldest)
+            return oldest
+        # The snapshot counts from the moment its retention row exists; a stop before or after loses nothing.
+        self.version_as_of(keep).write.mode("overwrite").parquet(self._snapshot_path(keep))
         self.spark.createDataFrame([(keep, end)], RETENTION_DDL).coalesce(1).write.mode("append").parquet(
             self.retention_path
         )
+        self._erase(keep)
         return keep
 
+    def _erase(self, oldest: int) -> None:
+        """Delete what the snapshot of ``oldest`` replaces: its changes, all earlier ones and older snapshots."""
+        for v in range(oldest + 1):
+            for path in [f"{self.changes_path}/{VERSION}={v}", *([self._snapshot_path(v)] if v < oldest else [])]:
+                fs, p = self._fs(path)
+                if fs.exists(p):
+                    fs.delete(p, True)
+
     def readable_versions(self) -> DataFrame:
         """Versions that can still be read, with the row count each one holds."""
         return self.history().where(F.col("version") >= F.lit(self.min_readable())).select("version", "rows")

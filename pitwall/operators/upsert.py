@@ -117,6 +117,24 @@ def replay_upserts(
     return survivors.unionByName(null_keyed)
 
 
+def apply_drops(
+    stored: DataFrame | None, drops: DataFrame, keys: Sequence[str], batch_col: str, duplicate_matches: str = "error"
+) -> DataFrame:
+    """Upsert dated ``drops`` into a table that may already hold later ones, as if all had come in date order.
+
+    Every stored row carries the drop that last wrote it in ``batch_col``.  Rows
+    from a later drop than the first one given are replayed after it as part of
+    their own drop; in the usual order there are none.
+    """
+    if stored is None:
+        return replay_upserts(None, drops, keys, batch_col, duplicate_matches)
+    first = drops.agg(F.min(batch_col)).first()[0]
+    later = F.coalesce(F.col(batch_col) > F.lit(first), F.lit(False))
+    return replay_upserts(
+        stored.where(~later), drops.unionByName(stored.where(later)), keys, batch_col, duplicate_matches
+    )
+
+
 def upsert_all(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One merge: matched rows take every source column, unmatched rows are inserted."""
     return replay_upserts(target, source, keys, None)

@@ -27,9 +27,10 @@ RACE_RESULTS_COLUMNS = (
     "position", "file_date", "created_date",
 )
 
-CALCULATED_DDL = (
-    "race_year INT, team_name STRING, driver_id BIGINT, driver_name STRING, race_id BIGINT, "
-    "position INT, points INT, calculated_points INT, created_date TIMESTAMP, updated_date TIMESTAMP"
+# Columns of calculated_race_results, in table order; it is stored with the last drop (file_date) besides.
+CALCULATED_COLUMNS = (
+    "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points", "calculated_points",
+    "created_date", "updated_date",
 )
 
 
@@ -110,24 +111,6 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     )
 
 
-def touched_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
-    """Seasons holding a race_results row written by the drop ``file_date`` (distributed)."""
-    return race_results.where(F.col("file_date") == F.lit(file_date)).select("race_year").distinct()
-
-
-def refresh_standings(race_results: DataFrame, file_date: str, kind: str) -> DataFrame:
-    """Standings of only the seasons the drop touched, from all rows of those seasons.
-
-    A left-semi join against the touched seasons keeps the season list
-    distributed instead of collecting it to the driver; with the gold table
-    partitioned by ``race_year``, dynamic partition pruning reads only those
-    seasons.
-    """
-    seasons = touched_seasons(race_results, file_date)
-    scope = race_results.join(seasons, "race_year", "left_semi")
-    return driver_standings(scope) if kind == "driver" else constructor_standings(scope)
-
-
 def stage_calculated(
     staged_results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame
 ) -> DataFrame:
@@ -147,55 +130,50 @@ def stage_calculated(
     )
 
 
+def newest(staged: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The staged rows that no stored row of a later drop supersedes."""
+    if stored is None:
+        return staged
+    later = stored.groupBy(*CALCULATED_KEYS).agg(F.max("file_date").alias("later"))
+    return (
+        staged.join(later, list(CALCULATED_KEYS), "left")
+        .where(F.col("later").isNull() | (F.col("later") <= F.col("file_date"))).select(*staged.columns)
+    )
+
+
 def replay_calculated(staged: DataFrame, clock: dt.datetime, stored: DataFrame | None = None) -> DataFrame:
     """Audited merge of staged top-ten rows, drop after drop, on (driver_id, race_id).
 
-    A match updates position, points, calculated_points and updated_date; an
-    unmatched row is inserted with created_date and no updated_date.  Stored
-    rows not staged stay as they are.
+    A match updates position, points, calculated_points, file_date and
+    updated_date; an unmatched row is inserted with created_date and no
+    updated_date.  Stored rows not staged stay as they are.
     """
     merged = upsert_audited(
-        stored if stored is None else stored.withColumn("file_date", F.lit(None).cast("string")),
+        stored,
         staged.withColumn("created_date", F.lit(None).cast("timestamp")).withColumn(
             "updated_date", F.lit(None).cast("timestamp")
         ),
         CALCULATED_KEYS,
-        ["position", "points", "calculated_points"],
+        ["position", "points", "calculated_points", "file_date"],
         clock,
         batch_col="file_date",
     )
-    return merged.select(
-        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
-        "calculated_points", "created_date", "updated_date",
-    )
+    return merged.select(*CALCULATED_COLUMNS, "file_date")
 
 
-def reconcile_counts(staged: DataFrame, drops: DataFrame, stored_before: DataFrame | None = None) -> DataFrame:
-    """Per drop: staged rows against stored rows carrying the staged keys, right after the merge.
+def reconcile_counts(staged: DataFrame, drops: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per drop: its staged rows against the rows of the merged table that carry the staged keys.
 
-    Keys are never deleted by the merge, so the stored copies of a key after
-    any drop are the copies made when it was first inserted (or already
-    stored).  ``drops`` lists every drop date, so a drop that staged nothing
-    still gets a row.
+    The merge never deletes a key and adds no copies to one it knows, so the
+    merged table holds for each key what it held right after the drop.
+    ``drops`` lists every drop date, so a drop that staged nothing still gets a row.
     """
     keys = list(CALCULATED_KEYS)
-    per_key = staged.groupBy("file_date", *keys).agg(F.count(F.lit(1)).alias("n"))
-    if stored_before is not None:
-        base = stored_before.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_stored"))
-        per_key = per_key.join(base, keys, "left")
-    else:
-        per_key = per_key.withColumn("n_stored", F.lit(None).cast("bigint"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    first_n = F.min_by(F.col("n"), F.col("file_date")).over(w)
-    per_key = per_key.withColumn("copies", F.coalesce(F.col("n_stored"), first_n))
-    per_drop = per_key.groupBy("file_date").agg(
-        F.sum("n").alias("staged_rows"), F.sum("copies").alias("stored_rows")
-    )
-    out = drops.join(per_drop, "file_date", "left").select(
+    stored = merged.groupBy(*keys).agg(F.count("*").alias("copies"))
+    per_key = staged.groupBy("file_date", *keys).agg(F.count("*").alias("n")).join(stored, keys, "left")
+    per_drop = per_key.groupBy("file_date").agg(F.sum("n").alias("staged_rows"), F.sum("copies").alias("stored_rows"))
+    return drops.join(per_drop, "file_date", "left").select(
         "file_date",
-        F.coalesce(F.col("staged_rows"), F.lit(0)).cast("bigint").alias("staged_rows"),
-        F.coalesce(F.col("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"),
-    )
-    return out.withColumn("matched", F.col("staged_rows") == F.col("stored_rows"))
+        F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
+        F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
+    ).withColumn("matched", F.col("staged_rows") == F.col("stored_rows"))

@@ -1,8 +1,9 @@
 """Runnable jobs over a feed folder: each takes ``(spark, feed_root)`` and returns a DataFrame.
 
-The load jobs build their table from every drop in the folder (applied in
-ascending ``file_date`` order), store it under the session's shared folder,
-and return the stored table read back.
+The load and gold jobs write their tables under the session's shared folder
+and return what is stored there.  A table that is upserted drop by drop is
+first loaded with all drops but the last, in one pass, and then refreshed with
+the last drop alone, as in a normal week.
 """
 
 from __future__ import annotations
@@ -10,24 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.context import new_run_dir
+from pitwall.context import RunContext, new_run_dir, utc_now, validate_file_date
 from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
-from pitwall.plans.replay import Replay
-from pitwall.sources.tables import new_lake
+from pitwall.plans.refresh import Staging, Warehouse, apply_chunk, feed_drops
+from pitwall.plans.replay import DEFAULT_DATA_SOURCE, Replay
+from pitwall.sources.readers import read_feed
+from pitwall.sources.tables import new_lake, write_external
 
 
 def _store(spark: SparkSession, name: str, df: DataFrame, layer: str, table: str,
            partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Materialise ``df`` once, store it as the named table, and return the materialised rows.
-
-    The returned frame reads the staged copy the table was written from, so
-    it is the stored content without listing every partition folder again.
-    """
+    """Store ``df`` as the named table of a new warehouse and return the stored rows."""
     lake = new_lake(spark, new_run_dir(spark, name))
-    staged = lake.stage(df)
-    lake.replace_from_staged(staged, layer, table, partition_by)
-    return staged
+    lake.replace(df, layer, table, partition_by)
+    return lake.read(layer, table)
 
 
 # --------------------------------------------------------------------------- silver loads
@@ -39,10 +37,17 @@ def ingest_circuits(spark: SparkSession, feed_root: str) -> DataFrame:
     return _store(spark, "ingest_circuits", df, silver.SILVER, "circuits")
 
 
-def ingest_races(spark: SparkSession, feed_root: str) -> DataFrame:
-    """Silver races with a UTC start timestamp, stored partitioned by season."""
+def load_races(spark: SparkSession, feed_root: str, table: str, location: str) -> DataFrame:
+    """Replace the external table ``table`` at ``location`` with silver races, partitioned by season."""
     df = Replay(spark, feed_root).dimension("races")
-    return _store(spark, "ingest_races", df, silver.SILVER, "races", ("race_year",))
+    write_external(df, table, location, "race_year")
+    return spark.table(table).select(*df.columns)
+
+
+def ingest_races(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Silver races with a UTC start timestamp, in an external table of its own."""
+    location = new_run_dir(spark, "ingest_races")
+    return load_races(spark, feed_root, f"races_{location[-12:]}", f"{location}/races")
 
 
 def ingest_constructors(spark: SparkSession, feed_root: str) -> DataFrame:
@@ -57,30 +62,85 @@ def ingest_drivers(spark: SparkSession, feed_root: str) -> DataFrame:
     return _store(spark, "ingest_drivers", df, silver.SILVER, "drivers")
 
 
-def _ingest_fact(spark: SparkSession, feed_root: str, name: str) -> DataFrame:
-    spec = silver.FACTS[name]
-    df = Replay(spark, feed_root).fact(name)
-    return _store(spark, f"ingest_{name}", df, silver.SILVER, spec.table, spec.partition_by)
+class TableLoads:
+    """Loads single silver and gold tables of a warehouse from a feed, for the drops and source given."""
+
+    def __init__(self, spark: SparkSession, feed_root: str, root: str) -> None:
+        self.wh, self.feed_root, self.clock = Warehouse(spark, root), feed_root, utc_now()
+
+    def load(self, name: str, drops: list[str], data_source: str, refresh_gold: bool = False) -> None:
+        """Upsert the drops of fact feed ``name``; results can refresh the gold tables built from them too."""
+        for drop in drops:
+            validate_file_date(drop)
+        spark, staging = self.wh.spark, Staging(self.wh, self.clock)
+        rows = read_feed(spark, self.feed_root, name).where(F.col("file_date").isin(drops))
+        staged, _ = staging.fact(name, rows, data_source)
+        if refresh_gold:
+            ctx = RunContext(data_source=data_source, file_date=drops[-1], clock=self.clock)
+            dims = {n: f(read_feed(spark, self.feed_root, n), ctx) for n, f in silver.DIMENSION_CONFORM.items()}
+            staging.race_results(staged, dims)
+            staging.calculated(staged, dims, spark.createDataFrame([(d,) for d in drops], "file_date string"))
+        apply_chunk(self.wh, staging.outputs)
+        self.wh.lake.clear_staging()
+
+
+def _load_weekly(spark: SparkSession, feed_root: str, name: str, table: str) -> DataFrame:
+    """``table`` after all drops of fact feed ``name`` but the last, and then the last one alone."""
+    loads = TableLoads(spark, feed_root, new_run_dir(spark, f"load_{table}"))
+    drops = feed_drops(spark, feed_root, [name])
+    for part in (drops[:-1], drops[-1:]):
+        if part:
+            loads.load(name, part, DEFAULT_DATA_SOURCE, refresh_gold=table != name)
+    return loads.wh.read(table)
 
 
 def ingest_results(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver results after every drop: in-drop dedupe on race and driver, upsert on (result_id, race_id)."""
-    return _ingest_fact(spark, feed_root, "results")
+    return _load_weekly(spark, feed_root, "results", "results")
 
 
 def ingest_pit_stops(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver pit_stops after every drop, upserted on (race_id, driver_id, stop)."""
-    return _ingest_fact(spark, feed_root, "pit_stops")
+    return _load_weekly(spark, feed_root, "pit_stops", "pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver lap_times after every drop, upserted on (race_id, driver_id, lap)."""
-    return _ingest_fact(spark, feed_root, "lap_times")
+    return _load_weekly(spark, feed_root, "lap_times", "lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver qualifying after every drop, upserted on (qualify_id, race_id)."""
-    return _ingest_fact(spark, feed_root, "qualifying")
+    return _load_weekly(spark, feed_root, "qualifying", "qualifying")
+
+
+def load_one_drop(spark: SparkSession, feed_root: str) -> DataFrame:
+    """For each fact feed, load its last drop into the table of all earlier ones and report what changed."""
+    loads, reports = TableLoads(spark, feed_root, new_run_dir(spark, "load_one_drop")), []
+    for name in silver.FACTS:
+        drops = feed_drops(spark, feed_root, [name])
+        if drops[:-1]:
+            loads.load(name, drops[:-1], "history")
+        before = loads.wh.read(name).count() if drops[:-1] else 0
+        loads.load(name, drops[-1:], "update")
+        after = loads.wh.read(name)
+        updated = after.where(F.col("data_source") == "update").count()
+        rows, total = read_feed(spark, feed_root, name).where(F.col("file_date") == drops[-1]).count(), after.count()
+        reports.append((name, drops[-1], rows, before, updated - (total - before), total - before, total))
+    return spark.createDataFrame(
+        reports, "dataset string, file_date string, drop_rows long, rows_before long, replaced long, inserted long, "
+                 "rows_after long",
+    )
+
+
+def missed_drop_recovery(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Silver results when the first drop, with all earlier history, is loaded after all others."""
+    loads = TableLoads(spark, feed_root, new_run_dir(spark, "missed_drop"))
+    drops = feed_drops(spark, feed_root, ["results"])
+    for part in (drops[1:], drops[:1]):
+        if part:
+            loads.load("results", part, DEFAULT_DATA_SOURCE, refresh_gold=True)
+    return loads.wh.read("results")
 
 
 # --------------------------------------------------------------------------- gold
@@ -88,29 +148,27 @@ def ingest_qualifying(spark: SparkSession, feed_root: str) -> DataFrame:
 
 def race_results(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold race_results after every drop, stored partitioned by season."""
-    df = Replay(spark, feed_root).race_results()
-    return _store(spark, "race_results", df, gold.GOLD, "race_results", ("race_year",))
+    return _load_weekly(spark, feed_root, "results", "race_results")
 
 
 def driver_standings(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold driver standings: points, wins and rank per season and driver."""
-    return gold.driver_standings(Replay(spark, feed_root).race_results())
+    return _load_weekly(spark, feed_root, "results", "driver_standings")
 
 
 def constructor_standings(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold constructor standings: points, wins and rank per season and team."""
-    return gold.constructor_standings(Replay(spark, feed_root).race_results())
+    return _load_weekly(spark, feed_root, "results", "constructor_standings")
 
 
 def calculated_race_results(spark: SparkSession, feed_root: str) -> DataFrame:
     """Audited top-ten scoring table after every drop."""
-    return Replay(spark, feed_root).calculated_race_results()
+    return _load_weekly(spark, feed_root, "results", "calculated_race_results")
 
 
 def reconcile_counts(spark: SparkSession, feed_root: str) -> DataFrame:
     """Per drop: staged rows of the audited merge against stored rows with the staged keys."""
-    r = Replay(spark, feed_root)
-    return gold.reconcile_counts(r.staged_calculated(), r.drops)
+    return _load_weekly(spark, feed_root, "results", "reconcile_counts")
 
 
 def rebuild_presentation(spark: SparkSession, feed_root: str) -> DataFrame:
@@ -146,18 +204,17 @@ def replay_diff(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = (
 
 
 def replay_latest_drop_diff(spark: SparkSession, feed_root: str) -> DataFrame:
-    """Re-apply the latest results drop to the loaded silver table and list what the replay changes.
+    """Re-apply the latest results drop to the stored silver table and list what the replay changes.
 
-    The check reads the stored table and computes the replayed state without
-    writing it, so the table is left as it was.
+    Only the blocks of races that the drop touches can change, so only those
+    are read and compared.  Nothing is written back.
     """
-    r = Replay(spark, feed_root)
-    spec = silver.FACTS["results"]
-    stored = _store(spark, "replay_latest_drop_diff", r.fact("results"), silver.SILVER, spec.table,
-                    spec.partition_by)
-    latest = r.raw("results").agg(F.max("file_date")).first()[0]
-    drop = r.raw("results").where(F.col("file_date") == F.lit(latest))
-    replayed = replay_upserts(stored, spec.stage(drop, r.ctx), spec.keys, None, spec.duplicate_matches)
+    loads = TableLoads(spark, feed_root, new_run_dir(spark, "replay_latest_drop_diff"))
+    loads.load("results", drops := feed_drops(spark, feed_root, ["results"]), DEFAULT_DATA_SOURCE)
+    spec, ctx = silver.FACTS["results"], RunContext(data_source=DEFAULT_DATA_SOURCE, clock=loads.clock)
+    staged = spec.stage(read_feed(spark, feed_root, "results").where(F.col("file_date") == drops[-1]), ctx)
+    stored = loads.wh.touched("results", staged)
+    replayed = replay_upserts(stored, staged, spec.keys, None, spec.duplicate_matches)
     return replay_diff(stored, replayed).select("side", "result_id", "race_id", "driver_id", "file_date")
 
 

@@ -1,40 +1,43 @@
 """The weekly refresh and the backfill: silver loads, gold refresh and reconciliation per drop.
 
-A refresh applies one drop (the weekly job) or a run of consecutive drops
-(catch-up) to the stored warehouse.  It works in three phases so a stop at
-any point is recoverable:
+A refresh applies one drop (the weekly job) or several (catch-up) to the
+stored warehouse.  It works in three phases so a stop at any point is
+recoverable:
 
 1. **compute and stage** - every table's next state is computed from the
    live tables and the drops' feed rows and written to staging folders;
    nothing live is touched;
 2. **journal** - a marker lists the staged outputs of the chunk;
 3. **apply** - staged outputs replace the live partitions they cover, then
-   per-drop progress rows and a done marker are written.
+   a done marker names the drops.
 
-On restart, a chunk with a done marker is skipped; a chunk that was staged
-but not finished is re-applied from its staged files (the apply step is
-idempotent); anything else is recomputed.  No drop is applied twice.
+A chunk that was staged but not finished is always finished first, from its
+staged files, whatever is asked for next.  Done markers give the set of
+applied drops, so no drop is applied twice and none is skipped: a drop that
+was missed can be applied after later ones, and leaves the tables as date
+order would have (see ``apply_drops``).
 
-Only partitions that a chunk touches are read and rewritten: facts by
-``race_id``, gold tables by ``race_year``.  The list of drop dates is the only
-data collected to the driver.
+Only partitions that a chunk touches are read and rewritten: facts by blocks
+of races, gold tables by ``race_year``.  The driver collects only drop dates
+and partition values.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.context import RunContext, utc_now, validate_file_date
-from pitwall.operators.upsert import replay_upserts
+from pitwall.context import RunContext, new_run_dir, utc_now, validate_file_date
+from pitwall.operators.upsert import apply_drops
 from pitwall.plans import gold, silver
 from pitwall.sources.readers import read_feed
-from pitwall.sources.schemas import DIMENSIONS, FACTS
-from pitwall.sources.tables import cluster_for_write, new_lake
+from pitwall.sources.schemas import DIMENSIONS, FACTS, raw_schema
+from pitwall.sources.tables import new_lake
 
 # Every table a refresh writes: (layer, table name, partition columns).
 SILVER_TABLES = {
@@ -42,21 +45,26 @@ SILVER_TABLES = {
     "races": (silver.SILVER, "races", ("race_year",)),
     "constructors": (silver.SILVER, "constructor", ()),
     "drivers": (silver.SILVER, "drivers", ()),
-    "results": (silver.SILVER, "results", ("race_id",)),
-    "pit_stops": (silver.SILVER, "pit_stops", ("race_id",)),
-    "lap_times": (silver.SILVER, "lap_times", ("race_id",)),
-    "qualifying": (silver.SILVER, "qualifying", ("race_id",)),
+    **{name: (silver.SILVER, spec.table, spec.partition_by) for name, spec in silver.FACTS.items()},
 }
 GOLD_TABLES = {
-    "race_results": (gold.GOLD, "race_results", ("race_year",)),
-    "driver_standings": (gold.GOLD, "driver_standings", ("race_year",)),
-    "constructor_standings": (gold.GOLD, "constructor_standings", ("race_year",)),
-    "calculated_race_results": (gold.GOLD, "calculated_race_results", ("race_year",)),
+    name: (gold.GOLD, name, ("race_year",))
+    for name in ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
 }
 LOGS = {
     "reconcile_counts": ("logs", "reconcile_counts", ("file_date",)),
     "progress": ("logs", "progress", ("file_date",)),
 }
+TABLES = {**SILVER_TABLES, **GOLD_TABLES, **LOGS}
+
+_GOLD_COLUMNS = {
+    "race_results": list(gold.RACE_RESULTS_COLUMNS),
+    "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
+    "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
+    "calculated_race_results": list(gold.CALCULATED_COLUMNS),
+    "reconcile_counts": ["file_date", "staged_rows", "stored_rows", "matched"],
+    "progress": ["file_date", "results_rows", "race_results_rows"],
+}
 
 
 @dataclass
@@ -71,29 +79,10 @@ class StagedOutput:
         return {"key": self.key, "path": self.path, "mode": self.mode}
 
 
-def _all_tables() -> dict[str, tuple[str, str, tuple[str, ...]]]:
-    return {**SILVER_TABLES, **GOLD_TABLES, **LOGS}
-
-
-_GOLD_COLUMNS = {
-    "race_results": list(gold.RACE_RESULTS_COLUMNS),
-    "driver_standings": ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"],
-    "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
-    "calculated_race_results": [
-        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
-        "calculated_points", "created_date", "updated_date",
-    ],
-    "reconcile_counts": ["file_date", "staged_rows", "stored_rows", "matched"],
-    "progress": ["file_date", "results_rows", "race_results_rows"],
-}
-
-
 def column_order(spark: SparkSession, key: str) -> list[str]:
     """Column order of a warehouse table, derived from the conform step (no data is read)."""
     if key in _GOLD_COLUMNS:
         return _GOLD_COLUMNS[key]
-    from pitwall.sources.schemas import raw_schema
-
     empty = spark.createDataFrame([], raw_schema(key))
     ctx = RunContext(data_source="", file_date="2000-01-01")
     if key in silver.FACTS:
@@ -102,100 +91,118 @@ def column_order(spark: SparkSession, key: str) -> list[str]:
 
 
 class Warehouse:
-    """The stored silver, gold and log tables under one root, plus the refresh journal."""
+    """The stored silver, gold and log tables under one root, plus a journal of the drops applied to them."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, journal: str = "_journal") -> None:
+        self.spark, self.journal = spark, journal
         self.lake = new_lake(spark, root)
         self.root = self.lake.root
 
-    def journal_path(self, last_drop: str, stage: str) -> str:
-        return f"{self.root}/_journal/{last_drop}.{stage}"
-
-    def _marker_exists(self, path: str) -> bool:
-        fs, p = self.lake._fs(path)
-        return bool(fs.exists(p))
+    def _marker(self, last_drop: str, stage: str) -> str:
+        return f"{self.root}/{self.journal}/{last_drop}.{stage}"
 
     def read(self, key: str) -> DataFrame | None:
-        """A stored table with its columns in table order (partition columns back in place)."""
-        layer, table, _ = _all_tables()[key]
+        """A stored table with its columns in table order, or None if it was never written."""
+        layer, table, _ = TABLES[key]
         df = self.lake.read(layer, table)
         return None if df is None else df.select(*column_order(self.spark, key))
 
-    def read_typed(self, key: str, like: DataFrame) -> DataFrame | None:
-        layer, table, _ = _all_tables()[key]
-        return self.lake.read(layer, table, like.schema)
+    def touched(self, key: str, staged: DataFrame, like: DataFrame | None = None) -> DataFrame | None:
+        """The stored rows in the partitions that ``staged`` touches, opened by path; None if there are none."""
+        layer, table, (column,) = TABLES[key]
+        if not self.lake.exists(layer, table):
+            return None
+        like = staged if like is None else like
+        values = [r[0] for r in silver.with_block(staged, column).select(column).distinct().collect()]
+        rows = self.lake.read_partitions(layer, table, silver.with_block(like, column).schema, column, values)
+        return None if rows is None else rows.select(*like.columns)
 
-    def last_completed(self) -> str | None:
-        """The latest drop whose chunk finished.
+    def _markers(self, stage: str) -> list[str]:
+        fs, p = self.lake._fs(f"{self.root}/{self.journal}")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n[: -len(stage) - 1] for n in names if n.endswith(f".{stage}"))
 
-        Chunks are applied in ascending drop order, so every drop up to this
-        one is complete.  Only marker names are listed; no data is read.
-        """
-        fs, p = self.lake._fs(f"{self.root}/_journal")
-        if not fs.exists(p):
-            return None
-        done = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.endswith(".done"):
-                done.append(name[: -len(".done")])
-        return max(done) if done else None
+    def completed_chunks(self) -> list[dict]:
+        """The markers of all chunks that were applied in full."""
+        return [self.read_marker(last, "done") for last in self._markers("done")]
+
+    def completed(self) -> set[str]:
+        """Every drop that has been applied in full."""
+        return {drop for chunk in self.completed_chunks() for drop in chunk["drops"]}
+
+    def unfinished(self) -> list[dict]:
+        """Chunks that were staged but not marked done."""
+        done = set(self._markers("done"))
+        return [self.read_marker(last, "staged") for last in self._markers("staged") if last not in done]
 
     def write_marker(self, last_drop: str, stage: str, payload: dict) -> None:
         """Record a journal entry as one small JSON file, written atomically."""
-        self.lake.write_text(self.journal_path(last_drop, stage), json.dumps(payload))
+        self.lake.write_text(self._marker(last_drop, stage), json.dumps(payload))
 
     def read_marker(self, last_drop: str, stage: str) -> dict | None:
-        text = self.lake.read_text(self.journal_path(last_drop, stage))
+        text = self.lake.read_text(self._marker(last_drop, stage))
         return None if text is None else json.loads(text)
 
 
 # --------------------------------------------------------------------------- compute and stage
 
 
-def _drops_filter(drops: list[str]) -> F.Column:
-    return F.col("file_date").between(F.lit(drops[0]), F.lit(drops[-1]))
+class Staging:
+    """The next states of tables, computed from the live ones and written beside them."""
 
+    def __init__(self, wh: Warehouse, clock: dt.datetime) -> None:
+        self.wh, self.clock = wh, clock
+        self.outputs: dict[str, StagedOutput] = {}
 
-# Above this many touched partitions a chunk scans the table with a partition filter
-# instead of addressing each partition folder by path.
-MAX_ADDRESSED_PARTITIONS = 5000
+    def put(self, key: str, df: DataFrame, mode: str = "partitions") -> DataFrame:
+        """Write a table's next state to a staging folder and return it read back."""
+        path = self.wh.lake.staging_path()
+        df.write.mode("errorifexists").parquet(path)
+        self.outputs[key] = StagedOutput(key, path, mode)
+        return self.wh.spark.read.schema(df.schema).parquet(path)
 
+    def fact(self, name: str, rows: DataFrame, data_source: str) -> tuple[DataFrame, DataFrame | None]:
+        """Upsert the raw ``rows`` of one or more drops into silver ``name``.
 
-def _scope(stored: DataFrame | None, staged: DataFrame, partition_by: tuple[str, ...]) -> DataFrame | None:
-    """Stored rows in the partitions the staged rows touch (all other partitions are not read)."""
-    if stored is None:
-        return None
-    touched = staged.select(*partition_by).distinct()
-    return stored.join(touched, list(partition_by), "left_semi")
-
+        Returns the staged silver rows and the stored rows they were applied to.
+        """
+        spec = silver.FACTS[name]
+        ctx = RunContext(data_source=data_source, file_date=None, clock=self.clock)
+        staged = self.wh.lake.stage(spec.stage(rows, ctx))
+        scope = self.wh.touched(name, staged)
+        self.put(name, apply_drops(scope, staged, spec.keys, "file_date", spec.duplicate_matches))
+        return staged, scope
 
-def _touched_scope(wh: Warehouse, key: str, staged: DataFrame, like: DataFrame | None = None) -> DataFrame | None:
-    """The stored partitions a chunk touches, read by path when they are few.
+    def race_results(self, staged_results: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame | None]:
+        """Upsert the drops' results into gold race_results and recompute the standings of the touched seasons.
 
-    A weekly drop touches a handful of races, so its partitions are opened
-    directly and the table's other folders are never listed; a large catch-up
-    chunk falls back to one scan with a semi-join on the partition column.
-    """
-    layer, table, part = _all_tables()[key]
-    if not wh.lake.exists(layer, table):
-        return None
-    schema_like = staged if like is None else like
-    if len(part) == 1:
-        values = [r[0] for r in staged.select(part[0]).distinct().limit(MAX_ADDRESSED_PARTITIONS + 1).collect()]
-        if len(values) <= MAX_ADDRESSED_PARTITIONS:
-            return wh.lake.read_partitions(layer, table, schema_like.schema, part[0], values)
-    return _scope(wh.read_typed(key, schema_like), staged, part)
+        Returns the joined rows and the stored rows they were applied to.
+        """
+        joined = self.wh.lake.stage(gold.star_join(
+            staged_results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], self.clock
+        ))
+        scope = self.wh.touched("race_results", joined)
+        seasons = self.put("race_results", apply_drops(scope, joined, gold.RACE_RESULTS_KEYS, "file_date"))
+        self.put("driver_standings", gold.driver_standings(seasons))
+        self.put("constructor_standings", gold.constructor_standings(seasons))
+        return joined, scope
+
+    def calculated(self, staged_results: DataFrame, dims: dict[str, DataFrame], drops: DataFrame) -> None:
+        """Audited top-ten merge; the staged rows of each drop are counted against the merged table."""
+        staged = self.wh.lake.stage(
+            gold.stage_calculated(staged_results, dims["races"], dims["drivers"], dims["constructors"])
+        )
+        scope = self.wh.touched("calculated_race_results", staged, gold.replay_calculated(staged, self.clock))
+        merged = self.put(
+            "calculated_race_results", gold.replay_calculated(gold.newest(staged, scope), self.clock, scope)
+        )
+        self.put("reconcile_counts", gold.reconcile_counts(staged, drops, merged))
 
 
 def _rows_before(wh: Warehouse, column: str) -> int:
-    """A table's row count after the last completed drop, from the progress log (no table scan)."""
-    progress_log = wh.read("progress")
-    if progress_log is None:
-        return 0
-    row = progress_log.orderBy(F.col("file_date").desc()).select(column).first()
-    return 0 if row is None else int(row[0])
+    """A table's row count after the drops applied so far, from the progress log (no table scan)."""
+    log = wh.read("progress")
+    return 0 if log is None else int(log.agg(F.max(column)).first()[0] or 0)
 
 
 def _new_row_counts(scope: DataFrame | None, staged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -223,95 +230,28 @@ def stage_chunk(
     wh: Warehouse, feed_root: str, drops: list[str], data_source: str, clock: dt.datetime
 ) -> dict[str, StagedOutput]:
     """Compute every table's next state for ``drops`` and write it to staging folders."""
-    spark, lake = wh.spark, wh.lake
-    last = drops[-1]
-    ctx = RunContext(data_source=data_source, file_date=None, clock=clock)
-    dim_ctx = RunContext(data_source=data_source, file_date=last, clock=clock)
-    out: dict[str, StagedOutput] = {}
-
-    def stage(key: str, df: DataFrame, mode: str) -> DataFrame:
-        path = lake.staging_path()
-        df.write.mode("errorifexists").format("parquet").save(path)
-        out[key] = StagedOutput(key, path, mode)
-        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-
-    # Dimensions: replaced in full by every drop.
-    dims = {}
-    for name in DIMENSIONS:
-        df = silver.DIMENSION_CONFORM[name](read_feed(spark, feed_root, name), dim_ctx)
-        dims[name] = stage(name, df, "replace")
-
+    spark, staging = wh.spark, Staging(wh, clock)
+    # Dimensions are replaced in full, and carry the latest drop that the warehouse knows.
+    ctx = RunContext(data_source=data_source, file_date=max({*drops, *wh.completed()}), clock=clock)
+    dims = {
+        name: staging.put(name, silver.DIMENSION_CONFORM[name](read_feed(spark, feed_root, name), ctx), "replace")
+        for name in DIMENSIONS
+    }
     drop_list = spark.createDataFrame([(d,) for d in drops], "file_date STRING")
-
-    # Facts: upsert each drop in order into the touched partitions.
-    staged_results = None
-    counts = {}
-    for name in FACTS:
-        spec = silver.FACTS[name]
-        rows = read_feed(spark, feed_root, name).where(_drops_filter(drops))
-        staged = lake.stage(spec.stage(rows, ctx))
-        scope = _touched_scope(wh, name, staged)
-        nxt = replay_upserts(scope, staged, spec.keys, "file_date", spec.duplicate_matches)
-        stage(name, nxt, "partitions")
-        if name == "results":
-            staged_results = staged
-            before = _rows_before(wh, "results_rows")
-            counts["results_rows"] = _running_counts(
-                before, _new_row_counts(scope, staged, spec.keys), drop_list, "results_rows"
-            )
-
-    # Gold race_results: the rows each drop wrote to silver results, star-joined and upserted.
-    joined = gold.star_join(staged_results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"],
-                            clock)
-    joined = lake.stage(joined)
-    scope_rr = _touched_scope(wh, "race_results", joined)
-    next_rr = stage("race_results", replay_upserts(scope_rr, joined, gold.RACE_RESULTS_KEYS, "file_date"),
-                    "partitions")
-    before_rr = _rows_before(wh, "race_results_rows")
-    counts["race_results_rows"] = _running_counts(
-        before_rr, _new_row_counts(scope_rr, joined, gold.RACE_RESULTS_KEYS), drop_list, "race_results_rows"
-    )
-
-    # Standings: whole touched seasons recomputed from the next gold partitions.
-    stage("driver_standings", gold.driver_standings(next_rr), "partitions")
-    stage("constructor_standings", gold.constructor_standings(next_rr), "partitions")
-
-    # Audited top-ten merge, then reconciliation on the staged keys.
-    staged_calc = lake.stage(
-        gold.stage_calculated(staged_results, dims["races"], dims["drivers"], dims["constructors"])
-    )
-    sample = gold.replay_calculated(staged_calc, clock)
-    scope_calc = _touched_scope(wh, "calculated_race_results", staged_calc, sample)
-    stage("calculated_race_results", gold.replay_calculated(staged_calc, clock, scope_calc), "partitions")
-    stage("reconcile_counts", gold.reconcile_counts(staged_calc, drop_list, scope_calc), "partitions")
-
-    progress = counts["results_rows"].join(counts["race_results_rows"], "file_date")
-    stage("progress", progress, "partitions")
-    return out
-
-
-def row_counts_after(wh: Warehouse, staged: dict[str, StagedOutput]) -> dict[str, int]:
-    """Row count of every table once ``staged`` is applied, without listing whole tables.
-
-    A replaced table holds its staged rows; a partition overwrite changes the
-    count by the staged rows minus the rows now in the partitions it covers
-    (read by path).  The counts before come from the last finished chunk.
-    """
-    last = wh.last_completed()
-    marker = wh.read_marker(last, "done") if last else None
-    before = (marker or {}).get("counts", {})
-    after = {}
-    for key, s in staged.items():
-        rows = wh.spark.read.parquet(s.path)
-        n_new = rows.count()
-        if s.mode == "replace":
-            after[key] = n_new
-            continue
-        scope = _touched_scope(wh, key, rows)
-        after[key] = int(before.get(key, 0)) - (scope.count() if scope is not None else 0) + n_new
-    return after
+    changes = {
+        name: staging.fact(name, read_feed(spark, feed_root, name).where(F.col("file_date").isin(drops)), data_source)
+        for name in FACTS
+    }
+    results, results_before = changes["results"]
+    joined, joined_before = staging.race_results(results, dims)
+    staging.calculated(results, dims, drop_list)
+    added = {
+        "results_rows": _new_row_counts(results_before, results, silver.FACTS["results"].keys),
+        "race_results_rows": _new_row_counts(joined_before, joined, gold.RACE_RESULTS_KEYS),
+    }
+    counts = [_running_counts(_rows_before(wh, name), rows, drop_list, name) for name, rows in added.items()]
+    staging.put("progress", counts[0].join(counts[1], "file_date"))
+    return staging.outputs
 
 
 # --------------------------------------------------------------------------- apply
@@ -319,67 +259,59 @@ def row_counts_after(wh: Warehouse, staged: dict[str, StagedOutput]) -> dict[str
 
 def apply_chunk(wh: Warehouse, staged: dict[str, StagedOutput]) -> None:
     """Copy staged outputs into the live tables; re-running it gives the same state."""
-    tables = _all_tables()
-    order = [*SILVER_TABLES, *GOLD_TABLES, *LOGS]
-    for key in order:
-        if key not in staged:
-            continue
-        layer, table, part = tables[key]
-        s = staged[key]
-        df = wh.spark.read.parquet(s.path)
-        w = df.write.mode("overwrite").format("parquet")
-        if part:
-            df = cluster_for_write(df, part)
-            w = df.write.mode("overwrite").format("parquet").partitionBy(*part)
-        if s.mode == "partitions":
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.save(wh.lake.path(layer, table))
-        wh.lake._save_schema(df, layer, table)
+    for key in TABLES:
+        if key in staged:
+            layer, table, part = TABLES[key]
+            rows = wh.spark.read.parquet(staged[key].path)
+            for column in part:
+                rows = silver.with_block(rows, column)
+            wh.lake.write_staged(rows, layer, table, part, dynamic=staged[key].mode == "partitions")
+
+
+def finish_chunks(wh: Warehouse) -> None:
+    """Apply every chunk that an earlier run staged but did not finish."""
+    for marker in wh.unfinished():
+        apply_chunk(wh, {k: StagedOutput(**v) for k, v in marker["outputs"].items()})
+        wh.write_marker(marker["drops"][-1], "done", {k: v for k, v in marker.items() if k != "outputs"})
 
 
 def refresh_drops(
     wh: Warehouse, feed_root: str, drops: list[str], data_source: str = "", clock: dt.datetime | None = None
 ) -> None:
-    """Apply consecutive ``drops`` (ascending) to the warehouse: stage, journal, apply, mark done."""
-    drops = sorted(validate_file_date(d) for d in drops)
-    last = drops[-1]
-    marker = wh.read_marker(last, "staged")
-    if marker is not None and marker["drops"] == drops:
-        staged = {k: StagedOutput(**v) for k, v in marker["outputs"].items()}
-        counts = marker["counts"]
-    else:
-        staged = stage_chunk(wh, feed_root, drops, data_source, clock or utc_now())
-        counts = row_counts_after(wh, staged)
-        wh.write_marker(last, "staged", {
-            "drops": drops, "outputs": {k: v.as_json() for k, v in staged.items()}, "counts": counts,
-        })
-    apply_chunk(wh, staged)
-    wh.write_marker(last, "done", {"drops": drops, "counts": counts})
+    """Apply those of ``drops`` that have not been applied yet: stage, journal, apply, mark done."""
+    for drop in drops:
+        validate_file_date(drop)
+    finish_chunks(wh)
+    drops = sorted({*drops} - wh.completed())
+    if not drops:
+        return
+    staged = stage_chunk(wh, feed_root, drops, data_source, clock or utc_now())
+    wh.write_marker(drops[-1], "staged", {"drops": drops, "outputs": {k: v.as_json() for k, v in staged.items()}})
+    finish_chunks(wh)
+    wh.lake.clear_staging()
 
 
 def weekly_refresh(
     spark: SparkSession, feed_root: str, warehouse_root: str, file_date: str, data_source: str = "",
     clock: dt.datetime | None = None,
 ) -> Warehouse:
-    """Refresh the warehouse with one weekly drop.
+    """Refresh the warehouse with one weekly drop, which may be older than drops applied before.
 
     Validates ``file_date`` before anything is read or written, loads the
     eight silver tables (dimensions replaced, facts upserted), refreshes the
-    four presentation tables and records the staged-against-stored counts.
+    four presentation tables and records the staged-against-stored counts.  A
+    drop that has been applied already changes nothing.
     """
     validate_file_date(file_date)
     wh = Warehouse(spark, warehouse_root)
-    last = wh.last_completed()
-    if last is not None and file_date <= last:
-        return wh
     refresh_drops(wh, feed_root, [file_date], data_source, clock)
     return wh
 
 
-def feed_drops(spark: SparkSession, feed_root: str) -> list[str]:
-    """Distinct drop dates of the four fact feeds, ascending (the only collected list)."""
+def feed_drops(spark: SparkSession, feed_root: str, names: Sequence[str] = tuple(FACTS)) -> list[str]:
+    """Distinct drop dates of the named fact feeds, ascending (the only collected list)."""
     dates = None
-    for name in FACTS:
+    for name in names:
         d = read_feed(spark, feed_root, name).select("file_date").distinct()
         dates = d if dates is None else dates.union(d)
     return sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)
@@ -395,8 +327,9 @@ def backfill_drops(
     exercise resumption).  Any chunk size gives the same final tables.
     """
     wh = Warehouse(spark, warehouse_root)
-    last = wh.last_completed()
-    todo = [d for d in feed_drops(spark, feed_root) if last is None or d > last]
+    finish_chunks(wh)
+    done = wh.completed()
+    todo = [d for d in feed_drops(spark, feed_root) if d not in done]
     for i, start in enumerate(range(0, len(todo), chunk_size)):
         if stop_after_chunks is not None and i >= stop_after_chunks:
             break
@@ -405,41 +338,29 @@ def backfill_drops(
 
 
 def table_counts(wh: Warehouse) -> DataFrame:
-    """Row count of every silver and presentation table, from the journal's row-count manifest."""
-    last = wh.last_completed()
-    counts = (wh.read_marker(last, "done") or {}).get("counts", {}) if last else {}
-    rows = [(_all_tables()[key][1], int(counts.get(key, 0))) for key in [*SILVER_TABLES, *GOLD_TABLES]]
-    return wh.spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
-
-
-def scanned_table_counts(wh: Warehouse) -> DataFrame:
-    """Row count of every silver and presentation table by scanning the stored tables."""
+    """Row count of every silver and presentation table, counted in the stored tables."""
     rows = []
     for key in [*SILVER_TABLES, *GOLD_TABLES]:
-        _, table, _ = _all_tables()[key]
         df = wh.read(key)
-        rows.append((table, 0 if df is None else df.count()))
+        rows.append((TABLES[key][1], 0 if df is None else df.count()))
     return wh.spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
 
 
 def progress(wh: Warehouse) -> DataFrame:
     """Silver results and gold race_results row counts right after each completed drop."""
-    df = wh.read("progress")
-    return df.select("file_date", "results_rows", "race_results_rows")
+    return wh.read("progress")
 
 
 def weekly_refresh_job(spark: SparkSession, feed_root: str) -> DataFrame:
-    """Every drop of the feed applied in order to a new warehouse; row count of each table written."""
-    from pitwall.context import new_run_dir
-
-    wh = backfill_drops(spark, feed_root, new_run_dir(spark, "weekly_refresh"), chunk_size=1 << 20)
-    return table_counts(wh)
+    """Every drop of the feed applied to a new warehouse, the last one as a weekly refresh; rows of each table."""
+    root = new_run_dir(spark, "weekly_refresh")
+    drops = feed_drops(spark, feed_root)
+    refresh_drops(Warehouse(spark, root), feed_root, drops[:-1])
+    return table_counts(weekly_refresh(spark, feed_root, root, drops[-1]))
 
 
 def backfill_drops_job(spark: SparkSession, feed_root: str, chunk_size: int = 32) -> DataFrame:
     """Backfill every drop from empty tables, stopping once and resuming, then list per-drop counts."""
-    from pitwall.context import new_run_dir
-
     root = new_run_dir(spark, "backfill_drops")
     backfill_drops(spark, feed_root, root, chunk_size=chunk_size, stop_after_chunks=1)
     wh = backfill_drops(spark, feed_root, root, chunk_size=chunk_size)

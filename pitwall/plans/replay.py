@@ -86,7 +86,7 @@ class Replay:
 
     def calculated_race_results(self) -> DataFrame:
         """Audited calculated_race_results after every drop."""
-        return gold.replay_calculated(self.staged_calculated(), self.clock)
+        return gold.replay_calculated(self.staged_calculated(), self.clock).select(*gold.CALCULATED_COLUMNS)
 
     def with_season(self, facts: DataFrame) -> DataFrame:
         """Facts inner-joined to silver races for ``race_year``, ``circuit_id`` and race order."""

@@ -182,6 +182,18 @@ def conform_qualifying(raw: DataFrame, ctx: RunContext) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "file_date"], "file_date")
 
 
+#: Races in a folder of the fact tables.  One folder a race would mean a tiny file for each; a weekly
+#: drop's few races lie together, and the others in their folder are copied unchanged.
+RACES_PER_BLOCK = 500
+
+
+def with_block(df: DataFrame, column: str = "race_block") -> DataFrame:
+    """``df`` with ``race_block``, by which fact tables are stored, if that is the column asked for."""
+    if column != "race_block" or column in df.columns:
+        return df
+    return df.withColumn("race_block", F.floor(F.col("race_id") / RACES_PER_BLOCK).cast("int"))
+
+
 @dataclass(frozen=True)
 class FactSpec:
     """How one fact feed becomes its silver table."""
@@ -203,16 +215,16 @@ class FactSpec:
 
 FACTS: dict[str, FactSpec] = {
     "results": FactSpec(
-        "results", "results", ("result_id", "race_id"), ("race_id",), conform_results, dedupe_results
+        "results", "results", ("result_id", "race_id"), ("race_block",), conform_results, dedupe_results
     ),
     "pit_stops": FactSpec(
-        "pit_stops", "pit_stops", ("race_id", "driver_id", "stop"), ("race_id",), conform_pit_stops
+        "pit_stops", "pit_stops", ("race_id", "driver_id", "stop"), ("race_block",), conform_pit_stops
     ),
     "lap_times": FactSpec(
-        "lap_times", "lap_times", ("race_id", "driver_id", "lap"), ("race_id",), conform_lap_times
+        "lap_times", "lap_times", ("race_id", "driver_id", "lap"), ("race_block",), conform_lap_times
     ),
     "qualifying": FactSpec(
-        "qualifying", "qualifying", ("qualify_id", "race_id"), ("race_id",), conform_qualifying,
+        "qualifying", "qualifying", ("qualify_id", "race_id"), ("race_block",), conform_qualifying,
         duplicate_matches="first",
     ),
 }

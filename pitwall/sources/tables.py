@@ -20,21 +20,13 @@ from pyspark.sql.types import StructType
 # --------------------------------------------------------------------------- sinks
 
 
-def write_parallelism(spark: SparkSession) -> int:
-    """Task count for partitioned writes: the larger of the shuffle partitions and the cores."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
-
-
 def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Hash rows by the partition columns so each folder gets one file.
+    """Bring the rows of a partition together, in as few files as their size allows.
 
-    The task count is explicit: left to adaptive execution, a small input
-    is coalesced into one or two tasks that then create every partition
-    folder one after another.
+    Adaptive execution splits large partition values over several tasks and
+    lets small ones share a task.
     """
-    n = write_parallelism(df.sparkSession)
-    return df.repartition(n, *[F.col(c) for c in partition_by])
+    return df.hint("rebalance", *partition_by)
 
 
 def write_full(df: DataFrame, table: str, path: str | None = None) -> None:
@@ -123,6 +115,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._staged: list[str] = []
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -144,10 +137,11 @@ class Lake:
         out = fs.create(tmp, True)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if fs.exists(final):
-            fs.delete(final, False)
-        if not fs.rename(tmp, final):
-            raise OSError(f"could not move {tmp} to {path}")
+        # One step: readers see the old text or the new, never none.
+        overwrite = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        tmp, final = fs.makeQualified(tmp), fs.makeQualified(final)
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), fs.getConf()).rename(tmp, final, overwrite)
 
     def read_text(self, path: str) -> str | None:
         """A small text file's content, or None if it does not exist."""
@@ -191,7 +185,15 @@ class Lake:
         return df
 
     def staging_path(self) -> str:
-        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+        """A new staging folder, removed by :meth:`clear_staging`."""
+        self._staged.append(f"{self.root}/_staging/{uuid.uuid4().hex}")
+        return self._staged[-1]
+
+    def clear_staging(self) -> None:
+        """Delete the staging folders that this object made; frames over them can no longer be read."""
+        while self._staged:
+            fs, p = self._fs(self._staged.pop())
+            fs.delete(p, True)
 
     def stage(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` to a fresh staging folder and return it read back."""
@@ -211,9 +213,11 @@ class Lake:
         source = self.stage(df) if self.exists(layer, table) else df
         self._write(source, layer, table, partition_by, dynamic=False)
 
-    def replace_from_staged(self, staged: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table with rows already materialised by :meth:`stage`."""
-        self._write(staged, layer, table, partition_by, dynamic=False)
+    def write_staged(
+        self, staged: DataFrame, layer: str, table: str, partition_by: Sequence[str] = (), dynamic: bool = False
+    ) -> None:
+        """Write rows already materialised by :meth:`stage` as the table, or as its partitions if ``dynamic``."""
+        self._write(staged, layer, table, partition_by, dynamic)
 
     def read_partitions(
         self, layer: str, table: str, schema: StructType, column: str, values: Sequence[object]

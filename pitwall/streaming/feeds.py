@@ -1,98 +1,67 @@
 """Keep the warehouse current from feeds read as streams.
 
-Each feed is a folder that receives one Parquet file per weekly drop.  A
-stream reads it with a declared schema, one file per trigger, and every
-micro-batch goes through the same stage-journal-apply steps as the batch
-refresh.  The micro-batch id keys the journal, so a batch replayed after a
-restart (Spark re-delivers batches whose commit was not logged) is skipped
-if it was applied, and re-applied from its staged files if it was cut short:
-every drop takes effect exactly once.
+Each feed is a folder that receives the Parquet files of weekly drops.  A
+stream reads what has arrived since its last run, and every micro-batch goes
+through the same stage-journal-apply steps as the batch refresh.  The journal
+is kept by drop, so whatever checkpoint a stream starts from, a drop that was
+applied is skipped, one that was cut short is finished from its staged files,
+and every drop takes effect exactly once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.context import RunContext, utc_now
-from pitwall.operators.upsert import replay_upserts
-from pitwall.plans import gold, silver
-from pitwall.plans.refresh import StagedOutput, Warehouse, _touched_scope, apply_chunk
+from pitwall.plans import silver
+from pitwall.plans.refresh import Staging, Warehouse, finish_chunks
 from pitwall.sources.readers import read_feed
 from pitwall.sources.schemas import raw_schema
 
+DIMENSIONS_JOINED = ("races", "circuits", "drivers", "constructors")
 
-def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw feed ``name`` arriving as Parquet files in ``folder``, oldest file first."""
-    return (
-        spark.readStream.schema(raw_schema(name))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
-
-
-class BatchJournal:
-    """Staged and done markers per micro-batch of one stream, under the warehouse root."""
-
-    def __init__(self, wh: Warehouse, stream: str) -> None:
-        self.wh = wh
-        self.stream = stream
-
-    def _path(self, batch_id: int, stage: str) -> str:
-        return f"{self.wh.root}/_streams/{self.stream}/{batch_id:012d}.{stage}"
-
-    def done(self, batch_id: int) -> bool:
-        return self.wh._marker_exists(self._path(batch_id, "done"))
 
-    def staged(self, batch_id: int) -> dict[str, StagedOutput] | None:
-        text = self.wh.lake.read_text(self._path(batch_id, "staged"))
-        if text is None:
-            return None
-        return {k: StagedOutput(**v) for k, v in json.loads(text).items()}
-
-    def mark(self, batch_id: int, stage: str, outputs: dict[str, StagedOutput]) -> None:
-        """Record the batch's stage as one small JSON file, written atomically."""
-        payload = json.dumps({k: v.as_json() for k, v in outputs.items()})
-        self.wh.lake.write_text(self._path(batch_id, stage), payload)
-
-
-def _stage(wh: Warehouse, out: dict[str, StagedOutput], key: str, df: DataFrame, mode: str = "partitions") -> DataFrame:
-    path = wh.lake.staging_path()
-    df.write.mode("errorifexists").parquet(path)
-    out[key] = StagedOutput(key, path, mode)
-    return wh.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw feed ``name`` arriving as Parquet files in ``folder``, oldest file first."""
+    reader = spark.readStream.schema(raw_schema(name))
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
-def stage_fact_batch(
-    wh: Warehouse, name: str, rows: DataFrame, ctx: RunContext, dims_feed: str | None = None
-) -> dict[str, StagedOutput]:
-    """Next state of silver ``name`` for the drops in ``rows`` (in file_date order).
+def apply_batch(
+    wh: Warehouse, name: str, batch: DataFrame, data_source: str, clock: dt.datetime, dims_feed: str | None = None
+) -> None:
+    """Upsert the drops in ``batch`` that are not in the warehouse yet into silver ``name``.
 
-    With ``dims_feed`` (results only) the batch also refreshes gold
-    race_results and the driver standings of the seasons it touched.
+    With ``dims_feed`` (results only) gold race_results and the standings of
+    the seasons touched are refreshed too.  More rows for an applied drop are
+    an error, as its repeats could no longer be told from corrections.
     """
-    spec = silver.FACTS[name]
-    out: dict[str, StagedOutput] = {}
-    staged = wh.lake.stage(spec.stage(rows, ctx))
-    _stage(wh, out, name, replay_upserts(_touched_scope(wh, name, staged), staged, spec.keys, "file_date",
-                                         spec.duplicate_matches))
-    if dims_feed is None:
-        return out
-    spark = wh.spark
-    dims = {n: silver.DIMENSION_CONFORM[n](read_feed(spark, dims_feed, n), ctx) for n in
-            ("races", "circuits", "drivers", "constructors")}
-    joined = wh.lake.stage(
-        gold.star_join(staged, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], ctx.clock)
-    )
-    next_rr = _stage(
-        wh, out, "race_results",
-        replay_upserts(_touched_scope(wh, "race_results", joined), joined, gold.RACE_RESULTS_KEYS, "file_date"),
-    )
-    _stage(wh, out, "driver_standings", gold.driver_standings(next_rr))
-    return out
+    finish_chunks(wh)
+    rows = {r.file_date: r["count"] for r in batch.groupBy("file_date").count().collect()}
+    known = {d: n for last in wh.completed_chunks() for d, n in last["rows"].items()}
+    changed = [d for d, n in rows.items() if known.get(d, n) != n]
+    if changed:
+        raise ValueError(f"drops that were applied before came again with other rows: {sorted(changed)}")
+    new = sorted(d for d in rows if d not in known)
+    if not new:
+        return
+    staging = Staging(wh, clock)
+    staged, _ = staging.fact(name, batch.where(F.col("file_date").isin(new)), data_source)
+    if dims_feed is not None:
+        ctx = RunContext(data_source=data_source, clock=clock)
+        staging.race_results(staged, {
+            n: silver.DIMENSION_CONFORM[n](read_feed(wh.spark, dims_feed, n), ctx) for n in DIMENSIONS_JOINED
+        })
+    outputs = {k: v.as_json() for k, v in staging.outputs.items()}
+    wh.write_marker(new[-1], "staged", {"drops": new, "rows": {d: rows[d] for d in new}, "outputs": outputs})
+    finish_chunks(wh)
+    wh.lake.clear_staging()
 
 
 def upsert_stream(
@@ -104,32 +73,20 @@ def upsert_stream(
     data_source: str = "",
     dims_feed: str | None = None,
     clock: dt.datetime | None = None,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that upserts each arriving drop of fact ``name`` into the warehouse.
 
     Runs until the folder has no unread files (``availableNow``); starting it
     again with the same ``checkpoint`` resumes after the last committed batch.
+    The files of one drop must arrive together and fit in one trigger.
     """
-    wh = Warehouse(spark, warehouse_root)
-    journal = BatchJournal(wh, name if dims_feed is None else f"{name}-standings")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if journal.done(batch_id):
-            return
-        outputs = journal.staged(batch_id)
-        if outputs is None:
-            if batch.isEmpty():
-                journal.mark(batch_id, "done", {})
-                return
-            ctx = RunContext(data_source=data_source, clock=clock or utc_now())
-            outputs = stage_fact_batch(wh, name, batch, ctx, dims_feed)
-            journal.mark(batch_id, "staged", outputs)
-        apply_chunk(wh, outputs)
-        journal.mark(batch_id, "done", outputs)
-
+    wh = Warehouse(spark, warehouse_root, journal=f"_streams/{name if dims_feed is None else f'{name}-standings'}")
     return (
-        feed_stream(spark, source_folder, name)
-        .writeStream.foreachBatch(apply)
+        feed_stream(spark, source_folder, name, files_per_trigger)
+        .writeStream.foreachBatch(
+            lambda batch, _: apply_batch(wh, name, batch, data_source, clock or utc_now(), dims_feed)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -11,13 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitwall.functions.shipping import ship_by_value
-from pitwall.sources.tables import new_lake
+from pitwall.plans.silver import with_block
+from pitwall.sources.tables import Lake, new_lake
 
 ship_by_value(__name__)
 
 LIVE_ORDER_SCHEMA = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, elapsed_ms BIGINT"
 LAP_STATE_SCHEMA = "laps ARRAY<INT>, dates ARRAY<STRING>, ms ARRAY<INT>, pos ARRAY<INT>"
 
+#: Days for which a finished race can still be corrected.
+KEEP_DAYS = 60
 _NULL_LAST = 1 << 62
 
 
@@ -35,8 +38,12 @@ def _live_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """Fold new lap rows of one (race, driver) into its per-lap state and emit the running order.
 
     The state holds one row per lap (bounded by the race distance), so a
-    driver entering every race never grows one state beyond a race.
+    driver entering every race never grows one state beyond a race.  It goes
+    once drops are ``KEEP_DAYS`` ahead of its last change.
     """
+    if state.hasTimedOut:
+        state.remove()
+        return
     best: dict[int, tuple] = {}
     if state.exists:
         laps, dates, ms, pos = state.get
@@ -52,6 +59,8 @@ def _live_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                 best[lap] = (d, m, p)
     laps = sorted(best)
     state.update((laps, [best[x][0] for x in laps], [best[x][1] for x in laps], [best[x][2] for x in laps]))
+    newest = max(d or "1970-01-01" for d, _, _ in best.values())
+    state.setTimeoutTimestamp(int(pd.Timestamp(newest).timestamp() * 1000) + 86_400_000)
     last = laps[-1]
     elapsed = sum(best[x][1] for x in laps if best[x][1] is not None)
     yield pd.DataFrame(
@@ -62,32 +71,43 @@ def _live_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     )
 
 
+def replace_rows(lake: Lake, table: str, batch: DataFrame, keys: list[str]) -> None:
+    """Replace the rows of a live table that have the batch's keys, rewriting only the blocks of races it touches.
+
+    The batch is written once and then read from there: it may be the output
+    of a stateful step, which must not run twice.  Doing it again changes nothing.
+    """
+    staged = lake.stage(with_block(batch))
+    current = lake.read("live", table)
+    if current is None:
+        lake.write_staged(staged, "live", table, ("race_block",))
+    else:
+        touched = current.join(staged.select("race_block").distinct(), "race_block", "left_semi")
+        kept = touched.join(staged.select(*keys), keys, "left_anti")
+        lake.overwrite_partitions(kept.unionByName(staged), "live", table, ("race_block",))
+    lake.clear_staging()
+
+
 def live_race_order_stream(
     spark: SparkSession, laps: DataFrame, out_root: str, checkpoint: str
 ) -> StreamingQuery:
     """Maintain each driver's latest lap, position and elapsed time per race from a lap stream.
 
     State is kept per (race, driver) across micro-batches and checkpointed;
-    each batch's updated rows replace their keys in the output table, which
-    is partitioned by race so a batch rewrites only the races it touched.
-    Re-running a batch writes the same rows again, so replays are harmless.
+    each batch's updated rows replace their keys in the output table.
     """
     lake = new_lake(spark, out_root)
-    keys = ["race_id", "driver_id"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = lake.read("live", "race_order", batch.schema)
-        if current is None:
-            lake.replace(batch, "live", "race_order", ("race_id",))
-            return
-        touched = current.join(batch.select("race_id").distinct(), "race_id", "left_semi")
-        kept = touched.join(batch.select(*keys), keys, "left_anti")
-        lake.overwrite_partitions(kept.unionByName(batch), "live", "race_order", ("race_id",))
-
-    updates = laps.select("raceId", "driverId", "lap", "position", "milliseconds", "file_date").groupBy(
+        replace_rows(lake, "race_order", batch, ["race_id", "driver_id"])
+
+    arrived = F.to_timestamp("file_date", "yyyy-MM-dd")
+    updates = laps.select(
+        "raceId", "driverId", "lap", "position", "milliseconds", "file_date", arrived.alias("arrived")
+    ).withWatermark("arrived", f"{KEEP_DAYS} days").groupBy(
         "raceId", "driverId"
     ).applyInPandasWithState(
-        _live_order, LIVE_ORDER_SCHEMA, LAP_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _live_order, LIVE_ORDER_SCHEMA, LAP_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     return (
         updates.writeStream.foreachBatch(upsert)
@@ -102,15 +122,17 @@ def windowed_lap_times(laps: DataFrame, races: DataFrame, window: str = "7 days"
                        allowed_lateness: str = "3 days") -> DataFrame:
     """Lap count and mean time per race in event-time windows of the race date.
 
-    A lap's event time is its race's date.  Laps arriving after the
-    watermark (the latest event time seen, minus ``allowed_lateness``) has
-    passed their window are dropped, and so is their window's state.
+    A lap's event time is its race's date.  Each lap counts once, however
+    often it is delivered.  Laps arriving after the watermark (the latest event
+    time seen, minus ``allowed_lateness``) has passed their window are dropped,
+    and so is their window's state.
     """
     timed = laps.join(
         races.select(F.col("raceId"), F.col("date").cast("timestamp").alias("event_time")), "raceId"
     )
     return (
         timed.withWatermark("event_time", allowed_lateness)
+        .dropDuplicates(["raceId", "driverId", "lap", "event_time"])
         .groupBy(F.window("event_time", window), F.col("raceId"))
         .agg(F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_ms"))
         .select(
@@ -121,16 +143,20 @@ def windowed_lap_times(laps: DataFrame, races: DataFrame, window: str = "7 days"
 
 
 def windowed_lap_times_stream(
-    spark: SparkSession, laps: DataFrame, races: DataFrame, out_path: str, checkpoint: str,
+    spark: SparkSession, laps: DataFrame, races: DataFrame, out_root: str, checkpoint: str,
     window: str = "7 days", allowed_lateness: str = "3 days",
 ) -> StreamingQuery:
-    """Append finished windows of :func:`windowed_lap_times` to Parquet at ``out_path``."""
+    """Keep the table of :func:`windowed_lap_times` current, open windows included."""
+    lake = new_lake(spark, out_root)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        replace_rows(lake, "lap_windows", batch, ["race_id", "window_start"])
+
     return (
         windowed_lap_times(laps, races, window, allowed_lateness)
-        .writeStream.format("parquet")
-        .option("path", out_path)
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from pitwall.context import validate_file_date
-from pitwall.plans import gold, jobs, refresh
+from pitwall.plans import gold, refresh
 from pitwall.plans.replay import Replay
 from tests.helpers import rows_of_spark
 
@@ -79,19 +79,46 @@ def test_interrupted_apply_is_redone(spark, small_feed, tmp_path, monkeypatch):
     resumed = refresh.backfill_drops(spark, small_feed, root, chunk_size=4, clock=CLOCK)
     once = refresh.backfill_drops(spark, small_feed, str(tmp_path / "once"), chunk_size=4, clock=CLOCK)
     assert _state(resumed) == _state(once)
-    assert refresh.Warehouse(spark, root).last_completed() == drops[-1]
+    assert refresh.Warehouse(spark, root).completed() == set(drops)
 
 
-def test_weekly_refresh_skips_applied_drop(spark, small_feed, tmp_path):
-    root = str(tmp_path / "wh")
-    first = refresh.feed_drops(spark, small_feed)[0]
-    wh = refresh.weekly_refresh(spark, small_feed, root, first, clock=CLOCK)
-    before = _state(wh)
-    refresh.weekly_refresh(spark, small_feed, root, first, clock=CLOCK)
-    assert _state(wh) == before
-    assert jobs  # the module also exposes the set-based builds
+def test_stopped_chunk_is_finished_before_other_work(spark, small_feed, tmp_path, monkeypatch):
+    """A chunk stopped between its tables is completed, though the next run asks for other drops in other chunks."""
+    root, drops = str(tmp_path / "wh"), refresh.feed_drops(spark, small_feed)
+    real = refresh.apply_chunk
+
+    def stop_half_way(wh, staged):
+        real(wh, {k: v for k, v in staged.items() if k in refresh.SILVER_TABLES})
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "apply_chunk", stop_half_way)
+    with pytest.raises(RuntimeError):
+        refresh.refresh_drops(refresh.Warehouse(spark, root), small_feed, drops[:3], clock=CLOCK)
+    monkeypatch.setattr(refresh, "apply_chunk", real)
+    resumed = refresh.backfill_drops(spark, small_feed, root, chunk_size=1000, clock=CLOCK)
+    once = refresh.backfill_drops(spark, small_feed, str(tmp_path / "once"), chunk_size=1000, clock=CLOCK)
+    assert resumed.completed() == set(drops)
+    assert _state(resumed) == _state(once)
 
 
-def test_count_manifest_matches_scan(spark, small_feed, tmp_path):
-    wh = refresh.backfill_drops(spark, small_feed, str(tmp_path / "wh"), chunk_size=6, clock=CLOCK)
-    assert rows_of_spark(refresh.table_counts(wh)) == rows_of_spark(refresh.scanned_table_counts(wh))
+def test_missed_drop_is_applied_after_later_ones(spark, small_feed, tmp_path):
+    root, drops = str(tmp_path / "wh"), refresh.feed_drops(spark, small_feed)
+    refresh.refresh_drops(refresh.Warehouse(spark, root), small_feed, drops[1:], clock=CLOCK)
+    late = refresh.weekly_refresh(spark, small_feed, root, drops[0], clock=CLOCK)
+    once = refresh.backfill_drops(spark, small_feed, str(tmp_path / "once"), chunk_size=1000, clock=CLOCK)
+    # Which merge created a scored row differs, as the runs did; everything else is as in date order.
+    plain = lambda wh, key: rows_of_spark(wh.read(key).drop("created_date", "updated_date"))
+    for key in [*refresh.SILVER_TABLES, *refresh.GOLD_TABLES]:
+        assert plain(late, key) == plain(once, key), key
+    before = _state(late)
+    assert _state(refresh.weekly_refresh(spark, small_feed, root, drops[0], clock=CLOCK)) == before
+
+
+def test_counts_come_from_the_stored_tables(spark, small_feed, tmp_path):
+    wh = refresh.backfill_drops(spark, small_feed, str(tmp_path / "wh"), chunk_size=1000, clock=CLOCK)
+    counts = {r.table_name: r.rows for r in refresh.table_counts(wh).collect()}
+    season = wh.read("race_results").groupBy("race_year").count().orderBy("race_year").first()
+    wh.lake.drop_partitions("presentation", "race_results", "race_year", [season.race_year])
+    after = {r.table_name: r.rows for r in refresh.table_counts(wh).collect()}
+    assert after == counts | {"race_results": counts["race_results"] - season["count"]}
+    assert not any((tmp_path / "wh" / "_staging").glob("*"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitwall.context import RunContext
 from pitwall.functions.columns import decimal_or_null, lap_time_ms, modern_points, utc_start_timestamp
-from pitwall.operators import conform
 from pitwall.plans import silver
 from pitwall.sources import readers
 from pitwall.sources.schemas import RAW_DDL
@@ -117,11 +116,3 @@ def test_column_functions(spark):
     assert [r["sp"] for r in rows] == [201.5, None, None, None]
     assert [r["ms"] for r in rows] == [86572, 86572, None, None]
     assert [r["pts"] for r in rows] == [25, 0, 0, 1]
-
-
-def test_rename_and_partition_last(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "a INT, b INT, c INT")
-    assert conform.rename_columns(df, {"a": "x", "missing": "y"}).columns == ["x", "b", "c"]
-    assert conform.partition_column_last(df, "a").columns == ["b", "c", "a"]
-    assert conform.flatten_struct(spark.createDataFrame([((1, 2),)], "s STRUCT<p: INT, q: INT>"),
-                                  {"p": "s.p"}).first()["p"] == 1
