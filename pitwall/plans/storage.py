@@ -91,12 +91,7 @@ def write_then_register_job(spark: SparkSession, feed_root: str) -> DataFrame:
     df = read_feed(spark, feed_root, "races")
     db = run_database(spark, "write_then_register")
     path = f"{new_run_dir(spark, 'write_then_register')}/races"
-    df.write.mode("overwrite").partitionBy("year").parquet(path)
-    name = f"{db}.races"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (year) LOCATION '{path}'")
-    spark.catalog.recoverPartitions(name)
-    return scan_table_name(spark, name).select(*df.columns)
+    return tables.write_then_register(spark, df, f"{db}.races", path, ["year"])
 
 
 def export_parquet_job(spark: SparkSession, feed_root: str) -> DataFrame:

@@ -59,17 +59,18 @@ def write_then_register(
 ) -> DataFrame:
     """Write Parquet files at ``path``, then bind ``table`` to that location.
 
-    Partition folders are discovered with ``MSCK REPAIR`` / ``recoverPartitions``.
+    Partition folders are found by listing the location once.
     """
     w = df.write.mode("overwrite").format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    create_table(spark, table, columns, path, partition_by)
     if partition_by:
         spark.catalog.recoverPartitions(table)
-    return spark.table(table)
+    return spark.table(table).select(*df.columns)
 
 
 def export_parquet(df: DataFrame, path: str) -> None:
