@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 import types
 from array import array
@@ -36,6 +37,8 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A Spark task has one core; the library's own threads would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
 
@@ -47,15 +50,15 @@ class PieceEncoder:
         """The ids of each text as unsigned 32-bit integers; none for an empty one or NULL."""
         split = [(text or "").split(" ") for text in texts]
         found = [list(map(self.known.get, parts)) for parts in split]
-        new = list({p for parts, data in zip(split, found) for p, d in zip(parts, data) if d is None})
+        missing = [[k for k, d in enumerate(data) if d is None] for data in found]
+        new = list({parts[k] for parts, at in zip(split, missing) for k in at})
         fresh = dict(zip(new, self._whole([" " + piece for piece in new])))
         odd = {piece for piece in new if not piece or piece[0].isspace() or piece[-1].isspace()}
-        for i, (parts, data) in enumerate(zip(split, found)):
-            missing = [k for k, d in enumerate(data) if d is None]
-            if odd and any(parts[k] in odd for k in missing) and not _cuts_fit(parts):
+        for i, (parts, data, at) in enumerate(zip(split, found, missing)):
+            if odd and any(parts[k] in odd for k in at) and not _cuts_fit(parts):
                 found[i] = None
                 continue
-            for k in missing:
+            for k in at:
                 data[k] = fresh[parts[k]]
         heads = self._whole([text if data is None else parts[0] for text, parts, data in zip(texts, split, found)])
         if len(self.known) < MAX_PIECES:
