@@ -82,7 +82,8 @@ class Vocabulary:
             return HEADS + groups, np.full(len(codes), -1)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         known = self.codes[at] == codes
-        return np.where(known & (self.classes[at] >= 0), self.classes[at], HEADS + groups), np.where(known, self.counts[at], -1)
+        classes = np.where(known & (self.classes[at] >= 0), self.classes[at], HEADS + groups)
+        return classes, np.where(known, self.counts[at], -1)
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -241,13 +242,16 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
                 })
 
     kind = docs.select(key).schema[0].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = docs.select(F.col(key).alias("key"), row, F.col(text).cast("string").alias("text"))
     scored = settle(rows.mapInPandas(
         run_task, f"key {kind}, row long, n_tokens long, known long, base double, model double, rare array<long>"
     ), "scores")
     # Rare words are looked up by a join; words of no training text find nothing and count as zero.
     rare = scored.select("row", F.explode("rare").alias("code")).join(counts.where(F.col("n") < vocabulary.least), "code")
-    found = rare.groupBy(F.col("row").alias("of")).agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found"))
+    found = rare.groupBy(F.col("row").alias("of")).agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found")
+    )
     more, n = F.coalesce("more", F.lit(0.0)), vocabulary.tokens + vocabulary.distinct + 1
     return scored.join(found, F.col("row") == F.col("of"), "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),

@@ -224,7 +224,8 @@ def near_duplicates(
     )
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     by_print = rooted.join(groups, "root").select("fp", "component_id")
-    return prints.join(by_print, "fp").select(key, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    digits = F.lpad(F.lower(F.hex("fp")), 16, "0")
+    return prints.join(by_print, "fp").select(key, digits.alias("fingerprint"), "component_id")
 
 
 def group_documents(spark, feed_root: str) -> DataFrame:

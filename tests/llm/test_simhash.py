@@ -14,7 +14,7 @@ from tests.llm.rows import ODD_TEXTS, documents
 
 
 def by_hand(text):
-    words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").replace("\x1c", "\x1c").encode().split()
+    words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     if not words:
         return 0
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))]
