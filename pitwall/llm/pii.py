@@ -1,18 +1,23 @@
 """Personal data by fixed formats and by bootstrapped contextual extraction.
 
 E-mail addresses, IP addresses, payment cards and phone numbers have formats of their own.  Other
-identifiers, such as passwords, keys and account numbers, are known by where they stand.  Every value
-after ``=`` or ``:``, and every bare key-like string, is a mention: a lexical pattern (the words just
-before it) around an instance (generalised to the shape of its characters).  Entities whose format
-leaves no doubt are the seeds.  Spark passes confidence back and forth over the graph of patterns and
-shapes: patterns gain it from the shapes they surround, shapes from their patterns.  What stands in a
-confident pattern is then an identifier, though its own format says nothing.
+identifiers, such as passwords, keys and account numbers, are known by where they stand.  A lexical
+pattern is the word before or after a value, wherever in the text that is; the name before ``=`` or
+``:`` is a word with its sign.  Entities of fixed format and keys that leave no doubt are the seeds.
+Spark passes confidence back and forth over the graph of patterns and shapes (values generalised to
+their characters): patterns gain it from the shapes they surround and lose it by every ordinary word,
+shapes gain it from their patterns.  What stands in a confident pattern is then an identifier, however
+short it is and whatever characters it has.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.settle import settle
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Passes over the graph; confidence and mentions that a pattern needs.
+#: Passes over the graph; confidence and different values that a pattern needs.
 ROUNDS, LEAST_CONFIDENCE, LEAST_MENTIONS = 3, 0.7, 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -32,11 +37,21 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Strings that are secrets whatever stands around them: long hexadecimal keys and cloud access keys.
-_SEED = re.compile(r"(?=[0-9]*[a-f])[0-9a-f]{32,}|AKIA[0-9A-Z]{16}")
-_ASSIGNED = re.compile(r"[=:] ?[\"']?([A-Za-z0-9_+/.-]{6,})")
-_NAME = re.compile(r"([\w.-]{1,40}) ?$")
-_KEY_LIKE = re.compile(r"(?<![\w-])[A-Za-z_-]*[0-9][\w-]{11,}", re.ASCII)
+_SEED = re.compile(r"(?<![\w-])(?:(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,}+|AKIA[0-9A-Z]{16})(?![\w-])")
+#: A name, its sign, and a value in quotes or up to white space or the next name.
+_ASSIGNED = re.compile(
+    r"(?<![\w.-])([\w.-]++)[\"']? ?([=:])(?!//) ?"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:(?![,;&][\"']?[\w.-]{1,40}[\"']?[=:])\S)+))"
+)
+_CLOSING = "\"'(){}[]<>,;.:"
+_RUN = re.compile(r"\S+")
+_OPENING = _CLOSING + "=!?|*#-"
+#: Words that join a name to its value, as ``=`` does.
+_JOINING = frozenset(("is", "was", "ist", "war", "est", "es"))
+#: Words that stand for a value which is not there.
+_ABSENT = frozenset(("unknown", "none", "null", "nil", "undefined", "missing", "empty", "n/a", "redacted", "hidden"))
 _HEX = re.compile("(?=[0-9]*[a-f])[0-9a-f]{16,}")
+_CHARACTERS = [("a", re.compile("[a-z]")), ("A", re.compile("[A-Z]")), ("0", _DIGIT)]
 
 
 def _luhn(digits: str) -> bool:
@@ -73,45 +88,125 @@ def entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+@dataclass
+class Units:
+    """The words, values and entities of a text in order."""
+
+    text: str
+    #: In lower case; a name has its sign, an entity is its kind.
+    words: list[str]
+    #: Of the units that are no plain word: ``entity``, ``seed``, ``name``, or ``value``.
+    roles: dict[int, str]
+    #: Stretches of plain words, and single units.
+    parts: list[tuple[int, int, bool]]
+
+    @cached_property
+    def spans(self) -> list[tuple[int, int]]:
+        found = []
+        for start, end, plain in self.parts:
+            if plain:
+                for m in _RUN.finditer(self.text, start, end):
+                    if word := m[0].lstrip(_OPENING).rstrip(_CLOSING):
+                        first = m.end() - len(m[0].lstrip(_OPENING))
+                        found.append((first, first + len(word)))
+            else:
+                found.append((start, end))
+        return found
+
+
+def units(text: str, known: list[tuple[int, int, int]]) -> Units:
+    """``text`` in units, of which each entity in ``known`` is one."""
+    fixed = [(start, 0, end, f"<{KINDS[kind]}>", "entity") for kind, start, end in known]
+    if _DIGIT.search(text) or "AKIA" in text:
+        fixed += [(m.start(), 1, m.end(), "<secret>", "seed") for m in _SEED.finditer(text)]
+    if "=" in text or ":" in text:
+        sure = sorted((start, end) for start, _, end, _, _ in fixed)
+        for m in _ASSIGNED.finditer(text):
+            fixed.append((m.start(1), 3, m.end(1), m[1][-40:].lower() + m[2], "name"))
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 5:
+                end = start + len(m[5].rstrip(_CLOSING))
+            # An entity or a seed in the value is a unit by itself.
+            at = bisect_left(sure, (end,))
+            if start < end and not (at and max(b for _, b in sure[max(0, at - len(KINDS)):at]) > start):
+                fixed.append((start, 2, end, text[start:end].lower(), "value"))
+    found, done = Units(text, [], {}, []), 0
+    words = found.words
+    for start, _, end, word, role in [*sorted(fixed), (len(text), 0, len(text), "", "")]:
+        if start < done:
+            continue
+        if done < start:
+            plain = text[done:start].lower().split()
+            words += filter(None, [w.lstrip(_OPENING).rstrip(_CLOSING) for w in plain])
+            found.parts.append((done, start, True))
+        if start < end:
+            found.roles[len(words)] = role
+            words.append(word)
+            found.parts.append((start, end, False))
+        done = end
+    if not _JOINING.isdisjoint(words):
+        for i in range(1, len(words)):
+            if words[i] in _JOINING and i not in found.roles:
+                words[i], found.roles[i] = f"{words[i - 1]} {words[i]}", "name"
+    return found
+
+
 def _shape(value: str) -> str:
     if _HEX.fullmatch(value):
         return "hexadecimal"
-    kinds = [name for name, pattern in (("a", "[a-z]"), ("A", "[A-Z]"), ("0", "[0-9]")) if re.search(pattern, value)]
+    kinds = [name for name, pattern in _CHARACTERS if pattern.search(value)]
     return "".join(kinds) + str(min(len(value), 40))
 
 
-def mentions(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str, str, int, bool, int, int]]:
-    """Possible identifiers: pattern before them, shape, seed, whether a pattern may claim them, start, end."""
-    found = {}
-    if "=" in text or ":" in text:
-        for m in _ASSIGNED.finditer(text):
-            name = _NAME.search(text[max(0, m.start() - 42):m.start()])
-            if name:
-                found[m.start(1)] = (name[1].lower() + text[m.start()], m[1])
-    if _DIGIT.search(text):
-        for m in _KEY_LIKE.finditer(text):
-            before = text[max(0, m.start() - 42):m.start()].split()
-            found.setdefault(m.start(), (before[-1].lower() if before else "", m[0]))
-    rows = []
-    for start, (pattern, value) in sorted(found.items()):
-        end = start + len(value)
-        inside = any(a < end and start < b for _, a, b in known)
-        seed = inside or bool(_SEED.fullmatch(value))
-        open_ = not inside and bool(_DIGIT.search(value))
-        rows.append((pattern, "entity" if inside else _shape(value), seed, open_, start, end))
-    return rows
+def _around(words: list[str], i: int) -> list[str]:
+    """The patterns in which unit ``i`` stands."""
+    return [">" + word for word in words[i - 1:i]] + ["<" + word for word in words[i + 1:i + 2]]
+
+
+def _edges(texts: pd.Series) -> pd.DataFrame:
+    """Values with the patterns around them, and how often each word occurs (``shape`` is empty)."""
+    rows, counts = [], Counter()
+    for text in texts:
+        found = units(text or "", entities(text or ""))
+        words, roles = found.words, found.roles
+        counts.update(words)
+        telling = {i for i, role in roles.items() if role in ("entity", "seed")}
+        if _DIGIT.search(text or ""):
+            telling |= {i for i, word in enumerate(words) if _DIGIT.search(word) and roles.get(i) != "name"}
+        for i in telling:
+            value, role = text[slice(*found.spans[i])], roles.get(i)
+            shape, seed = "entity" if role == "entity" else _shape(value), int(role in ("entity", "seed"))
+            for pattern in _around(words, i):
+                # This place of the word has no ordinary word beside it.
+                rows += [(pattern, shape, value, seed, 1), (pattern, "word", None, 0, -1)]
+    rows += [(word, "", None, 0, n) for word, n in counts.items()]
+    return pd.DataFrame(rows, columns=["pattern", "shape", "value", "seed", "n"])
 
 
 def _confident(found: DataFrame) -> DataFrame:
-    """Patterns (``pattern``) that the graph of all mentions gives enough confidence."""
+    """Patterns (``pattern``) that the graph of all values gives enough confidence."""
+    # A value counts once in a pattern, however many copies of its text there are.
+    values = found.groupBy("pattern", "shape", F.xxhash64("value").alias("value")).agg(
+        F.max("seed").alias("seed"), F.when(F.col("shape").isin("", "word"), F.sum("n")).otherwise(1).alias("n")
+    )
+    shaped = values.groupBy("pattern", "shape").agg(F.sum("n").alias("n"), F.sum("seed").alias("seeds"))
+    # A word that occurs is a pattern for what follows it and for what it follows.
+    both = F.array(F.concat(F.lit(">"), "pattern"), F.concat(F.lit("<"), "pattern"))
+    shaped = shaped.select(
+        F.explode(F.when(F.col("shape") == "", both).otherwise(F.array("pattern"))).alias("pattern"),
+        F.when(F.col("shape") == "", "word").otherwise(F.col("shape")).alias("shape"), "n", "seeds",
+    )
+    telling = F.sum(F.when(F.col("shape") != "word", F.col("n")))
     edges = settle(
-        found.groupBy("pattern", "shape").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds")), "pattern-graph"
+        shaped.groupBy("pattern").agg(F.collect_list(F.struct("shape", "n", "seeds")).alias("edges"), telling.alias("values"))
+        .where(F.col("values") >= LEAST_MENTIONS).select("pattern", "values", F.explode("edges").alias("edge"))
+        .select("pattern", "values", "edge.*"), "pattern-graph",
     )
     shapes = edges.groupBy("shape").agg((F.sum("seeds") / F.sum("n")).alias("seeded"))
     trust = shapes.select("shape", F.col("seeded").alias("trust"))
     for _ in range(ROUNDS):
         patterns = edges.join(trust, "shape").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.col("trust")) / (F.sum("n") + 0.5)).alias("confidence"), F.sum("n").alias("mentions")
+            (F.sum(F.col("n") * F.col("trust")) / (F.sum("n") + 0.5)).alias("confidence")
         )
         patterns = settle(patterns, "patterns")
         trust = (
@@ -119,7 +214,24 @@ def _confident(found: DataFrame) -> DataFrame:
             .agg((F.sum(F.col("n") * F.col("confidence")) / (F.sum("n") + 0.5)).alias("passed"))
             .join(shapes, "shape").select("shape", F.greatest("seeded", "passed").alias("trust"))
         )
-    return patterns.where((F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("mentions") >= LEAST_MENTIONS)).select("pattern")
+    return patterns.where(F.col("confidence") >= LEAST_CONFIDENCE).select("pattern")
+
+
+def secrets(
+    text: str, known: list[tuple[int, int, int]], before: frozenset[str], after: frozenset[str]
+) -> list[tuple[int, int, int]]:
+    """Seeds, and every value after a word in ``before`` or before one in ``after``, as (place in ``KINDS``, start, end)."""
+    found = units(text, known)
+    words, roles = found.words, found.roles
+    claimed = {i for i, role in roles.items() if role == "seed"}
+    if not before.isdisjoint(words):
+        claimed |= {i for i, word in enumerate(words[:-1], 1) if word in before}
+    if not after.isdisjoint(words):
+        claimed |= {i for i, word in enumerate(words[1:]) if word in after}
+    return [
+        (KINDS.index("secret"), *found.spans[i]) for i in claimed
+        if roles.get(i) not in ("entity", "name") and words[i] not in _ABSENT
+    ]
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -130,37 +242,27 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sorted.  A NULL text has none; every row has its own result, also where keys repeat.
     """
     span = "array<struct<kind:int,start:int,end:int>>"
-    mention = "array<struct<pattern:string,shape:string,seed:boolean,open:boolean,start:int,end:int>>"
+    texts = docs.select(F.col(text).cast("string").alias("text"))
 
-    @F.pandas_udf(f"struct<entities:{span},mentions:{mention}>")
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _edges(batch["text"])
+
+    edges = texts.mapInPandas(count, "pattern string, shape string, value string, seed int, n long")
+    # Each trusted pattern has several different identifiers, so they are far fewer than the texts.
+    patterns = _confident(edges).toPandas()["pattern"]
+    trusted = docs.sparkSession.sparkContext.broadcast([frozenset(p[1:] for p in patterns if p[0] == side) for side in "><"])
+
+    @F.pandas_udf(f"struct<entities:{span},spans:{span}>")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             known = entities(text or "")
-            names = ("pattern", "shape", "seed", "open", "start", "end")
-            rows.append((
-                [dict(zip(("kind", "start", "end"), e)) for e in known],
-                [dict(zip(names, m)) for m in mentions(text or "", known)],
-            ))
-        return pd.DataFrame(rows, columns=["entities", "mentions"])
-
-    # The row numbers hold because they are written.
-    scanned = settle(
-        docs.select(F.col(key).alias("key"), scan(F.col(text).cast("string")).alias("found"))
-        .select("key", "found.*", F.monotonically_increasing_id().alias("row")), "personal-data",
-    )
-    found = scanned.select("row", F.explode("mentions").alias("mention")).select("row", "mention.*")
-    known = found.join(_confident(found).withColumn("trusted", F.lit(True)), "pattern", "left")
-    secrets = (
-        known.where(F.col("open") & (F.col("seed") | F.col("trusted")))
-        .groupBy(F.col("row").alias("of"))
-        .agg(F.collect_list(F.struct(F.lit(KINDS.index("secret")).alias("kind"), "start", "end")).alias("secrets"))
-    )
-    none = F.array().cast(span)
-    return scanned.join(secrets, F.col("row") == F.col("of"), "left").select(
-        F.col("key").alias(key), F.sort_array("entities").alias("entities"),
-        F.sort_array(F.concat("entities", F.coalesce("secrets", none))).alias("spans"),
-    )
+            both = known, known + secrets(text or "", known, *trusted.value)
+            rows.append([[dict(zip(("kind", "start", "end"), s)) for s in sorted(spans)] for spans in both])
+        return pd.DataFrame(rows, columns=["entities", "spans"])
+
+    return docs.select(F.col(key).alias(key), scan(F.col(text).cast("string")).alias("found")).select(key, "found.*")
 
 
 def scan_documents(spark, feed_root: str) -> DataFrame:

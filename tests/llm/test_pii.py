@@ -63,6 +63,18 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert all(set(r.entities) <= set(r.spans) for r in rows.values())
 
 
+def test_words_around_entities_reveal_short_and_odd_values(spark):
+    # All numbers, names and passwords are made up.
+    texts = [f"wrote that passport 404189497460479{i} was lost" for i in range(10)]
+    texts = [t for t in texts if entities(t)] + [f"her contact kim{i}@example.com then" for i in range(9)]
+    texts += [f"the contact 10.0.0.{i} and password = '{i:02d}84898da28047151d0e56f8dc629277'" for i in range(9)]
+    first = len(texts)
+    texts += ["a contact C01X00T47 here", "one contact 123-45-6789", "password = correcthorse", "password=p@ss&w#rd!", "the horse here"]
+    rows = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts)).collect()}
+    found = [[texts[i][s.start:s.end] for s in rows[i]] for i in range(first, len(texts))]
+    assert found == [["C01X00T47"], ["123-45-6789"], ["correcthorse"], ["p@ss&w#rd!"], []]
+
+
 def test_repeated_keys_and_empty_tables(spark):
     docs = documents(spark, ["a@b.c", "nothing"]).selectExpr("1L as doc_id", "text")
     assert sorted(len(r.spans) for r in find_personal_data(docs).collect()) == [0, 1]
