@@ -82,6 +82,7 @@ def summarize(examples: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (role, newline, text, newline of every turn),
     ``loss_chars`` and ``loss_sha256`` (all trained text in order, unescaped) and ``formatted_chars``.
+    Turns without a ``conv_id`` are one conversation.
     """
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     turns = conversations_of(examples).select(
@@ -94,7 +95,7 @@ def summarize(examples: DataFrame) -> DataFrame:
         ), "").alias("loss"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
-    return turns.join(trained, "conv_id").select(
+    return turns.join(trained.withColumnRenamed("conv_id", "of"), F.col("conv_id").eqNullSafe(F.col("of"))).select(
         "conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )

@@ -50,3 +50,9 @@ def test_repeated_turns_nulls_and_empty_tables(spark):
     [row] = conversations_of(format_examples(table(spark, rows))).collect()
     assert [tuple(t) for t in row.turns] == [("assistant", "first"), ("assistant", ""), ("user", "a"), ("user", "a")]
     assert summarize(format_examples(table(spark, rows).limit(0))).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_summarized(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc"), (1, 0, "assistant", "d")]
+    found = {r.conv_id: (r.n_turns, r.loss_chars) for r in summarize(format_examples(table(spark, rows))).collect()}
+    assert found == {None: (2, 2), 1: (1, 1)}
