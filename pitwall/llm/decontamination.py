@@ -142,11 +142,12 @@ def search(codes: np.ndarray, limits: np.ndarray, sought: Suffixes, window: int)
 def contamination(benchmark: DataFrame, text: Column, window: int = 10, item: str = "item_id") -> Column:
     """Struct of what ``text`` shares with the benchmark; see ``matches`` for its fields."""
     sought = benchmark_suffixes(benchmark, window, item)
-    shared = benchmark.sparkSession.sparkContext.broadcast(sought)
+    # As plain values: workers may not have this module to look the class up in.
+    shared = benchmark.sparkSession.sparkContext.broadcast(vars(sought))
 
     @F.pandas_udf(FOUND)
     def find(texts: pd.Series) -> pd.DataFrame:
-        sought, coder, rows = shared.value, Coder(ALPHANUMERIC), []
+        sought, coder, rows = Suffixes(**shared.value), Coder(ALPHANUMERIC), []
         for _, run in runs(texts):
             words = coder.words(run)
             ends = np.cumsum(words.counts)

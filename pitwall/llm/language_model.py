@@ -171,11 +171,12 @@ def _gather(at: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def train(texts: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Model:
     """A model trained on all ``texts``."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    # As plain values: workers may not have this module to look the classes up in.
+    shared = texts.sparkSession.sparkContext.broadcast(vars(vocabulary))
     columns = [f"v{i}" for i in range(WIDTH + 1)]
 
     def run_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, coder = shared.value, Coder(SPACED)
+        words, coder = Vocabulary(**shared.value), Coder(SPACED)
         model, noise = Model.start(words.class_counts), words.class_counts / words.class_counts.sum()
         state = {"rng": np.random.default_rng(0), "steps": np.cumsum(noise)[:-1]}
         state |= {name: np.full_like(getattr(model, name), 1.0) for name in ("one", "two", "target")}
@@ -216,10 +217,10 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     texts = docs.where(training).select(F.col(text).cast("string").alias("text"))
     counts = settle(count_words(texts), "word-counts")
     vocabulary = read_vocabulary(counts)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, train(texts, vocabulary)))
+    sent = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(train(texts, vocabulary))))
 
     def run_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, model = sent.value
+        words, model = Vocabulary(**sent.value[0]), Model(**sent.value[1])
         coder, (by_one, by_two, total) = Coder(SPACED), model.tables()
         end = words.look_up(np.array([END]), np.array([0]))[0][0]
         sizes = np.concatenate([np.zeros(HEADS), np.log10(words.group_sizes)])

@@ -269,11 +269,13 @@ def scan_documents(spark, feed_root: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = find_personal_data(spark.read.parquet(f"{feed_root}/documents.parquet"))
     names = F.array(*map(F.lit, KINDS))
+    # One parameter only: Spark would pass a second one the position.
+    number = lambda kind: F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
     )
     return found.select(
         "doc_id",
-        *(F.size(F.filter("entities", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)),
+        *(number(kind).alias(f"n_{KINDS[kind]}") for kind in range(4)),
         F.sha2(listed("entities"), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
