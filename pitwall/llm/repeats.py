@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pitwall.llm.settle import settle
 from pitwall.llm.wordcodes import SPACED, Coder, Words, runs
 
-#: Pieces in a shard, about.
-SHARD = 40_000
-_FACTOR = np.uint64(0xD6E8FEB86659FD93)
-_SYMBOL = np.random.default_rng(2).integers(1, 2**64, 65_536, np.uint64)
+#: Pieces in a shard, about, and pieces whose anchors are counted at once.
+SHARD, TALLIED = 40_000, 4_000_000
+_FACTOR, _LOW = np.uint64(0xD6E8FEB86659FD93), np.uint64(2**32 - 1)
+_VALUES = np.random.default_rng(2).integers(1, 2**64, 65_536, np.uint64)
 
 
 def _fold(values: np.ndarray, length: int) -> np.ndarray:
@@ -37,22 +37,31 @@ def _fold(values: np.ndarray, length: int) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
-def cut(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _symbols(codes: np.ndarray) -> np.ndarray:
+    """A character for each word; zero parts pieces, and the values from 0xD800 on are no characters."""
+    return ((codes >> np.uint64(48)) % np.uint64(0xD7FF) + np.uint64(1)).astype("<u2")
+
+
+def _anchors(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the anchor that starts at each position, and the same with ties broken by place."""
+    anchors = _fold(_VALUES[symbols], max(1, window // 3))
+    return anchors, (anchors & ~_LOW) | np.arange(len(anchors), dtype=np.uint64)
+
+
+def cut(words: Words, symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces of a run of texts: first word, end, and anchor of each.
 
     Each window of a text lies in exactly one piece, with all neighbours that share its anchor.
     """
-    size = max(1, window // 3)
-    if len(words.codes) < window:
+    if len(symbols) < window:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-    anchors = _fold(words.codes, size)
-    low = np.uint64(2**32 - 1)
-    least, width, span = (anchors & ~low) | np.arange(len(anchors), dtype=np.uint64), 1, window - size + 1
+    anchors, least = _anchors(symbols, window)
+    width, span = 1, len(least) - (len(symbols) - window)
     while width < span:
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    at = (least & low).astype(np.int64)
+    at = (least & _LOW).astype(np.int64)
     text = words.text_of
     inside = text[:len(at)] == text[window - 1:]
     new = np.diff(at, prepend=-1) != 0
@@ -61,15 +70,25 @@ def cut(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, last + window, anchors[at[first]]
 
 
-def _tally(window: int):
-    """How many pieces each anchor has, and how many there are (anchor NULL)."""
+def _tally(window: int, least: int):
+    """How many pieces the frequent anchors of a task have, and how many there are (anchor NULL)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = Coder(SPACED)
+        coder, found, size = Coder(SPACED), [], 0
+
+        def frequent() -> pd.DataFrame:
+            anchors, n = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
+            return pd.DataFrame({"anchor": pd.array([*anchors[n >= least], None], "Int64"), "n": [*n[n >= least], n.sum()]})
+
         for batch in batches:
             for _, run in runs(batch["text"], lower=False):
-                anchors, n = np.unique(cut(coder.words(run), window)[2].view(np.int64), return_counts=True)
-                yield pd.DataFrame({"anchor": pd.array([*anchors, None], "Int64"), "n": [*n, n.sum()]})
+                words = coder.words(run)
+                found.append(cut(words, _symbols(words.codes), window)[2].view(np.int64))
+                size += len(found[-1])
+                if size > TALLIED:
+                    yield frequent()
+                    found, size = [], 0
+        yield frequent()
 
     return count
 
@@ -82,15 +101,14 @@ def _pieces(window: int):
         for batch in batches:
             for row, run in runs(batch["text"], lower=False):
                 words = coder.words(run)
-                first, end, anchor = cut(words, window)
-                # Zero parts pieces, and the values from 0xD800 on are no characters.
-                symbols = ((words.codes >> np.uint64(48)) % np.uint64(0xD7FF) + np.uint64(1)).astype("<u2").tobytes()
-                text = words.text_of[first]
+                symbols = _symbols(words.codes)
+                first, end, anchor = cut(words, symbols, window)
+                text, data = words.text_of[first], symbols.tobytes()
                 begin = np.cumsum(words.counts) - words.counts
                 yield pd.DataFrame({
                     "anchor": anchor.view(np.int64), "doc": batch["doc"].to_numpy()[row + text],
                     "copy": batch["copy"].to_numpy()[row + text], "at": first - begin[text],
-                    "symbols": [symbols[2 * a:2 * b] for a, b in zip(first.tolist(), end.tolist())],
+                    "symbols": [data[2 * a:2 * b] for a, b in zip(first.tolist(), end.tolist())],
                 })
 
     return split
@@ -126,13 +144,17 @@ def _locate(window: int):
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"doc": [], "copy": [], "start": [], "end": []}, dtype=np.int64)
-        by_anchor = rows.groupby("anchor")["doc"]
+        joined, begins, _, _ = _windows(rows["symbols"], window)
+        anchors, least = _anchors(np.frombuffer(joined, "<u2"), window)
+        at = least[begins[:, None] + np.arange(window - max(1, window // 3) + 1)].min(axis=1) & _LOW
+        by_anchor = rows.groupby(anchors[at.astype(np.int64)])["doc"]
+        # Most pieces have an anchor to themselves.
         rows = rows[(by_anchor.transform("min") < by_anchor.transform("max")).to_numpy()]
         if not len(rows):
             return none
         joined, begins, starts, piece = _windows(rows["symbols"], window)
         docs = rows["doc"].to_numpy()
-        hashes = _fold(_SYMBOL[np.frombuffer(joined, "<u2")], window)[starts]
+        hashes = _fold(_VALUES[np.frombuffer(joined, "<u2")], window)[starts]
         order = np.lexsort((docs[piece], hashes))
         new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
         first, last = order[new], order[np.append(new[1:], len(order)) - 1]
@@ -163,31 +185,32 @@ def _locate(window: int):
 
 def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
     """Where ``texts`` (``doc``, ``copy``, ``text``) repeat an earlier one: ``doc``, ``copy``, ``start``, ``end`` in words."""
-    kind = "anchor long, doc long, copy long, at int, symbols binary"
-    tally = texts.select("text").mapInPandas(_tally(window), "anchor long, n long")
+    # An anchor that no task finds this often cannot fill a shard twice over.
+    tally = _tally(window, max(2, SHARD // max(1, texts.rdd.getNumPartitions())))
     large = settle(
-        tally.groupBy("anchor").agg(F.sum("n").alias("n")).where((F.col("n") > SHARD) | F.col("anchor").isNull()),
-        "large-anchors",
+        texts.select("text").mapInPandas(tally, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+        .where((F.col("n") > SHARD) | F.col("anchor").isNull()), "large-anchors",
     )
     total = large.where("anchor is null").first()
     shards = -(-(total.n if total else 0) // SHARD) + 1
-    pieces = texts.mapInPandas(_pieces(window), kind)
-    own = F.pmod("anchor", F.lit(shards)).alias("shard")
+    pieces = texts.mapInPandas(_pieces(window), "anchor long, doc long, copy int, at int, symbols binary")
+    shard, columns = F.pmod("anchor", F.lit(shards)), ["doc", "copy", "at", "symbols"]
     large = large.where("anchor is not null").select("anchor", F.ceil(F.col("n") / SHARD).cast("int").alias("parts"))
     if large.isEmpty():
-        rows = pieces.select(own, F.lit(0).alias("part"), "*")
+        rows = pieces.select(shard.alias("shard"), *columns)
     else:
-        part = F.coalesce(F.pmod("copy", "parts") + 1, F.lit(0)).cast("int").alias("part")
-        rows = pieces.join(large, "anchor", "left").select(own, part, *pieces.columns)
+        # The parts of a large anchor are shards of their own.
+        part = F.coalesce(F.pmod("copy", "parts") + 1, F.lit(0))
+        rows = pieces.join(large, "anchor", "left").select((shard + part * shards).alias("shard"), *columns)
         # A window that recurs anywhere goes to all parts as a piece without a place of its own.
         shared = pieces.join(large, "anchor").select("anchor", "doc", "symbols").mapInPandas(
             _recurring(window), "anchor long, symbols binary, first long, last long"
         ).groupBy("anchor", "symbols").agg(F.min("first").alias("doc"), F.max("last").alias("last")).where("doc < last")
-        rows = rows.unionByName(shared.join(large, "anchor").select(
-            own, F.explode(F.sequence(F.lit(1), "parts")).alias("part"), "anchor", "doc", F.lit(0).cast("long").alias("copy"),
-            F.lit(-1).alias("at"), "symbols",
+        shared = shared.join(large, "anchor").select("*", F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
+        rows = rows.unionByName(shared.select(
+            (shard + F.col("part") * shards).alias("shard"), "doc", F.lit(0).alias("copy"), F.lit(-1).alias("at"), "symbols"
         ))
-    return rows.groupBy("shard", "part").applyInPandas(_locate(window), "doc long, copy long, start int, end int")
+    return rows.groupBy("shard").applyInPandas(_locate(window), "doc long, copy int, start int, end int")
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,7 +222,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
     words left, joined by one space.  Documents without a key keep all words and take none from
     others.  Rows with the same key take none from each other.
     """
-    copy = F.xxhash64(F.col(text).cast("string"))
+    # Tells texts with the same key apart.
+    copy = F.hash(F.col(text).cast("string"))
     texts = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("doc"), copy.alias("copy"), F.col(text).cast("string").alias("text")
     )

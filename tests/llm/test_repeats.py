@@ -38,6 +38,7 @@ def made_up_texts(seed, n):
 def test_equals_a_direct_search(spark, monkeypatch, shard, window):
     """With few pieces a shard, frequent anchors are dealt over several shards."""
     monkeypatch.setattr(repeats, "SHARD", shard)
+    monkeypatch.setattr(repeats, "TALLIED", 30 * shard)
     texts = made_up_texts(window, 150 if shard > 5 else 50)
     rows = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(documents(spark, texts), window).collect()}
     assert [rows[i] for i in range(len(texts))] == by_hand(texts, window)
