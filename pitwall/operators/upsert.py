@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 _ORDER = "__merge_order"
 _GROUP = "__merge_group"
+_WRITTEN = "__merge_written"
 _CLOCK = "__merge_clock"
 
 DUPLICATE_MATCH = "merge: several source rows of one batch match the same stored row"
@@ -64,17 +65,43 @@ def _group_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _collapse_repeated_matches(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Keep one row (the first by all columns) per key and batch, for batches after the key's first."""
-    w = Window.partitionBy(*keys, _ORDER).orderBy(*[F.col(c).asc_nulls_last() for c in columns])
-    w_first = Window.partitionBy(*keys)
-    first = F.min(_ORDER).over(w_first)
-    ranked = df.withColumn("__first_order", first).withColumn("__rn", F.row_number().over(w))
-    return ranked.where((F.col(_ORDER) == F.col("__first_order")) | (F.col("__rn") == 1)).drop(
-        "__first_order", "__rn"
+def _count_equal_matches_once(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Drop repeats of equal rows in each key's batches after its first one."""
+    own = Window.partitionBy(*keys, _ORDER).orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+    first = F.min(_ORDER).over(Window.partitionBy(*keys))
+    ranked = df.withColumns({"__first": first, "__row": F.row_number().over(own), "__value": F.rank().over(own)})
+    return ranked.where((F.col(_ORDER) == F.col("__first")) | (F.col("__row") == F.col("__value"))).drop(
+        "__first", "__row", "__value"
     )
 
 
+def _merge(tagged: DataFrame, keys: list[str], columns: list[str], duplicate_matches: str) -> DataFrame:
+    """One state from rows that know the batch that first delivered their key (order) and the one that wrote them.
+
+    The first batch of a key decides how many copies it has, and the last one what they hold.  The order
+    of the key's first batch is returned besides.
+    """
+    null_keyed = tagged.where(_any_null(keys)).select(*columns, _ORDER)
+    keyed = tagged.where(~_any_null(keys))
+    if duplicate_matches == "equal":
+        keyed = _count_equal_matches_once(keyed, keys, columns)
+    elif duplicate_matches != "error":
+        raise ValueError(f"duplicate_matches must be 'error' or 'equal', got {duplicate_matches!r}")
+    w = Window.partitionBy(*keys)
+    replaced = F.max(_WRITTEN).over(w) > F.min(_ORDER).over(w)
+    latest = {
+        c: F.when(replaced, F.max_by(F.col(c), F.col(_WRITTEN)).over(w)).otherwise(F.col(c))
+        for c in columns
+        if c not in keys
+    }
+    survivors = (
+        _group_stats(keyed, keys).withColumns(latest)
+        .where(F.when(F.col("__bad"), F.raise_error(F.lit(DUPLICATE_MATCH))).otherwise(F.col(_GROUP) == 1))
+        .select(*columns, _ORDER)
+    )
+    return survivors.unionByName(null_keyed)
+
+
 def replay_upserts(
     target: DataFrame | None,
     source: DataFrame,
@@ -90,49 +117,34 @@ def replay_upserts(
 
     ``duplicate_matches`` says what happens when one batch holds several rows
     for a key that is already stored: ``"error"`` (the SQL ``MERGE`` rule)
-    fails the job; ``"first"`` treats them as repeats of one re-sent row and
-    keeps the first by all column values.
+    fails the job; ``"equal"`` counts equal rows once, and fails only if they
+    differ.
     """
-    keys = list(keys)
     columns = (target if target is not None else source).columns
-    tagged = _tag(target, source, batch_col)
-    null_keyed = tagged.where(_any_null(keys)).select(*columns)
-    keyed_rows = tagged.where(~_any_null(keys))
-    if duplicate_matches == "first":
-        keyed_rows = _collapse_repeated_matches(keyed_rows, keys, columns)
-    elif duplicate_matches != "error":
-        raise ValueError(f"duplicate_matches must be 'error' or 'first', got {duplicate_matches!r}")
-    keyed = _group_stats(keyed_rows, keys)
-    w = Window.partitionBy(*keys)
-    latest = {
-        c: F.when(F.col("__n_groups") > 1, F.max_by(F.col(c), F.col(_GROUP)).over(w)).otherwise(F.col(c))
-        for c in columns
-        if c not in keys
-    }
-    survivors = (
-        keyed.withColumns(latest)
-        .where(F.when(F.col("__bad"), F.raise_error(F.lit(DUPLICATE_MATCH))).otherwise(F.col(_GROUP) == 1))
-        .select(*columns)
-    )
-    return survivors.unionByName(null_keyed)
+    tagged = _tag(target, source, batch_col).withColumn(_WRITTEN, F.col(_ORDER))
+    return _merge(tagged, list(keys), columns, duplicate_matches).select(*columns)
 
 
 def apply_drops(
-    stored: DataFrame | None, drops: DataFrame, keys: Sequence[str], batch_col: str, duplicate_matches: str = "error"
+    stored: DataFrame | None, drops: DataFrame, keys: Sequence[str], batch_col: str, duplicate_matches: str = "error",
+    first_col: str = "first_date",
 ) -> DataFrame:
-    """Upsert dated ``drops`` into a table that may already hold later ones, as if all had come in date order.
+    """Upsert dated ``drops`` into a stored table, in whatever order they come.
 
-    Every stored row carries the drop that last wrote it in ``batch_col``.  Rows
-    from a later drop than the first one given are replayed after it as part of
-    their own drop; in the usual order there are none.
+    Every row keeps the drop that last wrote it in ``batch_col``, and the one
+    that first delivered its key in ``first_col``.  So a late drop decides how
+    many copies a key has only if it is older than the first, and what they
+    hold only if it is newer than the last: the table is the same as if all
+    drops had come in date order.
     """
-    if stored is None:
-        return replay_upserts(None, drops, keys, batch_col, duplicate_matches)
-    first = drops.agg(F.min(batch_col)).first()[0]
-    later = F.coalesce(F.col(batch_col) > F.lit(first), F.lit(False))
-    return replay_upserts(
-        stored.where(~later), drops.unionByName(stored.where(later)), keys, batch_col, duplicate_matches
-    )
+    columns = drops.columns
+    written = F.coalesce(F.col(batch_col).cast("string"), F.lit(""))
+    tagged = drops.withColumns({_ORDER: written, _WRITTEN: written})
+    if stored is not None:
+        tagged = tagged.unionByName(
+            stored.withColumns({_ORDER: F.col(first_col), _WRITTEN: written}).select(*tagged.columns)
+        )
+    return _merge(tagged, list(keys), columns, duplicate_matches).withColumnRenamed(_ORDER, first_col)
 
 
 def upsert_all(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:

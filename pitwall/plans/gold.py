@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import dedupe_by_key
@@ -97,17 +97,45 @@ def rebuild_race_results(
     return star_join(latest, races, circuits, drivers, constructors, clock)
 
 
-def driver_standings(race_results: DataFrame) -> DataFrame:
-    """Points, wins and rank per season, driver name and nationality (namesakes merge)."""
-    return standings(race_results, "race_year", ["driver_name", "driver_nationality"]).select(
-        "race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"
+def after_each_drop(joined: DataFrame, stored: DataFrame | None, drops: DataFrame) -> DataFrame:
+    """Rows of race_results in the seasons that each drop touched, as they stood right after it.
+
+    ``joined`` has the rows of some drops, ``stored`` those from before in the
+    same seasons, and ``drops`` the number (``load``) of every drop.  Each row
+    is repeated for the drops after which it was in place: from its own drop on
+    until the next one that replaced it.
+    """
+    rows = joined.withColumn("since", F.col("file_date"))
+    if stored is not None:
+        # What was stored before is there from the start, and hides rows of older drops for good.
+        rows = rows.unionByName(stored.withColumn("since", F.lit("")))
+    order = Window.partitionBy(*RACE_RESULTS_KEYS).orderBy("file_date", "since")
+    rows = rows.withColumns({"until": F.lead("since").over(order)})
+    touched = joined.select("race_year", "file_date").distinct().join(drops, "file_date").groupBy("race_year").agg(
+        F.collect_list(F.struct("file_date", "load")).alias("touched")
+    )
+    in_place = lambda drop: (drop["file_date"] >= F.col("since")) & (
+        F.col("until").isNull() | (drop["file_date"] < F.col("until"))
+    )
+    return rows.join(touched, "race_year").select(
+        *joined.columns, F.explode(F.transform(F.filter("touched", in_place), lambda drop: drop["load"])).alias("load")
+    )
+
+
+def driver_standings(race_results: DataFrame, *versions: str) -> DataFrame:
+    """Points, wins and rank per season, driver name and nationality (namesakes merge).
+
+    Columns in ``versions`` tell several states of race_results apart; each gets standings of its own.
+    """
+    return standings(race_results, ["race_year", *versions], ["driver_name", "driver_nationality"]).select(
+        "race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank", *versions
     )
 
 
-def constructor_standings(race_results: DataFrame) -> DataFrame:
-    """Points, wins and rank per season and team."""
-    return standings(race_results, "race_year", ["team"]).select(
-        "race_year", "team", "total_points", "wins", "rank"
+def constructor_standings(race_results: DataFrame, *versions: str) -> DataFrame:
+    """Points, wins and rank per season and team; ``versions`` as in :func:`driver_standings`."""
+    return standings(race_results, ["race_year", *versions], ["team"]).select(
+        "race_year", "team", "total_points", "wins", "rank", *versions
     )
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.context import RunContext, new_run_dir, utc_now, validate_file_date
+from pitwall.context import RunContext, new_run_dir
 from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
-from pitwall.plans.refresh import Staging, Warehouse, apply_chunk, feed_drops
+from pitwall.plans.refresh import Warehouse, feed_drops, refresh_drops
 from pitwall.plans.replay import DEFAULT_DATA_SOURCE, Replay
 from pitwall.sources.readers import read_feed
 from pitwall.sources.tables import new_lake, write_external
@@ -62,68 +62,44 @@ def ingest_drivers(spark: SparkSession, feed_root: str) -> DataFrame:
     return _store(spark, "ingest_drivers", df, silver.SILVER, "drivers")
 
 
-class TableLoads:
-    """Loads single silver and gold tables of a warehouse from a feed, for the drops and source given."""
-
-    def __init__(self, spark: SparkSession, feed_root: str, root: str) -> None:
-        self.wh, self.feed_root, self.clock = Warehouse(spark, root), feed_root, utc_now()
-
-    def load(self, name: str, drops: list[str], data_source: str, refresh_gold: bool = False) -> None:
-        """Upsert the drops of fact feed ``name``; results can refresh the gold tables built from them too."""
-        for drop in drops:
-            validate_file_date(drop)
-        spark, staging = self.wh.spark, Staging(self.wh, self.clock)
-        rows = read_feed(spark, self.feed_root, name).where(F.col("file_date").isin(drops))
-        staged, _ = staging.fact(name, rows, data_source)
-        if refresh_gold:
-            ctx = RunContext(data_source=data_source, file_date=drops[-1], clock=self.clock)
-            dims = {n: f(read_feed(spark, self.feed_root, n), ctx) for n, f in silver.DIMENSION_CONFORM.items()}
-            staging.race_results(staged, dims)
-            staging.calculated(staged, dims, spark.createDataFrame([(d,) for d in drops], "file_date string"))
-        apply_chunk(self.wh, staging.outputs)
-        self.wh.lake.clear_staging()
-
-
-def _load_weekly(spark: SparkSession, feed_root: str, name: str, table: str) -> DataFrame:
-    """``table`` after all drops of fact feed ``name`` but the last, and then the last one alone."""
-    loads = TableLoads(spark, feed_root, new_run_dir(spark, f"load_{table}"))
-    drops = feed_drops(spark, feed_root, [name])
+def load_weekly(spark: SparkSession, feed_root: str, feed: str, *tables: str) -> Warehouse:
+    """``tables`` of a new warehouse after all drops of ``feed`` but the last, and then the last one alone."""
+    wh = Warehouse(spark, new_run_dir(spark, f"load_{tables[-1]}"))
+    drops = feed_drops(spark, feed_root, [feed])
     for part in (drops[:-1], drops[-1:]):
-        if part:
-            loads.load(name, part, DEFAULT_DATA_SOURCE, refresh_gold=table != name)
-    return loads.wh.read(table)
+        refresh_drops(wh, feed_root, part, DEFAULT_DATA_SOURCE, tables=tables)
+    return wh
 
 
 def ingest_results(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver results after every drop: in-drop dedupe on race and driver, upsert on (result_id, race_id)."""
-    return _load_weekly(spark, feed_root, "results", "results")
+    return load_weekly(spark, feed_root, "results", "results").read("results")
 
 
 def ingest_pit_stops(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver pit_stops after every drop, upserted on (race_id, driver_id, stop)."""
-    return _load_weekly(spark, feed_root, "pit_stops", "pit_stops")
+    return load_weekly(spark, feed_root, "pit_stops", "pit_stops").read("pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver lap_times after every drop, upserted on (race_id, driver_id, lap)."""
-    return _load_weekly(spark, feed_root, "lap_times", "lap_times")
+    return load_weekly(spark, feed_root, "lap_times", "lap_times").read("lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver qualifying after every drop, upserted on (qualify_id, race_id)."""
-    return _load_weekly(spark, feed_root, "qualifying", "qualifying")
+    return load_weekly(spark, feed_root, "qualifying", "qualifying").read("qualifying")
 
 
 def load_one_drop(spark: SparkSession, feed_root: str) -> DataFrame:
     """For each fact feed, load its last drop into the table of all earlier ones and report what changed."""
-    loads, reports = TableLoads(spark, feed_root, new_run_dir(spark, "load_one_drop")), []
+    wh, reports = Warehouse(spark, new_run_dir(spark, "load_one_drop")), []
     for name in silver.FACTS:
         drops = feed_drops(spark, feed_root, [name])
-        if drops[:-1]:
-            loads.load(name, drops[:-1], "history")
-        before = loads.wh.read(name).count() if drops[:-1] else 0
-        loads.load(name, drops[-1:], "update")
-        after = loads.wh.read(name)
+        refresh_drops(wh, feed_root, drops[:-1], "history", tables=[name])
+        before = wh.read(name).count() if drops[:-1] else 0
+        refresh_drops(wh, feed_root, drops[-1:], "update", tables=[name])
+        after = wh.read(name)
         updated = after.where(F.col("data_source") == "update").count()
         rows, total = read_feed(spark, feed_root, name).where(F.col("file_date") == drops[-1]).count(), after.count()
         reports.append((name, drops[-1], rows, before, updated - (total - before), total - before, total))
@@ -135,12 +111,14 @@ def load_one_drop(spark: SparkSession, feed_root: str) -> DataFrame:
 
 def missed_drop_recovery(spark: SparkSession, feed_root: str) -> DataFrame:
     """Silver results when the first drop, with all earlier history, is loaded after all others."""
-    loads = TableLoads(spark, feed_root, new_run_dir(spark, "missed_drop"))
+    wh = Warehouse(spark, new_run_dir(spark, "missed_drop"))
     drops = feed_drops(spark, feed_root, ["results"])
     for part in (drops[1:], drops[:1]):
-        if part:
-            loads.load("results", part, DEFAULT_DATA_SOURCE, refresh_gold=True)
-    return loads.wh.read("results")
+        refresh_drops(
+            wh, feed_root, part, DEFAULT_DATA_SOURCE,
+            tables=["results", "race_results", "driver_standings", "constructor_standings"],
+        )
+    return wh.read("results")
 
 
 # --------------------------------------------------------------------------- gold
@@ -148,27 +126,27 @@ def missed_drop_recovery(spark: SparkSession, feed_root: str) -> DataFrame:
 
 def race_results(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold race_results after every drop, stored partitioned by season."""
-    return _load_weekly(spark, feed_root, "results", "race_results")
+    return load_weekly(spark, feed_root, "results", "race_results").read("race_results")
 
 
 def driver_standings(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold driver standings: points, wins and rank per season and driver."""
-    return _load_weekly(spark, feed_root, "results", "driver_standings")
+    return load_weekly(spark, feed_root, "results", "race_results", "driver_standings").read("driver_standings")
 
 
 def constructor_standings(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold constructor standings: points, wins and rank per season and team."""
-    return _load_weekly(spark, feed_root, "results", "constructor_standings")
+    return load_weekly(spark, feed_root, "results", "race_results", "constructor_standings").read("constructor_standings")
 
 
 def calculated_race_results(spark: SparkSession, feed_root: str) -> DataFrame:
     """Audited top-ten scoring table after every drop."""
-    return _load_weekly(spark, feed_root, "results", "calculated_race_results")
+    return load_weekly(spark, feed_root, "results", "calculated_race_results").read("calculated_race_results")
 
 
 def reconcile_counts(spark: SparkSession, feed_root: str) -> DataFrame:
     """Per drop: staged rows of the audited merge against stored rows with the staged keys."""
-    return _load_weekly(spark, feed_root, "results", "reconcile_counts")
+    return load_weekly(spark, feed_root, "results", "calculated_race_results", "reconcile_counts").read("reconcile_counts")
 
 
 def rebuild_presentation(spark: SparkSession, feed_root: str) -> DataFrame:
@@ -206,14 +184,15 @@ def replay_diff(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = (
 def replay_latest_drop_diff(spark: SparkSession, feed_root: str) -> DataFrame:
     """Re-apply the latest results drop to the stored silver table and list what the replay changes.
 
-    Only the blocks of races that the drop touches can change, so only those
-    are read and compared.  Nothing is written back.
+    Only the races that the drop touches can change, so only those are read
+    and compared.  Nothing is written back.
     """
-    loads = TableLoads(spark, feed_root, new_run_dir(spark, "replay_latest_drop_diff"))
-    loads.load("results", drops := feed_drops(spark, feed_root, ["results"]), DEFAULT_DATA_SOURCE)
-    spec, ctx = silver.FACTS["results"], RunContext(data_source=DEFAULT_DATA_SOURCE, clock=loads.clock)
+    wh = Warehouse(spark, new_run_dir(spark, "replay_latest_drop_diff"))
+    drops = feed_drops(spark, feed_root, ["results"])
+    refresh_drops(wh, feed_root, drops, DEFAULT_DATA_SOURCE, tables=["results"])
+    spec, ctx = silver.FACTS["results"], RunContext(data_source=DEFAULT_DATA_SOURCE)
     staged = spec.stage(read_feed(spark, feed_root, "results").where(F.col("file_date") == drops[-1]), ctx)
-    stored = loads.wh.touched("results", staged)
+    stored = wh.touched("results", staged).select(*staged.columns)
     replayed = replay_upserts(stored, staged, spec.keys, None, spec.duplicate_matches)
     return replay_diff(stored, replayed).select("side", "result_id", "race_id", "driver_id", "file_date")
 

@@ -1,35 +1,25 @@
-"""The weekly refresh and the backfill: silver loads, gold refresh and reconciliation per drop.
-
-A refresh applies one drop (the weekly job) or several (catch-up) to the
-stored warehouse.  It works in three phases so a stop at any point is
-recoverable:
-
-1. **compute and stage** - every table's next state is computed from the
-   live tables and the drops' feed rows and written to staging folders;
-   nothing live is touched;
-2. **journal** - a marker lists the staged outputs of the chunk;
-3. **apply** - staged outputs replace the live partitions they cover, then
-   a done marker names the drops.
-
-A chunk that was staged but not finished is always finished first, from its
-staged files, whatever is asked for next.  Done markers give the set of
-applied drops, so no drop is applied twice and none is skipped: a drop that
-was missed can be applied after later ones, and leaves the tables as date
-order would have (see ``apply_drops``).
-
-Only partitions that a chunk touches are read and rewritten: facts by blocks
-of races, gold tables by ``race_year``.  The driver collects only drop dates
-and partition values.
+"""The warehouse, its weekly refresh and the backfill.
+
+A load applies one drop (the weekly job) or several (catch-up) to some tables.  Each table it changes
+gets new folders that hold the complete rows of the units it touches: races for facts, seasons for
+standings, everything for a dimension.  A small list says which units a load wrote, so the current rows
+of a unit are those of its newest load, and all other races or seasons keep their files.
+
+A load becomes visible with one small file, written last.  If it stops before, nothing has changed and
+the next run starts it anew; the file also records the drops, so none is applied to a table twice.
+Older loads stay readable: a table can be read as it stood after any drop.  Drops can come in any order
+(see ``apply_drops``), and each table can be refreshed without the others.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.context import RunContext, new_run_dir, utc_now, validate_file_date
@@ -39,23 +29,33 @@ from pitwall.sources.readers import read_feed
 from pitwall.sources.schemas import DIMENSIONS, FACTS, raw_schema
 from pitwall.sources.tables import new_lake
 
-# Every table a refresh writes: (layer, table name, partition columns).
+
+@dataclass(frozen=True)
+class Table:
+    """Where a table is stored, by which column a load replaces its rows (None: all of them), and its folders."""
+
+    layer: str
+    name: str
+    unit: str | None = None
+    partition_by: tuple[str, ...] = ()
+
+
 SILVER_TABLES = {
-    "circuits": (silver.SILVER, "circuits", ()),
-    "races": (silver.SILVER, "races", ("race_year",)),
-    "constructors": (silver.SILVER, "constructor", ()),
-    "drivers": (silver.SILVER, "drivers", ()),
-    **{name: (silver.SILVER, spec.table, spec.partition_by) for name, spec in silver.FACTS.items()},
+    "circuits": Table(silver.SILVER, "circuits"),
+    "races": Table(silver.SILVER, "races", partition_by=("race_year",)),
+    "constructors": Table(silver.SILVER, "constructor"),
+    "drivers": Table(silver.SILVER, "drivers"),
+    **{name: Table(silver.SILVER, spec.table, "race_id") for name, spec in silver.FACTS.items()},
 }
 GOLD_TABLES = {
-    name: (gold.GOLD, name, ("race_year",))
-    for name in ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
-}
-LOGS = {
-    "reconcile_counts": ("logs", "reconcile_counts", ("file_date",)),
-    "progress": ("logs", "progress", ("file_date",)),
+    "race_results": Table(gold.GOLD, "race_results", "race_id", ("race_year",)),
+    "driver_standings": Table(gold.GOLD, "driver_standings", "race_year", ("race_year",)),
+    "constructor_standings": Table(gold.GOLD, "constructor_standings", "race_year", ("race_year",)),
+    "calculated_race_results": Table(gold.GOLD, "calculated_race_results", "race_id"),
 }
-TABLES = {**SILVER_TABLES, **GOLD_TABLES, **LOGS}
+STANDINGS = {"driver_standings": gold.driver_standings, "constructor_standings": gold.constructor_standings}
+# In the order in which a load writes them: every table follows those it is built from.
+TABLES = {**SILVER_TABLES, **GOLD_TABLES, "reconcile_counts": Table("logs", "reconcile_counts", "file_date")}
 
 _GOLD_COLUMNS = {
     "race_results": list(gold.RACE_RESULTS_COLUMNS),
@@ -63,22 +63,9 @@ _GOLD_COLUMNS = {
     "constructor_standings": ["race_year", "team", "total_points", "wins", "rank"],
     "calculated_race_results": list(gold.CALCULATED_COLUMNS),
     "reconcile_counts": ["file_date", "staged_rows", "stored_rows", "matched"],
-    "progress": ["file_date", "results_rows", "race_results_rows"],
 }
 
 
-@dataclass
-class StagedOutput:
-    """One table's next state (or next partitions), already written to a staging folder."""
-
-    key: str
-    path: str
-    mode: str  # "replace" or "partitions"
-
-    def as_json(self) -> dict:
-        return {"key": self.key, "path": self.path, "mode": self.mode}
-
-
 def column_order(spark: SparkSession, key: str) -> list[str]:
     """Column order of a warehouse table, derived from the conform step (no data is read)."""
     if key in _GOLD_COLUMNS:
@@ -90,205 +77,240 @@ def column_order(spark: SparkSession, key: str) -> list[str]:
     return silver.DIMENSION_CONFORM[key](empty, ctx).columns
 
 
-class Warehouse:
-    """The stored silver, gold and log tables under one root, plus a journal of the drops applied to them."""
+def _of_units(rows: DataFrame, units: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose ``columns`` occur in ``units``, NULL equal to NULL."""
+    wanted = units.select(*(F.col(c).alias(f"wanted_{c}") for c in columns))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"wanted_{c}")) for c in columns))
+    return rows.join(wanted, same, "left_semi")
 
-    def __init__(self, spark: SparkSession, root: str, journal: str = "_journal") -> None:
-        self.spark, self.journal = spark, journal
-        self.lake = new_lake(spark, root)
-        self.root = self.lake.root
 
-    def _marker(self, last_drop: str, stage: str) -> str:
-        return f"{self.root}/{self.journal}/{last_drop}.{stage}"
+class Warehouse:
+    """The stored tables under one root, and the record of the loads that wrote them."""
 
-    def read(self, key: str) -> DataFrame | None:
-        """A stored table with its columns in table order, or None if it was never written."""
-        layer, table, _ = TABLES[key]
-        df = self.lake.read(layer, table)
-        return None if df is None else df.select(*column_order(self.spark, key))
-
-    def touched(self, key: str, staged: DataFrame, like: DataFrame | None = None) -> DataFrame | None:
-        """The stored rows in the partitions that ``staged`` touches, opened by path; None if there are none."""
-        layer, table, (column,) = TABLES[key]
-        if not self.lake.exists(layer, table):
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.lake = spark, new_lake(spark, root)
+        self.root = self.lake.root
+        self._finished: dict[int, dict] = {}
+
+    # ------------------------------------------------------------------ record of loads
+    def _record(self, last: int, state: str) -> str:
+        return f"{self.root}/_loads/{last:09d}.{state}"
+
+    def _recorded(self) -> list[tuple[int, str]]:
+        """Last number and state of every load that was ever begun, in order."""
+        fs, path = self.lake._fs(f"{self.root}/_loads")
+        names = [s.getPath().getName().split(".") for s in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted((int(name[0]), name[1]) for name in names if name[-1] in ("begun", "done"))
+
+    def loads(self) -> list[dict]:
+        """Every finished load: its first number, drops (each has the next number), tables and row counts."""
+        for number, state in self._recorded():
+            if state == "done" and number not in self._finished:
+                self._finished[number] = json.loads(self.lake.read_text(self._record(number, state)))
+        return [self._finished[number] for number in sorted(self._finished)]
+
+    def begin(self, drops: Sequence[str]) -> int:
+        """Reserve a number for each drop; those of a load that stops half-way are never used again."""
+        first = 1 + max((n for n, _ in self._recorded()), default=0)
+        self.lake.write_text(self._record(first + len(drops) - 1, "begun"), json.dumps({"drops": list(drops)}))
+        return first
+
+    def commit(self, first: int, drops: Sequence[str], tables: Sequence[str], rows: dict[str, int] | None = None) -> None:
+        """Make a load visible in all its tables at once."""
+        entry = {"first": first, "drops": list(drops), "tables": list(tables), "rows": rows or {}}
+        self.lake.write_text(self._record(first + len(drops) - 1, "done"), json.dumps(entry))
+
+    def numbers(self, key: str) -> dict[int, str]:
+        """The loads that a table consists of: number and drop, in the order in which they were applied."""
+        return {
+            load["first"] + i: drop for load in self.loads() if key in load["tables"] for i, drop in enumerate(load["drops"])
+        }
+
+    def completed(self, key: str | None = None) -> set[str]:
+        """The drops that have been applied to a table, or to every table if none is given."""
+        return set.intersection(*(set(self.numbers(k).values()) for k in ([key] if key else TABLES)))
+
+    # ------------------------------------------------------------------ rows
+    def _folder(self, key: str) -> str:
+        return self.lake.path(TABLES[key].layer, TABLES[key].name)
+
+    def _units(self, key: str, numbers: list[int]) -> DataFrame:
+        """The newest of the given loads for each unit."""
+        unit = TABLES[key].unit
+        listed = self.lake.read("units", key).where(F.col("load").isin(numbers))
+        return listed.groupBy(unit).agg(F.max("load").alias("load"))
+
+    def stored(self, key: str, until: int | None = None) -> DataFrame | None:
+        """Current rows with all stored columns, or those right after load ``until``; None without a load."""
+        numbers = [n for n in self.numbers(key) if until is None or n <= until]
+        if not numbers:
             return None
-        like = staged if like is None else like
-        values = [r[0] for r in silver.with_block(staged, column).select(column).distinct().collect()]
-        rows = self.lake.read_partitions(layer, table, silver.with_block(like, column).schema, column, values)
-        return None if rows is None else rows.select(*like.columns)
-
-    def _markers(self, stage: str) -> list[str]:
-        fs, p = self.lake._fs(f"{self.root}/{self.journal}")
-        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-        return sorted(n[: -len(stage) - 1] for n in names if n.endswith(f".{stage}"))
-
-    def completed_chunks(self) -> list[dict]:
-        """The markers of all chunks that were applied in full."""
-        return [self.read_marker(last, "done") for last in self._markers("done")]
-
-    def completed(self) -> set[str]:
-        """Every drop that has been applied in full."""
-        return {drop for chunk in self.completed_chunks() for drop in chunk["drops"]}
-
-    def unfinished(self) -> list[dict]:
-        """Chunks that were staged but not marked done."""
-        done = set(self._markers("done"))
-        return [self.read_marker(last, "staged") for last in self._markers("staged") if last not in done]
+        table, rows = TABLES[key], self.lake.read(TABLES[key].layer, TABLES[key].name)
+        if table.unit is None:
+            ends = {load["first"] + len(load["drops"]) - 1 for load in self.loads()}
+            return rows.where(F.col("load") == max(ends & set(numbers)))
+        return _of_units(rows.where(F.col("load").isin(numbers)), self._units(key, numbers), [table.unit, "load"])
 
-    def write_marker(self, last_drop: str, stage: str, payload: dict) -> None:
-        """Record a journal entry as one small JSON file, written atomically."""
-        self.lake.write_text(self._marker(last_drop, stage), json.dumps(payload))
-
-    def read_marker(self, last_drop: str, stage: str) -> dict | None:
-        text = self.lake.read_text(self._marker(last_drop, stage))
-        return None if text is None else json.loads(text)
-
-
-# --------------------------------------------------------------------------- compute and stage
-
-
-class Staging:
-    """The next states of tables, computed from the live ones and written beside them."""
-
-    def __init__(self, wh: Warehouse, clock: dt.datetime) -> None:
-        self.wh, self.clock = wh, clock
-        self.outputs: dict[str, StagedOutput] = {}
+    def read(self, key: str, until: int | None = None) -> DataFrame | None:
+        """A stored table with its columns in table order, or None if it was never written."""
+        rows = self.stored(key, until)
+        return None if rows is None else rows.select(*column_order(self.spark, key))
 
-    def put(self, key: str, df: DataFrame, mode: str = "partitions") -> DataFrame:
-        """Write a table's next state to a staging folder and return it read back."""
-        path = self.wh.lake.staging_path()
-        df.write.mode("errorifexists").parquet(path)
-        self.outputs[key] = StagedOutput(key, path, mode)
-        return self.wh.spark.read.schema(df.schema).parquet(path)
+    def touched(self, key: str, changed: DataFrame) -> DataFrame | None:
+        """The stored rows of the units that occur in ``changed``; only folders that hold some are opened."""
+        numbers, unit = list(self.numbers(key)), TABLES[key].unit
+        if not numbers:
+            return None
+        newest = _of_units(self._units(key, numbers), changed.select(unit).distinct(), [unit])
+        found = newest.agg(F.collect_set("load").alias("loads"), F.min(unit).alias("low"), F.max(unit).alias("high")).first()
+        if not found.loads:
+            return None
+        rows = self.lake.read(TABLES[key].layer, TABLES[key].name).where(F.col("load").isin(found.loads))
+        # Rows are sorted by unit in their files, so the range skips most of them.
+        rows = rows.where(F.col(unit).between(found.low, found.high) | F.col(unit).isNull())
+        return _of_units(rows, newest, [unit, "load"]).drop("load")
 
-    def fact(self, name: str, rows: DataFrame, data_source: str) -> tuple[DataFrame, DataFrame | None]:
-        """Upsert the raw ``rows`` of one or more drops into silver ``name``.
+    def put(self, key: str, rows: DataFrame, numbers: range) -> DataFrame:
+        """Write the complete rows of some units as part of a load that is not visible yet, and return them read back.
 
-        Returns the staged silver rows and the stored rows they were applied to.
+        ``numbers`` are those of the load's drops; rows that name none belong to the last.
         """
-        spec = silver.FACTS[name]
-        ctx = RunContext(data_source=data_source, file_date=None, clock=self.clock)
-        staged = self.wh.lake.stage(spec.stage(rows, ctx))
-        scope = self.wh.touched(name, staged)
-        self.put(name, apply_drops(scope, staged, spec.keys, "file_date", spec.duplicate_matches))
-        return staged, scope
+        table = TABLES[key]
+        if "load" not in rows.columns:
+            rows = rows.withColumn("load", F.lit(numbers[-1]))
+        self._write(rows, table.layer, table.name, table.partition_by, table.unit)
+        written = self.lake.read(table.layer, table.name).where(F.col("load").between(numbers[0], numbers[-1]))
+        if table.unit is not None:
+            self._write(written.select(table.unit, "load").distinct(), "units", key)
+        return written
+
+    def _write(
+        self, rows: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), unit: str | None = None
+    ) -> None:
+        if self.lake.stored_schema(layer, name) is None:
+            self.lake._save_schema(rows, layer, name)
+        order = list(dict.fromkeys([*partition_by, *([unit] if unit else [])]))
+        if order:
+            rows = rows.hint("rebalance", *order[:1]).sortWithinPartitions("load", *order)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load", *partition_by).parquet(
+            self.lake.path(layer, name)
+        )
 
-    def race_results(self, staged_results: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame | None]:
-        """Upsert the drops' results into gold race_results and recompute the standings of the touched seasons.
 
-        Returns the joined rows and the stored rows they were applied to.
-        """
-        joined = self.wh.lake.stage(gold.star_join(
-            staged_results, dims["races"], dims["circuits"], dims["drivers"], dims["constructors"], self.clock
+# --------------------------------------------------------------------------- one load
+
+
+class Load:
+    """Applies some drops to some tables of a warehouse; ``feed`` gives the raw rows of a dataset by name."""
+
+    def __init__(
+        self, wh: Warehouse, feed: Callable[[str], DataFrame], drops: Sequence[str], tables: Sequence[str],
+        data_source: str = "", clock: dt.datetime | None = None,
+    ) -> None:
+        self.wh, self.feed, self.drops, self.tables = wh, feed, list(drops), list(tables)
+        self.data_source, self.clock = data_source, clock or utc_now()
+        self.written: dict[str, DataFrame] = {}
+
+    def run(self, rows: dict[str, int] | None = None) -> None:
+        """Write every table's new rows, then make them visible together."""
+        first = self.wh.begin(self.drops)
+        self.numbers = range(first, first + len(self.drops))
+        for key in TABLES:
+            if key in self.tables:
+                self.written[key] = self.wh.put(key, self._rows(key), self.numbers).drop("load")
+        self.wh.commit(first, self.drops, self.tables, rows)
+        self.wh.lake.clear_staging()
+
+    def _rows(self, key: str) -> DataFrame:
+        """The new rows of a table, complete for every unit that the drops touch."""
+        if key in DIMENSIONS:
+            return self._conformed(key)
+        if key in FACTS:
+            spec, rows = silver.FACTS[key], self.results if key == "results" else self._staged(key)
+            return apply_drops(self.wh.touched(key, rows), rows, spec.keys, "file_date", spec.duplicate_matches)
+        if key == "race_results":
+            return apply_drops(self.wh.touched(key, self.joined), self.joined, gold.RACE_RESULTS_KEYS, "file_date")
+        if key in STANDINGS:
+            return STANDINGS[key](self.seasons, "load")
+        if key == "calculated_race_results":
+            before = self.wh.touched(key, self.scored)
+            return gold.replay_calculated(gold.newest(self.scored, before), self.clock, before)
+        merged = self.written.get("calculated_race_results")
+        if merged is None:
+            merged = self.wh.touched("calculated_race_results", self.scored)
+        drops = self.wh.spark.createDataFrame([(d,) for d in self.drops], "file_date string")
+        return gold.reconcile_counts(self.scored, drops, merged)
+
+    def _conformed(self, key: str) -> DataFrame:
+        """A dimension as this load has written it, or as it would."""
+        if key in self.written:
+            return self.written[key]
+        # Dimensions are replaced in full, and carry the latest drop that the table knows.
+        latest = max({*self.drops, *self.wh.completed(key)})
+        ctx = RunContext(data_source=self.data_source, file_date=latest, clock=self.clock)
+        return silver.DIMENSION_CONFORM[key](self.feed(key), ctx)
+
+    def _staged(self, name: str) -> DataFrame:
+        """The drops' rows of a fact feed as silver rows."""
+        ctx = RunContext(data_source=self.data_source, clock=self.clock)
+        return silver.FACTS[name].stage(self.feed(name).where(F.col("file_date").isin(self.drops)), ctx)
+
+    @cached_property
+    def results(self) -> DataFrame:
+        """The drops' results, written once for all tables that are built from them."""
+        return self.wh.lake.stage(self._staged("results"))
+
+    @cached_property
+    def joined(self) -> DataFrame:
+        """The drops' results with race, circuit, driver and team."""
+        return self.wh.lake.stage(gold.star_join(
+            self.results, *map(self._conformed, ("races", "circuits", "drivers", "constructors")), self.clock
         ))
-        scope = self.wh.touched("race_results", joined)
-        seasons = self.put("race_results", apply_drops(scope, joined, gold.RACE_RESULTS_KEYS, "file_date"))
-        self.put("driver_standings", gold.driver_standings(seasons))
-        self.put("constructor_standings", gold.constructor_standings(seasons))
-        return joined, scope
-
-    def calculated(self, staged_results: DataFrame, dims: dict[str, DataFrame], drops: DataFrame) -> None:
-        """Audited top-ten merge; the staged rows of each drop are counted against the merged table."""
-        staged = self.wh.lake.stage(
-            gold.stage_calculated(staged_results, dims["races"], dims["drivers"], dims["constructors"])
+
+    @cached_property
+    def seasons(self) -> DataFrame:
+        """Rows of race_results in the touched seasons, as they stood after each drop that touched them (``load``)."""
+        if "race_results" not in self.tables:
+            # The drops are in race_results already.
+            rows = self.wh.read("race_results")
+            touched = rows.where(F.col("file_date").isin(self.drops)).select("race_year").distinct()
+            return _of_units(rows, touched, ["race_year"]).withColumn("load", F.lit(self.numbers[-1]))
+        years = [r.race_year for r in self.joined.select("race_year").distinct().collect()]
+        before = self.wh.read("race_results")
+        if before is not None:
+            before = before.where(F.col("race_year").isin(years))
+        numbered = self.wh.spark.createDataFrame(
+            list(zip(self.drops, self.numbers)), "file_date string, load int"
         )
-        scope = self.wh.touched("calculated_race_results", staged, gold.replay_calculated(staged, self.clock))
-        merged = self.put(
-            "calculated_race_results", gold.replay_calculated(gold.newest(staged, scope), self.clock, scope)
+        return self.wh.lake.stage(gold.after_each_drop(self.joined, before, numbered))
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """The drops' top-ten finishers with their points on the common scale."""
+        return self.wh.lake.stage(
+            gold.stage_calculated(self.results, *map(self._conformed, ("races", "drivers", "constructors")))
         )
-        self.put("reconcile_counts", gold.reconcile_counts(staged, drops, merged))
-
-
-def _rows_before(wh: Warehouse, column: str) -> int:
-    """A table's row count after the drops applied so far, from the progress log (no table scan)."""
-    log = wh.read("progress")
-    return 0 if log is None else int(log.agg(F.max(column)).first()[0] or 0)
-
-
-def _new_row_counts(scope: DataFrame | None, staged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Per drop, the rows it adds to the table: NULL keys, and keys seen for the first time."""
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    rows = staged.select(*keys, "file_date")
-    null_keyed = rows.where(any_null).select("file_date")
-    keyed = rows.where(~any_null)
-    if scope is not None:
-        keyed = keyed.join(scope.select(*keys), list(keys), "left_anti")
-    first = F.min("file_date").over(Window.partitionBy(*keys))
-    first_seen = keyed.withColumn("__first", first).where(F.col("file_date") == F.col("__first")).select("file_date")
-    return null_keyed.union(first_seen).groupBy("file_date").agg(F.count(F.lit(1)).alias("added"))
-
-
-def _running_counts(before: int, added: DataFrame, drops: DataFrame, name: str) -> DataFrame:
-    per_drop = drops.join(added, "file_date", "left").withColumn("added", F.coalesce("added", F.lit(0)))
-    w = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_drop.select("file_date", (F.lit(before) + F.sum("added").over(w)).cast("bigint").alias(name))
-
-
-def stage_chunk(
-    wh: Warehouse, feed_root: str, drops: list[str], data_source: str, clock: dt.datetime
-) -> dict[str, StagedOutput]:
-    """Compute every table's next state for ``drops`` and write it to staging folders."""
-    spark, staging = wh.spark, Staging(wh, clock)
-    # Dimensions are replaced in full, and carry the latest drop that the warehouse knows.
-    ctx = RunContext(data_source=data_source, file_date=max({*drops, *wh.completed()}), clock=clock)
-    dims = {
-        name: staging.put(name, silver.DIMENSION_CONFORM[name](read_feed(spark, feed_root, name), ctx), "replace")
-        for name in DIMENSIONS
-    }
-    drop_list = spark.createDataFrame([(d,) for d in drops], "file_date STRING")
-    changes = {
-        name: staging.fact(name, read_feed(spark, feed_root, name).where(F.col("file_date").isin(drops)), data_source)
-        for name in FACTS
-    }
-    results, results_before = changes["results"]
-    joined, joined_before = staging.race_results(results, dims)
-    staging.calculated(results, dims, drop_list)
-    added = {
-        "results_rows": _new_row_counts(results_before, results, silver.FACTS["results"].keys),
-        "race_results_rows": _new_row_counts(joined_before, joined, gold.RACE_RESULTS_KEYS),
-    }
-    counts = [_running_counts(_rows_before(wh, name), rows, drop_list, name) for name, rows in added.items()]
-    staging.put("progress", counts[0].join(counts[1], "file_date"))
-    return staging.outputs
-
-
-# --------------------------------------------------------------------------- apply
-
-
-def apply_chunk(wh: Warehouse, staged: dict[str, StagedOutput]) -> None:
-    """Copy staged outputs into the live tables; re-running it gives the same state."""
-    for key in TABLES:
-        if key in staged:
-            layer, table, part = TABLES[key]
-            rows = wh.spark.read.parquet(staged[key].path)
-            for column in part:
-                rows = silver.with_block(rows, column)
-            wh.lake.write_staged(rows, layer, table, part, dynamic=staged[key].mode == "partitions")
-
-
-def finish_chunks(wh: Warehouse) -> None:
-    """Apply every chunk that an earlier run staged but did not finish."""
-    for marker in wh.unfinished():
-        apply_chunk(wh, {k: StagedOutput(**v) for k, v in marker["outputs"].items()})
-        wh.write_marker(marker["drops"][-1], "done", {k: v for k, v in marker.items() if k != "outputs"})
 
 
-def refresh_drops(
-    wh: Warehouse, feed_root: str, drops: list[str], data_source: str = "", clock: dt.datetime | None = None
+def apply_to(
+    wh: Warehouse, feed: Callable[[str], DataFrame], drops: Sequence[str], tables: Sequence[str] = tuple(TABLES),
+    data_source: str = "", clock: dt.datetime | None = None,
 ) -> None:
-    """Apply those of ``drops`` that have not been applied yet: stage, journal, apply, mark done."""
+    """Apply to each of ``tables`` those of ``drops`` that it does not have yet."""
     for drop in drops:
         validate_file_date(drop)
-    finish_chunks(wh)
-    drops = sorted({*drops} - wh.completed())
-    if not drops:
-        return
-    staged = stage_chunk(wh, feed_root, drops, data_source, clock or utc_now())
-    wh.write_marker(drops[-1], "staged", {"drops": drops, "outputs": {k: v.as_json() for k, v in staged.items()}})
-    finish_chunks(wh)
-    wh.lake.clear_staging()
+    missing = {key: tuple(sorted({*drops} - wh.completed(key))) for key in tables}
+    for todo in sorted({*missing.values()}):
+        if todo:
+            Load(wh, feed, todo, [key for key in tables if missing[key] == todo], data_source, clock).run()
+
+
+def refresh_drops(
+    wh: Warehouse, feed_root: str, drops: Sequence[str], data_source: str = "", clock: dt.datetime | None = None,
+    tables: Sequence[str] = tuple(TABLES),
+) -> None:
+    """Apply drops of a feed folder to ``tables``; see :func:`apply_to`."""
+    apply_to(wh, lambda name: read_feed(wh.spark, feed_root, name), drops, tables, data_source, clock)
 
 
 def weekly_refresh(
@@ -321,13 +343,12 @@ def backfill_drops(
     spark: SparkSession, feed_root: str, warehouse_root: str, chunk_size: int = 1, data_source: str = "",
     clock: dt.datetime | None = None, stop_after_chunks: int | None = None,
 ) -> Warehouse:
-    """Apply every drop of the feed in date order, ``chunk_size`` drops per refresh, resuming after a stop.
+    """Apply every drop of the feed in date order, ``chunk_size`` drops per load, resuming after a stop.
 
     Completed drops are skipped; ``stop_after_chunks`` stops early (to
     exercise resumption).  Any chunk size gives the same final tables.
     """
     wh = Warehouse(spark, warehouse_root)
-    finish_chunks(wh)
     done = wh.completed()
     todo = [d for d in feed_drops(spark, feed_root) if d not in done]
     for i, start in enumerate(range(0, len(todo), chunk_size)):
@@ -342,13 +363,24 @@ def table_counts(wh: Warehouse) -> DataFrame:
     rows = []
     for key in [*SILVER_TABLES, *GOLD_TABLES]:
         df = wh.read(key)
-        rows.append((TABLES[key][1], 0 if df is None else df.count()))
+        rows.append((TABLES[key].name, 0 if df is None else df.count()))
     return wh.spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
 
 
 def progress(wh: Warehouse) -> DataFrame:
-    """Silver results and gold race_results row counts right after each completed drop."""
-    return wh.read("progress")
+    """Rows of silver results and gold race_results right after each drop, counted in the stored tables.
+
+    An upsert never removes a row and adds copies only for a new key, so a
+    table held after a drop what that drop or an earlier one first delivered.
+    """
+    drops = wh.spark.createDataFrame([(d,) for d in sorted(wh.completed())], "file_date string")
+    until = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for key in ("results", "race_results"):
+        added = wh.stored(key).groupBy(F.col("first_date").alias("file_date")).agg(F.count("*").alias("added"))
+        drops = drops.join(added, "file_date", "left").withColumn(
+            f"{key}_rows", F.coalesce(F.sum("added").over(until), F.lit(0)).cast("bigint")
+        ).drop("added")
+    return drops
 
 
 def weekly_refresh_job(spark: SparkSession, feed_root: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.context import new_run_dir
-from pitwall.plans import gold
-from pitwall.plans.jobs import TableLoads
-from pitwall.plans.refresh import feed_drops
+from pitwall.plans.refresh import STANDINGS, Warehouse, feed_drops, refresh_drops
 from pitwall.plans.replay import DEFAULT_DATA_SOURCE, Replay
 
 
@@ -104,18 +104,13 @@ def compare_standings(stored: DataFrame, recomputed: DataFrame, table: str) -> D
 
 def incremental_standings_check(spark: SparkSession, feed_root: str) -> DataFrame:
     """Whether the stored standings, refreshed with each drop, equal a full recompute from race_results."""
-    loads = TableLoads(spark, feed_root, new_run_dir(spark, "standings_check"))
+    wh, tables = Warehouse(spark, new_run_dir(spark, "standings_check")), ["race_results", *STANDINGS]
     drops = feed_drops(spark, feed_root, ["results"])
     # All history first, then the latest drops one by one.
     for part in (drops[:-3], *([d] for d in drops[-3:])):
-        if part:
-            loads.load("results", part, DEFAULT_DATA_SOURCE, refresh_gold=True)
-    races = loads.wh.read("race_results")
-    return compare_standings(
-        loads.wh.read("driver_standings"), gold.driver_standings(races), "driver_standings"
-    ).unionByName(compare_standings(
-        loads.wh.read("constructor_standings"), gold.constructor_standings(races), "constructor_standings"
-    ))
+        refresh_drops(wh, feed_root, part, DEFAULT_DATA_SOURCE, tables=tables)
+    races = wh.read("race_results")
+    return reduce(DataFrame.unionByName, (compare_standings(wh.read(k), f(races), k) for k, f in STANDINGS.items()))
 
 
 QUALIFYING_PROGRESSION_SQL = """

@@ -6,7 +6,7 @@ results are first deduplicated on race and driver within their drop.
 :func:`replay_fact` applies any number of drops in one set-based pass and
 gives the table as it stands after the last of them.  The weekly refresh
 (:mod:`pitwall.plans.refresh`) uses the same specs against the stored
-table, restricted to the partitions (races) a drop touches.
+table, restricted to the races a drop touches.
 """
 
 from __future__ import annotations
@@ -87,14 +87,6 @@ DIMENSION_CONFORM: dict[str, Callable[[DataFrame, RunContext], DataFrame]] = {
     "drivers": conform_drivers,
 }
 
-# Silver table name and partition column of each dimension.
-DIMENSION_TABLES: dict[str, tuple[str, tuple[str, ...]]] = {
-    "circuits": ("circuits", ()),
-    "races": ("races", ("race_year",)),
-    "constructors": ("constructor", ()),
-    "drivers": ("drivers", ()),
-}
-
 
 # --------------------------------------------------------------------------- facts
 
@@ -182,18 +174,6 @@ def conform_qualifying(raw: DataFrame, ctx: RunContext) -> DataFrame:
     return df.select(*[c for c in df.columns if c != "file_date"], "file_date")
 
 
-#: Races in a folder of the fact tables.  One folder a race would mean a tiny file for each; a weekly
-#: drop's few races lie together, and the others in their folder are copied unchanged.
-RACES_PER_BLOCK = 500
-
-
-def with_block(df: DataFrame, column: str = "race_block") -> DataFrame:
-    """``df`` with ``race_block``, by which fact tables are stored, if that is the column asked for."""
-    if column != "race_block" or column in df.columns:
-        return df
-    return df.withColumn("race_block", F.floor(F.col("race_id") / RACES_PER_BLOCK).cast("int"))
-
-
 @dataclass(frozen=True)
 class FactSpec:
     """How one fact feed becomes its silver table."""
@@ -201,10 +181,9 @@ class FactSpec:
     name: str
     table: str
     keys: tuple[str, ...]
-    partition_by: tuple[str, ...]
     conform: Callable[[DataFrame, RunContext], DataFrame]
     dedupe: Callable[[DataFrame], DataFrame] | None = None
-    # What a drop with several rows for an already stored key means: "error" or "first".
+    # Whether several rows of one drop for a stored key are an "error", or only if they are not "equal".
     duplicate_matches: str = "error"
 
     def stage(self, raw: DataFrame, ctx: RunContext) -> DataFrame:
@@ -214,18 +193,11 @@ class FactSpec:
 
 
 FACTS: dict[str, FactSpec] = {
-    "results": FactSpec(
-        "results", "results", ("result_id", "race_id"), ("race_block",), conform_results, dedupe_results
-    ),
-    "pit_stops": FactSpec(
-        "pit_stops", "pit_stops", ("race_id", "driver_id", "stop"), ("race_block",), conform_pit_stops
-    ),
-    "lap_times": FactSpec(
-        "lap_times", "lap_times", ("race_id", "driver_id", "lap"), ("race_block",), conform_lap_times
-    ),
+    "results": FactSpec("results", "results", ("result_id", "race_id"), conform_results, dedupe_results),
+    "pit_stops": FactSpec("pit_stops", "pit_stops", ("race_id", "driver_id", "stop"), conform_pit_stops),
+    "lap_times": FactSpec("lap_times", "lap_times", ("race_id", "driver_id", "lap"), conform_lap_times),
     "qualifying": FactSpec(
-        "qualifying", "qualifying", ("qualify_id", "race_id"), ("race_block",), conform_qualifying,
-        duplicate_matches="first",
+        "qualifying", "qualifying", ("qualify_id", "race_id"), conform_qualifying, duplicate_matches="equal"
     ),
 }
 

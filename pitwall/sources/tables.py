@@ -12,8 +12,9 @@ import json
 import os
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -274,7 +275,10 @@ class Lake:
         touched = current.where(hit).select(*partition_by).distinct()
         if touched.isEmpty():
             return
-        scope = current.join(touched, list(partition_by), "left_semi")
+        # A NULL partition value is a partition like any other.
+        named = touched.select(*(F.col(c).alias(f"touched_{c}") for c in partition_by))
+        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"touched_{c}")) for c in partition_by))
+        scope = current.join(named, same, "left_semi")
         staged = self.stage(change(scope).select(*schema.fieldNames()))
         before = {tuple(r) for r in touched.collect()}
         after = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitwall.functions.shipping import ship_by_value
-from pitwall.plans.silver import with_block
 from pitwall.sources.tables import Lake, new_lake
 
 ship_by_value(__name__)

@@ -96,6 +96,6 @@ def test_season_standings_rank_points_then_wins(spark):
 def test_repeated_matches_collapse_when_asked(spark):
     stored = spark.createDataFrame([(1, "a", "d1")], SCHEMA)
     source = spark.createDataFrame([(1, "b", "d2"), (1, "b", "d2"), (2, "c", "d2"), (2, "c", "d2")], SCHEMA)
-    out = rows(replay_upserts(stored, source, ["k"], "file_date", duplicate_matches="first"))
+    out = rows(replay_upserts(stored, source, ["k"], "file_date", duplicate_matches="equal"))
     # a stored key re-sent twice in one drop keeps one row; a new key's repeats are all inserted
     assert out == sorted([(1, "b", "d2"), (2, "c", "d2"), (2, "c", "d2")], key=repr)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.context import validate_file_date
+from pitwall.operators.upsert import apply_drops
 from pitwall.plans import gold, refresh
 from pitwall.plans.replay import Replay
+from pitwall.sources.readers import read_feed
 from tests.helpers import rows_of_spark
 
 CLOCK = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -57,44 +61,27 @@ def test_chunked_resume_equals_single_pass(spark, small_feed, tmp_path):
     )
 
 
-def test_interrupted_apply_is_redone(spark, small_feed, tmp_path, monkeypatch):
-    root = str(tmp_path / "wh")
-    drops = refresh.feed_drops(spark, small_feed)
-    calls = {"n": 0}
-    real = refresh.apply_chunk
+def test_stopped_load_changes_nothing_and_is_redone(spark, small_feed, tmp_path, monkeypatch):
+    """A load that stops after writing some tables, or all of them, is invisible; the next run may ask for other drops."""
+    root, drops = str(tmp_path / "wh"), refresh.feed_drops(spark, small_feed)
+    refresh.refresh_drops(refresh.Warehouse(spark, root), small_feed, drops[:2], clock=CLOCK)
+    before = _state(refresh.Warehouse(spark, root))
+    real_put, real_commit = refresh.Warehouse.put, refresh.Warehouse.commit
 
-    def failing(wh, staged):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            # stop after the silver tables of the second chunk were written
-            partial = {k: v for k, v in staged.items() if k in refresh.SILVER_TABLES}
-            real(wh, partial)
+    def put(self, key, *args):
+        if key == "driver_standings":
             raise RuntimeError("stopped")
-        real(wh, staged)
-
-    monkeypatch.setattr(refresh, "apply_chunk", failing)
-    with pytest.raises(RuntimeError):
-        refresh.backfill_drops(spark, small_feed, root, chunk_size=4, clock=CLOCK)
-    monkeypatch.setattr(refresh, "apply_chunk", real)
-    resumed = refresh.backfill_drops(spark, small_feed, root, chunk_size=4, clock=CLOCK)
-    once = refresh.backfill_drops(spark, small_feed, str(tmp_path / "once"), chunk_size=4, clock=CLOCK)
-    assert _state(resumed) == _state(once)
-    assert refresh.Warehouse(spark, root).completed() == set(drops)
-
-
-def test_stopped_chunk_is_finished_before_other_work(spark, small_feed, tmp_path, monkeypatch):
-    """A chunk stopped between its tables is completed, though the next run asks for other drops in other chunks."""
-    root, drops = str(tmp_path / "wh"), refresh.feed_drops(spark, small_feed)
-    real = refresh.apply_chunk
+        return real_put(self, key, *args)
 
-    def stop_half_way(wh, staged):
-        real(wh, {k: v for k, v in staged.items() if k in refresh.SILVER_TABLES})
+    def commit(self, *args):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(refresh, "apply_chunk", stop_half_way)
-    with pytest.raises(RuntimeError):
-        refresh.refresh_drops(refresh.Warehouse(spark, root), small_feed, drops[:3], clock=CLOCK)
-    monkeypatch.setattr(refresh, "apply_chunk", real)
+    for name, stop, real in (("put", put, real_put), ("commit", commit, real_commit)):
+        monkeypatch.setattr(refresh.Warehouse, name, stop)
+        with pytest.raises(RuntimeError):
+            refresh.refresh_drops(refresh.Warehouse(spark, root), small_feed, drops[2:9], clock=CLOCK)
+        monkeypatch.setattr(refresh.Warehouse, name, real)
+        assert _state(refresh.Warehouse(spark, root)) == before
     resumed = refresh.backfill_drops(spark, small_feed, root, chunk_size=1000, clock=CLOCK)
     once = refresh.backfill_drops(spark, small_feed, str(tmp_path / "once"), chunk_size=1000, clock=CLOCK)
     assert resumed.completed() == set(drops)
@@ -114,11 +101,35 @@ def test_missed_drop_is_applied_after_later_ones(spark, small_feed, tmp_path):
     assert _state(refresh.weekly_refresh(spark, small_feed, root, drops[0], clock=CLOCK)) == before
 
 
-def test_counts_come_from_the_stored_tables(spark, small_feed, tmp_path):
-    wh = refresh.backfill_drops(spark, small_feed, str(tmp_path / "wh"), chunk_size=1000, clock=CLOCK)
-    counts = {r.table_name: r.rows for r in refresh.table_counts(wh).collect()}
-    season = wh.read("race_results").groupBy("race_year").count().orderBy("race_year").first()
-    wh.lake.drop_partitions("presentation", "race_results", "race_year", [season.race_year])
-    after = {r.table_name: r.rows for r in refresh.table_counts(wh).collect()}
-    assert after == counts | {"race_results": counts["race_results"] - season["count"]}
-    assert not any((tmp_path / "wh" / "_staging").glob("*"))
+def test_loading_one_race_writes_only_its_rows(spark, small_feed, tmp_path):
+    wh, drops = refresh.Warehouse(spark, str(tmp_path / "wh")), refresh.feed_drops(spark, small_feed, ["lap_times"])
+    for part in (drops[:-1], drops[-1:]):
+        refresh.refresh_drops(wh, small_feed, part, tables=["lap_times"])
+    last = max(wh.numbers("lap_times"))
+    written = spark.read.parquet(f"{wh.root}/processed/lap_times/load={last}")
+    late = read_feed(spark, small_feed, "lap_times").where(f"file_date = '{drops[-1]}'")
+    races = {r.raceId for r in late.select("raceId").distinct().collect()}
+    assert {r.race_id for r in written.select("race_id").distinct().collect()} == races
+    assert written.count() == wh.read("lap_times").where(F.col("race_id").isin(*races)).count()
+
+
+def test_any_order_of_drops_gives_the_same_table(spark):
+    """Three drops in which keys repeat, go missing and come back, applied one by one in every order."""
+    schema = "k INT, v STRING, file_date STRING"
+    drops = {
+        "d1": [(1, "a", "d1"), (1, "b", "d1"), (2, "c", "d1"), (None, "n", "d1"), (5, "s", "d1")],
+        "d2": [(1, "e", "d2"), (3, "f", "d2"), (3, "g", "d2"), (None, "n", "d2"), (5, "s", "d2"), (5, "s", "d2")],
+        "d3": [(2, "h", "d3"), (3, "i", "d3"), (4, "j", "d3"), (4, "j", "d3")],
+    }
+    states = set()
+    for order in itertools.permutations(drops):
+        stored = None
+        for drop in order:
+            state = apply_drops(stored, spark.createDataFrame(drops[drop], schema), ["k"], "file_date", "equal")
+            stored = spark.createDataFrame(state.collect(), state.schema)
+        states.add(tuple(rows_of_spark(stored)))
+    # Key 1 came twice at first, and with differing values: that is an error only once an older drop has it.
+    assert states == {tuple(sorted([
+        (1, "e", "d2", "d1"), (1, "e", "d2", "d1"), (2, "h", "d3", "d1"), (3, "i", "d3", "d2"), (3, "i", "d3", "d2"),
+        (4, "j", "d3", "d3"), (4, "j", "d3", "d3"), (5, "s", "d2", "d1"), (None, "n", "d1", "d1"), (None, "n", "d2", "d2"),
+    ], key=repr))}
