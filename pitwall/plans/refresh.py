@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -182,7 +183,7 @@ class Warehouse:
         written = self.lake.read(table.layer, table.name).where(F.col("load").between(numbers[0], numbers[-1]))
         if table.unit is not None:
             self._write(written.select(table.unit, "load").distinct(), "units", key)
-        return written
+        return written.drop("load")
 
     def _write(
         self, rows: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), unit: str | None = None
@@ -209,15 +210,19 @@ class Load:
     ) -> None:
         self.wh, self.feed, self.drops, self.tables = wh, feed, list(drops), list(tables)
         self.data_source, self.clock = data_source, clock or utc_now()
-        self.written: dict[str, DataFrame] = {}
+        self.written: dict[str, Future[DataFrame]] = {}
 
     def run(self, rows: dict[str, int] | None = None) -> None:
         """Write every table's new rows, then make them visible together."""
         first = self.wh.begin(self.drops)
         self.numbers = range(first, first + len(self.drops))
-        for key in TABLES:
-            if key in self.tables:
-                self.written[key] = self.wh.put(key, self._rows(key), self.numbers).drop("load")
+        # Small tables would leave most of a cluster idle, so several are written at a time.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for key in TABLES:
+                if key in self.tables:
+                    self.written[key] = pool.submit(self.wh.put, key, self._rows(key), self.numbers)
+            for table in self.written.values():
+                table.result()
         self.wh.commit(first, self.drops, self.tables, rows)
         self.wh.lake.clear_staging()
 
@@ -235,8 +240,9 @@ class Load:
         if key == "calculated_race_results":
             before = self.wh.touched(key, self.scored)
             return gold.replay_calculated(gold.newest(self.scored, before), self.clock, before)
-        merged = self.written.get("calculated_race_results")
-        if merged is None:
+        if "calculated_race_results" in self.written:
+            merged = self.written["calculated_race_results"].result()
+        else:
             merged = self.wh.touched("calculated_race_results", self.scored)
         drops = self.wh.spark.createDataFrame([(d,) for d in self.drops], "file_date string")
         return gold.reconcile_counts(self.scored, drops, merged)
@@ -244,7 +250,7 @@ class Load:
     def _conformed(self, key: str) -> DataFrame:
         """A dimension as this load has written it, or as it would."""
         if key in self.written:
-            return self.written[key]
+            return self.written[key].result()
         # Dimensions are replaced in full, and carry the latest drop that the table knows.
         latest = max({*self.drops, *self.wh.completed(key)})
         ctx = RunContext(data_source=self.data_source, file_date=latest, clock=self.clock)
