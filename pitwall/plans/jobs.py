@@ -8,13 +8,15 @@ the last drop alone, as in a normal week.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.context import RunContext, new_run_dir
 from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
-from pitwall.plans.refresh import Warehouse, feed_drops, refresh_drops
+from pitwall.plans.refresh import Warehouse, as_of_date, feed_drops, refresh_drops
 from pitwall.plans.replay import DEFAULT_DATA_SOURCE, Replay
 from pitwall.sources.readers import read_feed
 from pitwall.sources.tables import new_lake, write_external
@@ -149,6 +151,41 @@ def reconcile_counts(spark: SparkSession, feed_root: str) -> DataFrame:
     return load_weekly(spark, feed_root, "results", "calculated_race_results", "reconcile_counts").read("reconcile_counts")
 
 
+def standings_as_of_drop(spark: SparkSession, feed_root: str, date: str = "2023-12-31") -> DataFrame:
+    """Driver standings right after the last drop on or before ``date``, read when all later drops are in."""
+    wh = load_weekly(spark, feed_root, "results", "race_results", "driver_standings")
+    return as_of_date(wh, "driver_standings", date)
+
+
+def standings_change(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Points and ranks of the same seasons on two dates side by side, with the places gained."""
+    keys = ["race_year", "driver_name", "driver_nationality"]
+    sides = [
+        df.select(*keys, *(
+            (F.col(column) if own == side else F.lit(None)).cast(kind).alias(f"{name}_{side}")
+            for side in ("before", "after") for name, column, kind in (("points", "total_points", "double"), ("rank", "rank", "int"))
+        ))
+        for own, df in (("before", before), ("after", after)) if df is not None
+    ]
+    names = ["points_before", "points_after", "rank_before", "rank_after"]
+    return reduce(DataFrame.unionByName, sides).groupBy(*keys).agg(*(F.max(n).alias(n) for n in names)).withColumn(
+        "places_gained", F.col("rank_before") - F.col("rank_after")
+    )
+
+
+def standings_change_for_drop(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Refresh driver_standings alone for the latest results drop, and tell how points and ranks moved."""
+    wh = Warehouse(spark, new_run_dir(spark, "standings_change"))
+    drops = feed_drops(spark, feed_root, ["results"])
+    for part, tables in (
+        (drops[:-1], ["race_results", "driver_standings"]), (drops[-1:], ["race_results"]), (drops[-1:], ["driver_standings"])
+    ):
+        refresh_drops(wh, feed_root, part, DEFAULT_DATA_SOURCE, tables=tables)
+    touched = wh.read("race_results").where(F.col("file_date") == drops[-1]).select("race_year").distinct()
+    before = as_of_date(wh, "driver_standings", drops[-2]) if drops[:-1] else None
+    return standings_change(before, wh.read("driver_standings")).join(touched, "race_year", "left_semi")
+
+
 def rebuild_presentation(spark: SparkSession, feed_root: str) -> DataFrame:
     """Gold race_results rebuilt from all silver rows with current dimensions."""
     r = Replay(spark, feed_root)
@@ -260,6 +297,23 @@ SELECT race_year, team, sum(points) AS total_points,
                          count(*) FILTER (WHERE position = 1) DESC) AS INT) AS rank
 FROM gold GROUP BY race_year, team"""
 
+# Driver standings over the results of drops up to a date.
+STANDINGS_AS_OF_SQL = DRIVER_STANDINGS_SQL.replace("FROM results)", "FROM results WHERE file_date <= '2023-12-31')")
+
+# Driver standings without and with the latest drop, for the seasons that it touched.
+STANDINGS_CHANGE_SQL = "WITH b AS (" + DRIVER_STANDINGS_SQL.replace(
+    "FROM results)", "FROM results WHERE file_date < (SELECT max(file_date) FROM results))"
+) + "), a AS (" + DRIVER_STANDINGS_SQL + """)
+SELECT coalesce(a.race_year, b.race_year) AS race_year, coalesce(a.driver_name, b.driver_name) AS driver_name,
+       coalesce(a.driver_nationality, b.driver_nationality) AS driver_nationality, b.total_points AS points_before, a.total_points AS points_after,
+       b.rank AS rank_before, a.rank AS rank_after, b.rank - a.rank AS places_gained
+FROM (SELECT *, coalesce(driver_name, '?') AS n, coalesce(driver_nationality, '?') AS c FROM a) a
+FULL JOIN (SELECT *, coalesce(driver_name, '?') AS n, coalesce(driver_nationality, '?') AS c FROM b) b
+  ON a.race_year = b.race_year AND a.n = b.n AND a.c = b.c
+WHERE coalesce(a.race_year, b.race_year) IN (
+  SELECT r.year FROM results s JOIN races r USING (raceId) JOIN drivers USING (driverId)
+  WHERE s.file_date = (SELECT max(file_date) FROM results))"""
+
 # Gold race_results rows per drop, season and race.
 DROP_SEASON_COUNTS_SQL = RACE_RESULTS_SQL_BODY + """
 SELECT file_date, race_year, race_id, count(*) AS rows FROM gold GROUP BY ALL ORDER BY rows DESC"""

@@ -31,6 +31,9 @@ from pitwall.sources.schemas import DIMENSIONS, FACTS, raw_schema
 from pitwall.sources.tables import new_lake
 
 
+Feed = Callable[[str, Sequence[str]], DataFrame]
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table is stored, by which column a load replaces its rows (None: all of them), and its folders."""
@@ -127,6 +130,11 @@ class Warehouse:
             load["first"] + i: drop for load in self.loads() if key in load["tables"] for i, drop in enumerate(load["drops"])
         }
 
+    def newest(self, key: str, until: int | None = None) -> int:
+        """The number under which the last load, or the last up to ``until``, wrote a table that is replaced whole."""
+        ends = {load["first"] + len(load["drops"]) - 1 for load in self.loads()}
+        return max(n for n in ends & set(self.numbers(key)) if until is None or n <= until)
+
     def completed(self, key: str | None = None) -> set[str]:
         """The drops that have been applied to a table, or to every table if none is given."""
         return set.intersection(*(set(self.numbers(k).values()) for k in ([key] if key else TABLES)))
@@ -148,8 +156,7 @@ class Warehouse:
             return None
         table, rows = TABLES[key], self.lake.read(TABLES[key].layer, TABLES[key].name)
         if table.unit is None:
-            ends = {load["first"] + len(load["drops"]) - 1 for load in self.loads()}
-            return rows.where(F.col("load") == max(ends & set(numbers)))
+            return rows.where(F.col("load") == self.newest(key, until))
         return _of_units(rows.where(F.col("load").isin(numbers)), self._units(key, numbers), [table.unit, "load"])
 
     def read(self, key: str, until: int | None = None) -> DataFrame | None:
@@ -202,10 +209,13 @@ class Warehouse:
 
 
 class Load:
-    """Applies some drops to some tables of a warehouse; ``feed`` gives the raw rows of a dataset by name."""
+    """Applies some drops to some tables of a warehouse.
+
+    ``feed`` gives the raw rows of a dataset for some drops; a dimension's are complete as of the last one.
+    """
 
     def __init__(
-        self, wh: Warehouse, feed: Callable[[str], DataFrame], drops: Sequence[str], tables: Sequence[str],
+        self, wh: Warehouse, feed: Feed, drops: Sequence[str], tables: Sequence[str],
         data_source: str = "", clock: dt.datetime | None = None,
     ) -> None:
         self.wh, self.feed, self.drops, self.tables = wh, feed, list(drops), list(tables)
@@ -254,12 +264,12 @@ class Load:
         # Dimensions are replaced in full, and carry the latest drop that the table knows.
         latest = max({*self.drops, *self.wh.completed(key)})
         ctx = RunContext(data_source=self.data_source, file_date=latest, clock=self.clock)
-        return silver.DIMENSION_CONFORM[key](self.feed(key), ctx)
+        return silver.DIMENSION_CONFORM[key](self.feed(key, self.drops), ctx)
 
     def _staged(self, name: str) -> DataFrame:
         """The drops' rows of a fact feed as silver rows."""
         ctx = RunContext(data_source=self.data_source, clock=self.clock)
-        return silver.FACTS[name].stage(self.feed(name).where(F.col("file_date").isin(self.drops)), ctx)
+        return silver.FACTS[name].stage(self.feed(name, self.drops), ctx)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -299,7 +309,7 @@ class Load:
 
 
 def apply_to(
-    wh: Warehouse, feed: Callable[[str], DataFrame], drops: Sequence[str], tables: Sequence[str] = tuple(TABLES),
+    wh: Warehouse, feed: Feed, drops: Sequence[str], tables: Sequence[str] = tuple(TABLES),
     data_source: str = "", clock: dt.datetime | None = None,
 ) -> None:
     """Apply to each of ``tables`` those of ``drops`` that it does not have yet."""
@@ -316,7 +326,12 @@ def refresh_drops(
     tables: Sequence[str] = tuple(TABLES),
 ) -> None:
     """Apply drops of a feed folder to ``tables``; see :func:`apply_to`."""
-    apply_to(wh, lambda name: read_feed(wh.spark, feed_root, name), drops, tables, data_source, clock)
+
+    def feed(name: str, of: Sequence[str]) -> DataFrame:
+        rows = read_feed(wh.spark, feed_root, name)
+        return rows if name in DIMENSIONS else rows.where(F.col("file_date").isin(list(of)))
+
+    apply_to(wh, feed, drops, tables, data_source, clock)
 
 
 def weekly_refresh(
@@ -336,6 +351,14 @@ def weekly_refresh(
     return wh
 
 
+def as_of_date(wh: Warehouse, key: str, date: str) -> DataFrame:
+    """A table as it stood right after the last drop on or before ``date``; later corrections do not show."""
+    numbers = {drop: number for number, drop in wh.numbers(key).items() if drop <= validate_file_date(date)}
+    if not numbers:
+        raise ValueError(f"{key} has no drop on or before {date}")
+    return wh.read(key, until=numbers[max(numbers)])
+
+
 def feed_drops(spark: SparkSession, feed_root: str, names: Sequence[str] = tuple(FACTS)) -> list[str]:
     """Distinct drop dates of the named fact feeds, ascending (the only collected list)."""
     dates = None

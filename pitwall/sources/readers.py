@@ -15,13 +15,19 @@ from pitwall.context import validate_file_date
 from pitwall.sources.schemas import raw_schema
 
 
+#: Quoted CSV text can hold quotes (doubled), commas and line breaks.  Nothing between two commas is NULL and
+#: ``""`` an empty text, which Spark tells apart only if NULL stands for a value that no text has.  A file is
+#: read by one task, so large tables should come in several files.
+QUOTED_TEXT = {"multiLine": True, "escape": '"', "nullValue": "\0\0"}
+
+
 def _schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def scan_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """CSV with a header row, typed by a declared schema (columns bind by position)."""
-    return spark.read.schema(_schema(schema)).option("header", True).csv(path)
+    return spark.read.schema(_schema(schema)).options(header=True, **QUOTED_TEXT).csv(path)
 
 
 def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
@@ -46,17 +52,17 @@ def scan_csv_by_header(spark: SparkSession, path: str, schema: StructType | str)
     return raw.select(cols)
 
 
-def scan_csv_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """A folder of headerless CSV parts read as one table."""
-    return spark.read.schema(_schema(schema)).option("header", False).csv(folder)
+def scan_csv_folder(spark: SparkSession, folder: str | list[str], schema: StructType | str) -> DataFrame:
+    """A folder, or several, of headerless CSV parts read as one table."""
+    return spark.read.schema(_schema(schema)).options(header=False, **QUOTED_TEXT).csv(folder)
 
 
-def scan_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def scan_json_lines(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """JSON lines, one object per line, bound by field name (nested structs allowed)."""
     return spark.read.schema(_schema(schema)).json(path)
 
 
-def scan_json_multiline(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def scan_json_multiline(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """JSON documents spanning many lines (a file or a folder of files).
 
     A multi-line document cannot be split, so parallelism equals the file count.
@@ -99,8 +105,3 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw feed table stored as Parquet, read with its declared schema."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     return spark.read.schema(raw_schema(name)).parquet(path)
-
-
-def read_feed_drop(spark: SparkSession, root: str, name: str, file_date: str) -> DataFrame:
-    """Only the rows of one drop of a fact feed; the filter reaches the Parquet scan."""
-    return read_feed(spark, root, name).where(F.col("file_date") == F.lit(validate_file_date(file_date)))

@@ -92,12 +92,6 @@ def insert_select(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=False)
 
 
-def temp_view(df: DataFrame, name: str) -> str:
-    """Name ``df`` for SQL in this session."""
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """Partition values of a catalog table (``SHOW PARTITIONS``)."""
     return spark.sql(f"SHOW PARTITIONS {table}")
