@@ -1,11 +1,11 @@
 """Keep the warehouse current from feeds read as streams.
 
 Each feed is a folder that receives the Parquet files of weekly drops.  A
-stream reads what has arrived since its last run, and every micro-batch goes
-through the same stage-journal-apply steps as the batch refresh.  The journal
-is kept by drop, so whatever checkpoint a stream starts from, a drop that was
-applied is skipped, one that was cut short is finished from its staged files,
-and every drop takes effect exactly once.
+stream reads what has arrived since its last run, and every micro-batch
+becomes a load like those of the batch refresh.  The warehouse records the
+drops of its loads, so whatever checkpoint a stream starts from, a drop that
+was applied is skipped, a load that was cut short is made anew, and every drop
+takes effect exactly once.
 """
 
 from __future__ import annotations
@@ -16,15 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.context import RunContext, utc_now
-from pitwall.plans import silver
-from pitwall.plans.refresh import Staging, Warehouse, finish_chunks
+from pitwall.plans.refresh import Load, Warehouse
 from pitwall.sources.readers import read_feed
 from pitwall.sources.schemas import raw_schema
 
-DIMENSIONS_JOINED = ("races", "circuits", "drivers", "constructors")
-
-
 def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw feed ``name`` arriving as Parquet files in ``folder``, oldest file first."""
     reader = spark.readStream.schema(raw_schema(name))
@@ -34,7 +29,8 @@ def feed_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
 
 
 def apply_batch(
-    wh: Warehouse, name: str, batch: DataFrame, data_source: str, clock: dt.datetime, dims_feed: str | None = None
+    wh: Warehouse, name: str, batch: DataFrame, data_source: str, clock: dt.datetime | None = None,
+    dims_feed: str | None = None,
 ) -> None:
     """Upsert the drops in ``batch`` that are not in the warehouse yet into silver ``name``.
 
@@ -42,26 +38,22 @@ def apply_batch(
     the seasons touched are refreshed too.  More rows for an applied drop are
     an error, as its repeats could no longer be told from corrections.
     """
-    finish_chunks(wh)
     rows = {r.file_date: r["count"] for r in batch.groupBy("file_date").count().collect()}
-    known = {d: n for last in wh.completed_chunks() for d, n in last["rows"].items()}
+    known = {drop: n for load in wh.loads() if name in load["tables"] for drop, n in load["rows"].items()}
     changed = [d for d, n in rows.items() if known.get(d, n) != n]
     if changed:
         raise ValueError(f"drops that were applied before came again with other rows: {sorted(changed)}")
-    new = sorted(d for d in rows if d not in known)
+    new = sorted(set(rows) - wh.completed(name))
     if not new:
         return
-    staging = Staging(wh, clock)
-    staged, _ = staging.fact(name, batch.where(F.col("file_date").isin(new)), data_source)
-    if dims_feed is not None:
-        ctx = RunContext(data_source=data_source, clock=clock)
-        staging.race_results(staged, {
-            n: silver.DIMENSION_CONFORM[n](read_feed(wh.spark, dims_feed, n), ctx) for n in DIMENSIONS_JOINED
-        })
-    outputs = {k: v.as_json() for k, v in staging.outputs.items()}
-    wh.write_marker(new[-1], "staged", {"drops": new, "rows": {d: rows[d] for d in new}, "outputs": outputs})
-    finish_chunks(wh)
-    wh.lake.clear_staging()
+
+    def feed(dataset: str, drops: list[str]) -> DataFrame:
+        if dataset == name:
+            return batch.where(F.col("file_date").isin(drops))
+        return read_feed(wh.spark, dims_feed, dataset)
+
+    gold = [] if dims_feed is None else ["race_results", "driver_standings", "constructor_standings"]
+    Load(wh, feed, new, [name, *gold], data_source, clock).run({d: rows[d] for d in new})
 
 
 def upsert_stream(
@@ -81,11 +73,11 @@ def upsert_stream(
     again with the same ``checkpoint`` resumes after the last committed batch.
     The files of one drop must arrive together and fit in one trigger.
     """
-    wh = Warehouse(spark, warehouse_root, journal=f"_streams/{name if dims_feed is None else f'{name}-standings'}")
+    wh = Warehouse(spark, warehouse_root)
     return (
         feed_stream(spark, source_folder, name, files_per_trigger)
         .writeStream.foreachBatch(
-            lambda batch, _: apply_batch(wh, name, batch, data_source, clock or utc_now(), dims_feed)
+            lambda batch, _: apply_batch(wh, name, batch, data_source, clock, dims_feed)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -1,73 +1,21 @@
-"""Stateful and windowed views over the lap stream."""
+"""Tables that follow the lap stream: the running order of every race, and laps in windows of time."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitwall.functions.shipping import ship_by_value
+from pitwall.operators.dedupe import dedupe_by_key
 from pitwall.sources.tables import Lake, new_lake
 
-ship_by_value(__name__)
-
-LIVE_ORDER_SCHEMA = "race_id BIGINT, driver_id BIGINT, last_lap INT, position INT, elapsed_ms BIGINT"
-LAP_STATE_SCHEMA = "laps ARRAY<INT>, dates ARRAY<STRING>, ms ARRAY<INT>, pos ARRAY<INT>"
-
-#: Days for which a finished race can still be corrected.
-KEEP_DAYS = 60
-_NULL_LAST = 1 << 62
+#: Races in a folder of the live tables.  One folder a race would mean a tiny file for each.
+RACES_PER_BLOCK = 500
 
 
-def _rank(date: str | None, ms, pos) -> tuple:
-    """Sort key of a lap row: latest drop first, then smallest time, then smallest position (NULL last)."""
-    d = date or ""
-    return (
-        tuple(-ord(ch) for ch in d),
-        _NULL_LAST if ms is None or pd.isna(ms) else int(ms),
-        _NULL_LAST if pos is None or pd.isna(pos) else int(pos),
-    )
-
-
-def _live_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new lap rows of one (race, driver) into its per-lap state and emit the running order.
-
-    The state holds one row per lap (bounded by the race distance), so a
-    driver entering every race never grows one state beyond a race.  It goes
-    once drops are ``KEEP_DAYS`` ahead of its last change.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best: dict[int, tuple] = {}
-    if state.exists:
-        laps, dates, ms, pos = state.get
-        for lap, d, m, p in zip(laps, dates, ms, pos):
-            best[int(lap)] = (d, m, p)
-    for pdf in batches:
-        for lap, d, m, p in zip(pdf["lap"], pdf["file_date"], pdf["milliseconds"], pdf["position"]):
-            lap = int(lap)
-            m = None if pd.isna(m) else int(m)
-            p = None if pd.isna(p) else int(p)
-            cur = best.get(lap)
-            if cur is None or _rank(d, m, p) < _rank(*cur):
-                best[lap] = (d, m, p)
-    laps = sorted(best)
-    state.update((laps, [best[x][0] for x in laps], [best[x][1] for x in laps], [best[x][2] for x in laps]))
-    newest = max(d or "1970-01-01" for d, _, _ in best.values())
-    state.setTimeoutTimestamp(int(pd.Timestamp(newest).timestamp() * 1000) + 86_400_000)
-    last = laps[-1]
-    elapsed = sum(best[x][1] for x in laps if best[x][1] is not None)
-    yield pd.DataFrame(
-        {
-            "race_id": [key[0]], "driver_id": [key[1]], "last_lap": [last],
-            "position": pd.array([best[last][2]], dtype="Int32"), "elapsed_ms": [elapsed],
-        }
-    )
+def with_block(df: DataFrame) -> DataFrame:
+    """``df`` with ``race_block``, by which live tables are stored."""
+    return df.withColumn("race_block", F.floor(F.col("race_id") / RACES_PER_BLOCK).cast("int"))
 
 
 def replace_rows(lake: Lake, table: str, batch: DataFrame, keys: list[str]) -> None:
@@ -87,31 +35,44 @@ def replace_rows(lake: Lake, table: str, batch: DataFrame, keys: list[str]) -> N
     lake.clear_staging()
 
 
+def update_order(lake: Lake, arrived: DataFrame) -> None:
+    """Take new rows of the lap feed into the live laps, and renew the running order where they changed it.
+
+    The laps of every race stay stored, one row each, so a correction counts
+    however late it comes.  Doing it again changes nothing.
+    """
+    laps = lake.stage(with_block(arrived.select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position", "milliseconds", "file_date"
+    )))
+    blocks = [r.race_block for r in laps.select("race_block").distinct().collect()]
+    if not blocks:
+        return
+    known = lake.read_partitions("live", "laps", laps.schema, "race_block", blocks)
+    # Of each lap the row from its latest drop counts, then the smallest time and position.
+    newest = [F.col("file_date").desc_nulls_last(), F.asc_nulls_last("milliseconds"), F.asc_nulls_last("position")]
+    rows = laps if known is None else laps.unionByName(known)
+    counted = lake.stage(dedupe_by_key(rows, ["race_id", "driver_id", "lap"], newest))
+    lake.write_staged(counted, "live", "laps", ("race_block",), dynamic=True)
+    order = counted.groupBy("race_id", "driver_id", "race_block").agg(
+        F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("position"),
+        F.sum("milliseconds").alias("elapsed_ms"),
+    )
+    lake.write_staged(order, "live", "race_order", ("race_block",), dynamic=True)
+    lake.clear_staging()
+
+
 def live_race_order_stream(
     spark: SparkSession, laps: DataFrame, out_root: str, checkpoint: str
 ) -> StreamingQuery:
     """Maintain each driver's latest lap, position and elapsed time per race from a lap stream.
 
-    State is kept per (race, driver) across micro-batches and checkpointed;
-    each batch's updated rows replace their keys in the output table.
+    What is known of each race and driver is kept in a table between
+    micro-batches, so a restart goes on from there.
     """
     lake = new_lake(spark, out_root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(lake, "race_order", batch, ["race_id", "driver_id"])
-
-    arrived = F.to_timestamp("file_date", "yyyy-MM-dd")
-    updates = laps.select(
-        "raceId", "driverId", "lap", "position", "milliseconds", "file_date", arrived.alias("arrived")
-    ).withWatermark("arrived", f"{KEEP_DAYS} days").groupBy(
-        "raceId", "driverId"
-    ).applyInPandasWithState(
-        _live_order, LIVE_ORDER_SCHEMA, LAP_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
     return (
-        updates.writeStream.foreachBatch(upsert)
+        laps.writeStream.foreachBatch(lambda batch, _: update_order(lake, batch))
         .option("checkpointLocation", checkpoint)
-        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
