@@ -9,6 +9,8 @@ beyond one race, one driver-season or one drop.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -389,9 +391,9 @@ def drop_change_summary(staged_results: DataFrame) -> DataFrame:
 
 def filter_recent(df: DataFrame, today: str, days: int, date_col: str = "file_date") -> DataFrame:
     """Rows whose date text falls in the ``days`` days up to ``today`` (inclusive both ends)."""
-    d = F.try_to_date(F.col(date_col), "yyyy-MM-dd")
-    end = F.to_date(F.lit(today))
-    return df.where(d.between(F.date_sub(end, days), end))
+    start = (dt.date.fromisoformat(today) - dt.timedelta(days=days)).isoformat()
+    # Such dates sort as text too, and a range of text reaches the scan.
+    return df.where(F.col(date_col).between(start, today) & F.try_to_date(F.col(date_col), "yyyy-MM-dd").isNotNull())
 
 
 def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:

@@ -86,19 +86,23 @@ def points_streaks(spark: SparkSession, feed_root: str) -> DataFrame:
 
 
 def compare_standings(stored: DataFrame, recomputed: DataFrame, table: str) -> DataFrame:
-    """Per season, rows on either side and those without an equal partner (points to six decimals)."""
-    sides = [
-        df.withColumn("total_points", F.round("total_points", 6)).groupBy(*df.columns).agg(
-            F.sum(F.lit(int(i == 0))).alias("stored"), F.sum(F.lit(int(i == 1))).alias("recomputed")
-        )
-        for i, df in enumerate((stored, recomputed))
-    ]
-    rows = sides[0].unionByName(sides[1]).groupBy(*stored.columns).agg(
-        F.sum("stored").alias("stored"), F.sum("recomputed").alias("recomputed")
+    """Per season, rows on either side and those without an equal partner (points within 1e-9 relative).
+
+    Rows that agree in all other columns, NULL equal to NULL, are paired in the order of their points.
+    """
+    others = [c for c in stored.columns if c != "total_points"]
+    place = F.row_number().over(Window.partitionBy(*others, "side").orderBy("total_points")).alias("place")
+    rows = stored.withColumn("side", F.lit(0)).unionByName(recomputed.withColumn("side", F.lit(1))).select("*", place)
+    points = [F.max(F.when(F.col("side") == side, F.col("total_points"))) for side in (0, 1)]
+    held = [F.count_if(F.col("side") == side) for side in (0, 1)]
+    near = F.abs(points[0] - points[1]) <= 1e-9 * F.greatest(F.abs(points[0]), F.abs(points[1]))
+    equal = (held[0] == held[1]) & F.coalesce(near, points[0].isNull() & points[1].isNull())
+    pairs = rows.groupBy(*others, "place").agg(
+        held[0].alias("stored"), held[1].alias("recomputed"), F.when(equal, 0).otherwise(F.count("*")).alias("differing")
     )
-    return rows.groupBy("race_year").agg(
+    return pairs.groupBy("race_year").agg(
         F.sum("stored").alias("stored_rows"), F.sum("recomputed").alias("recomputed_rows"),
-        F.sum(F.abs(F.col("stored") - F.col("recomputed"))).alias("differing_rows"),
+        F.sum("differing").alias("differing_rows"),
     ).select(F.lit(table).alias("table_name"), "*", (F.col("differing_rows") == 0).alias("matched"))
 
 
@@ -106,7 +110,7 @@ def incremental_standings_check(spark: SparkSession, feed_root: str) -> DataFram
     """Whether the stored standings, refreshed with each drop, equal a full recompute from race_results."""
     wh, tables = Warehouse(spark, new_run_dir(spark, "standings_check")), ["race_results", *STANDINGS]
     drops = feed_drops(spark, feed_root, ["results"])
-    # All history first, then the latest drops one by one.
+    # A load writes the standings after each of its drops; the latest ones are loaded alone besides.
     for part in (drops[:-3], *([d] for d in drops[-3:])):
         refresh_drops(wh, feed_root, part, DEFAULT_DATA_SOURCE, tables=tables)
     races = wh.read("race_results")

@@ -62,10 +62,8 @@ def write_then_register(
 
     Partition folders are found by listing the location once.
     """
-    w = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.save(path)
+    rows = cluster_for_write(df, partition_by) if partition_by else df
+    rows.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     create_table(spark, table, columns, path, partition_by)
