@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.context import RunContext, new_run_dir
+from pitwall.context import RunContext, new_run_dir, utc_now
 from pitwall.operators.upsert import replay_upserts
 from pitwall.plans import gold, silver
 from pitwall.plans.refresh import Warehouse, as_of_date, feed_drops, refresh_drops
@@ -67,9 +67,9 @@ def ingest_drivers(spark: SparkSession, feed_root: str) -> DataFrame:
 def load_weekly(spark: SparkSession, feed_root: str, feed: str, *tables: str) -> Warehouse:
     """``tables`` of a new warehouse after all drops of ``feed`` but the last, and then the last one alone."""
     wh = Warehouse(spark, new_run_dir(spark, f"load_{tables[-1]}"))
-    drops = feed_drops(spark, feed_root, [feed])
+    drops, clock = feed_drops(spark, feed_root, [feed]), utc_now()
     for part in (drops[:-1], drops[-1:]):
-        refresh_drops(wh, feed_root, part, DEFAULT_DATA_SOURCE, tables=tables)
+        refresh_drops(wh, feed_root, part, DEFAULT_DATA_SOURCE, clock, tables)
     return wh
 
 

@@ -67,3 +67,11 @@ def test_rewrite_removes_emptied_partitions(spark, tmp_path):
     lake.rewrite_where("l", "t", df.schema, ("k",), F.col("p") == 0, lambda d: d.where(~(F.col("p") == 0)))
     assert sorted(tuple(r) for r in lake.read("l", "t", df.schema).collect()) == [(1, "a", 5)]
     assert not (tmp_path / "lake" / "l" / "t" / "k=2").exists()
+
+
+def test_rewrite_keeps_other_rows_without_a_partition_value(spark, tmp_path):
+    lake = tables.new_lake(spark, str(tmp_path / "lake"))
+    df = spark.createDataFrame([(None, "a", 5), (None, "b", 0), (2, "c", 1)], "k INT, v STRING, p INT")
+    lake.replace(df, "l", "t", ("k",))
+    lake.rewrite_where("l", "t", df.schema, ("k",), F.col("p") == 0, lambda d: d.where(~(F.col("p") == 0)))
+    assert rows_of_spark(lake.read("l", "t", df.schema)) == [(2, "c", 1), (None, "a", 5)]
