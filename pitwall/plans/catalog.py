@@ -23,7 +23,7 @@ def _register_files(wh: Warehouse, name: str, layer: str, table: str, partition_
     """Bind ``name`` to the files of a stored table, all loads included."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wh.lake.stored_schema(layer, table).fields)
     wh.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    create_table(wh.spark, name, columns, wh.lake.path(layer, table), ("load", *partition_by))
+    create_table(wh.spark, name, columns, wh.lake.path(layer, table), partition_by)
     wh.spark.catalog.recoverPartitions(name)
 
 
@@ -42,12 +42,12 @@ def register(wh: Warehouse, schemas: dict[str, str] = SCHEMAS) -> dict[str, str]
         if not numbers:
             continue
         name = names[key] = f"{schemas[table.layer]}.{table.name}"
-        _register_files(wh, f"{name}_loads", table.layer, table.name, table.partition_by)
+        _register_files(wh, f"{name}_loads", table.layer, table.name, ("load", *table.partition_by))
         columns = ", ".join(f"`{c}`" for c in column_order(spark, key))
         if table.unit is None:
             current = f"WHERE load = {wh.newest(key)}"
         else:
-            _register_files(wh, f"{name}_units", "units", key, ())
+            _register_files(wh, f"{name}_units", "units", key, ("written",))
             current = f"""LEFT SEMI JOIN (
                 SELECT {table.unit} AS unit, max(load) AS newest FROM {name}_units
                 WHERE load IN ({', '.join(map(str, numbers))}) GROUP BY {table.unit}

@@ -186,21 +186,22 @@ class Warehouse:
         table = TABLES[key]
         if "load" not in rows.columns:
             rows = rows.withColumn("load", F.lit(numbers[-1]))
-        self._write(rows, table.layer, table.name, table.partition_by, table.unit)
+        self._write(rows, table.layer, table.name, ("load", *table.partition_by), table.unit)
         written = self.lake.read(table.layer, table.name).where(F.col("load").between(numbers[0], numbers[-1]))
         if table.unit is not None:
-            self._write(written.select(table.unit, "load").distinct(), "units", key)
+            units = written.select(table.unit, "load").distinct().withColumn("written", F.lit(numbers[-1]))
+            self._write(units, "units", key, ("written",))
         return written.drop("load")
 
     def _write(
-        self, rows: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (), unit: str | None = None
+        self, rows: DataFrame, layer: str, name: str, partition_by: Sequence[str], unit: str | None = None
     ) -> None:
         if self.lake.stored_schema(layer, name) is None:
             self.lake._save_schema(rows, layer, name)
         order = list(dict.fromkeys([*partition_by, *([unit] if unit else [])]))
-        if order:
-            rows = rows.hint("rebalance", *order[:1]).sortWithinPartitions("load", *order)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load", *partition_by).parquet(
+        if order[1:]:
+            rows = rows.hint("rebalance", order[1]).sortWithinPartitions(*order)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(
             self.lake.path(layer, name)
         )
 

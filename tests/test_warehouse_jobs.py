@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from pitwall.plans import catalog, jobs
@@ -37,7 +39,7 @@ def test_one_table_is_refreshed_without_the_others(spark, small_feed, tmp_path):
     files = lambda: {str(p) for p in tmp_path.rglob("*.parquet")}
     before = files()
     refresh_drops(wh, small_feed, drops[-1:], tables=["driver_standings"])
-    new = {name.split("/wh/")[1].split("/load=")[0] for name in files() - before}
+    new = {re.search("/wh/([^=]+)/", name)[1] for name in files() - before}
     assert new == {"presentation/driver_standings", "units/driver_standings"}
     written = spark.read.parquet(f"{wh.root}/presentation/driver_standings/load={max(wh.numbers('driver_standings'))}")
     touched = wh.read("race_results").where(f"file_date = '{drops[-1]}'").select("race_year").distinct()
