@@ -184,9 +184,11 @@ class Warehouse:
         ``numbers`` are those of the load's drops; rows that name none belong to the last.
         """
         table = TABLES[key]
+        # Each load has a folder; where there are many, however small, several tasks share them.
+        writers = min(len(numbers), 64) if "load" in rows.columns else 1
         if "load" not in rows.columns:
             rows = rows.withColumn("load", F.lit(numbers[-1]))
-        self._write(rows, table.layer, table.name, ("load", *table.partition_by), table.unit)
+        self._write(rows, table.layer, table.name, ("load", *table.partition_by), table.unit, writers)
         written = self.lake.read(table.layer, table.name).where(F.col("load").between(numbers[0], numbers[-1]))
         if table.unit is not None:
             units = written.select(table.unit, "load").distinct().withColumn("written", F.lit(numbers[-1]))
@@ -194,12 +196,15 @@ class Warehouse:
         return written.drop("load")
 
     def _write(
-        self, rows: DataFrame, layer: str, name: str, partition_by: Sequence[str], unit: str | None = None
+        self, rows: DataFrame, layer: str, name: str, partition_by: Sequence[str], unit: str | None = None,
+        writers: int = 1,
     ) -> None:
         if self.lake.stored_schema(layer, name) is None:
             self.lake._save_schema(rows, layer, name)
         order = list(dict.fromkeys([*partition_by, *([unit] if unit else [])]))
-        if order[1:]:
+        if writers > 1:
+            rows = rows.repartition(writers, "load").sortWithinPartitions(*order)
+        elif order[1:]:
             rows = rows.hint("rebalance", order[1]).sortWithinPartitions(*order)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(
             self.lake.path(layer, name)
