@@ -1,18 +1,25 @@
 """A log-bilinear language model over an open vocabulary.
 
 Words are counted over the whole training corpus.  The most frequent ones are classes of their own;
-all others share classes by their first letters, in which each has its smoothed relative frequency.
-The model predicts the class of the next word from the two before it: their context vectors are
-summed and multiplied with the target vectors.  It is trained with noise-contrastive estimation in
-numpy, on every training text: each task starts from the same parameters and runs over its own texts,
-and Spark averages the results by how often a task saw each class.
+all others share classes by their first letters.  The model predicts the class of the next word from
+the two before it: their context vectors are summed and multiplied with the target vectors.  It is
+trained with noise-contrastive estimation in numpy, on every training text: each task starts from the
+same parameters and runs over its own texts, and Spark averages the results by how often a task saw
+each class.
+
+Within a shared class, a second model of the same kind predicts the word.  Every word of the corpus
+has a vector there, however many there are; it is multiplied with that of the ending of the word
+before.  Given how often a word follows each ending, its vector depends on no other word's, so Spark
+trains all of them in parallel.
 
 With two context words the softmax's normaliser is a product of matrices: ``exp(A) @ exp(B).T`` holds
-it for every pair of classes.  So all probabilities sum to one exactly, at three look-ups a token.
+it for every pair of classes.  That of a shared class is summed over its words for each ending.  So all
+probabilities sum to one exactly, at a few look-ups a token.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +37,11 @@ CLASSES = HEADS + GROUPS
 #: Words whose counts are sent to every task, at most; the counts of rarer ones are joined.
 MAX_SENT = 500_000
 BATCH, NOISE, RATE = 1024, 64, 0.2
+#: Endings that the model of the words in a class tells apart, and the length of a vector in it.
+ENDINGS, RANK = 8, 3
+#: Noise words for each word seen, pull of the vectors towards zero, and steps of Newton's method.
+WORD_NOISE, PULL, STEPS = 8.0, 2.0, 6
+VECTOR = [f"v{i}" for i in range(RANK + 1)]
 #: The code of the end of a text.
 END = np.uint64(1)
 
@@ -40,26 +52,37 @@ def _groups(words: Words) -> np.ndarray:
     return (words.data[words.starts].astype(np.int64) * 31 + second * 7) % GROUPS
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes and groups with an end after every text, and the number of tokens of each text."""
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, groups and endings before, with an end after every text, and the number of tokens of each text.
+
+    A word's ending is its last byte modulo ``ENDINGS``; before the first word there is ending 0.
+    """
     at = np.cumsum(words.counts)
-    return np.insert(words.codes, at, END), np.insert(_groups(words), at, 0), words.counts + 1
+    endings = np.insert(words.data[words.ends - 1] % ENDINGS, at, 0)
+    return np.insert(words.codes, at, END), np.insert(_groups(words), at, 0), np.roll(endings, 1), words.counts + 1
 
 
 def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs (``code``, ``group``, ``n``), ends of texts included."""
+    """How often each word occurs (``code``, ``group``, ``n``), ends of texts included, and after each ending (``e0``...)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = Coder(SPACED)
         for batch in batches:
-            parts = [_tokens(coder.words(run))[:2] for _, run in runs(batch["text"])]
+            parts = [_tokens(coder.words(run))[:3] for _, run in runs(batch["text"])]
             if parts:
-                codes, groups = (np.concatenate(x) for x in zip(*parts))
-                codes, first, n = np.unique(codes, return_index=True, return_counts=True)
-                yield pd.DataFrame({"code": codes.view(np.int64), "group": groups[first], "n": n})
-
-    partial = texts.select(F.col(text).cast("string").alias("text")).mapInPandas(count, "code long, group int, n long")
-    return partial.groupBy("code").agg(F.first("group").alias("group"), F.sum("n").alias("n"))
+                codes, groups, before = (np.concatenate(x) for x in zip(*parts))
+                # One 64-bit number for both; different pairs share it as rarely as words share a code.
+                pairs = codes + before.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+                _, first, n = np.unique(pairs, return_index=True, return_counts=True)
+                yield pd.DataFrame(
+                    {"code": codes[first].view(np.int64), "group": groups[first], "before": before[first], "n": n}
+                )
+
+    partial = texts.select(F.col(text).cast("string").alias("text")).mapInPandas(
+        count, "code long, group int, before int, n long"
+    )
+    after = [F.sum(F.when(F.col("before") == e, F.col("n")).otherwise(0)).alias(f"e{e}") for e in range(ENDINGS)]
+    return partial.groupBy("code").agg(F.first("group").alias("group"), F.sum("n").alias("n"), *after)
 
 
 @dataclass
@@ -76,14 +99,17 @@ class Vocabulary:
     #: Words this frequent are all in ``codes``; the others are found by a join.
     least: int
 
-    def look_up(self, codes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class and the count of each word; a count of -1 means that it is not among the frequent ones."""
+    def look_up(self, codes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The class, count and place in ``codes`` of each word.
+
+        A word that is not among the frequent ones has a count of -1, and its place is behind the last.
+        """
         if not len(self.codes):
-            return HEADS + groups, np.full(len(codes), -1)
+            return HEADS + groups, np.full(len(codes), -1), np.zeros(len(codes), np.int64)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         known = self.codes[at] == codes
         classes = np.where(known & (self.classes[at] >= 0), self.classes[at], HEADS + groups)
-        return classes, np.where(known, self.counts[at], -1)
+        return classes, np.where(known, self.counts[at], -1), np.where(known, at, len(self.codes))
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -92,7 +118,7 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     tally = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
     fits = tally[tally["words"].cumsum() <= MAX_SENT]
     least = int(fits["n"].min()) if len(fits) else np.iinfo(np.int64).max
-    frequent = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "code"], ascending=[False, True])
+    frequent = counts.where(F.col("n") >= least).select("code", "group", "n").toPandas().sort_values(["n", "code"], ascending=[False, True])
     classes = np.full(len(frequent), -1)
     classes[:HEADS] = np.arange(min(HEADS, len(frequent)))
     heads = frequent.iloc[:HEADS]
@@ -183,8 +209,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Model
         seen = np.zeros((3, CLASSES))
         for batch in batches:
             for _, run in runs(batch["text"]):
-                codes, groups, lengths = _tokens(coder.words(run))
-                classes, _ = words.look_up(codes, groups)
+                codes, groups, _, lengths = _tokens(coder.words(run))
+                classes = words.look_up(codes, groups)[0]
                 one, two = _contexts(classes, lengths, words.look_up(np.array([END]), np.array([0]))[0][0])
                 model.train(classes, one, two, noise, state)
                 seen += [np.bincount(x, minlength=CLASSES) for x in (one, two, classes)]
@@ -206,6 +232,78 @@ def train(texts: DataFrame, vocabulary: Vocabulary, text: str = "text") -> Model
     return model
 
 
+def ending_vectors(repeated: np.ndarray, together: np.ndarray) -> np.ndarray:
+    """A constant and ``RANK`` coordinates of each ending; endings that the same words follow lie together.
+
+    They are the main axes along which words differ from others of their class.  ``repeated`` holds, for
+    the words seen more than once, how often each class (row) follows each ending, and ``together`` how
+    often two occurrences of one word follow each pair of endings, weighted to the word's count.
+    """
+    sizes = np.maximum(repeated.sum(axis=1), 1)
+    scale = np.sqrt(repeated.sum(axis=0) + 1)
+    spread = (together - (repeated / sizes[:, None]).T @ repeated) / np.outer(scale, scale)
+    axes = np.linalg.eigh(spread)[1][:, ::-1][:, :RANK]
+    return np.column_stack([np.ones(ENDINGS), np.clip(axes * (np.sqrt((scale**2).sum()) / scale)[:, None], -3, 3)])
+
+
+def fit_words(seen: np.ndarray, share: np.ndarray, totals: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Vectors of words by noise-contrastive estimation within their class.
+
+    ``seen`` tells how often each word follows each ending, ``totals`` how often any word of its class
+    does, and ``share`` is its part of the class, by which noise is drawn.  With the endings' vectors
+    given, the expected noise is known and each word is a small convex problem of its own.
+    """
+    noise, width = WORD_NOISE * share[:, None] * totals, endings.shape[1]
+    squares = (endings[:, :, None] * endings[:, None, :]).reshape(len(endings), -1)
+    vectors = np.zeros((len(seen), width))
+    for _ in range(STEPS):
+        chance = 1 / (1 + WORD_NOISE * np.exp(-vectors @ endings.T))
+        slope = (seen * (1 - chance) - noise * chance) @ endings - PULL * vectors
+        bend = (((seen + noise) * chance * (1 - chance)) @ squares).reshape(-1, width, width) + PULL * np.eye(width)
+        vectors += np.clip(np.linalg.solve(bend, slope[:, :, None])[:, :, 0], -1, 1)
+    return vectors
+
+
+def train_words(counts: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Vectors of all words in shared classes, those of the endings, and the log of each class's normaliser by ending.
+
+    A word's probability in its class is its smoothed frequency times the exponential of its vector's
+    product with that of the ending before, over the normaliser.  Unseen words have a vector of zeros.
+    """
+    heads = vocabulary.codes[vocabulary.classes >= 0].view(np.int64).tolist()
+    after = [f"e{e}" for e in range(ENDINGS)]
+    rest = counts.where(~F.col("code").isin(heads))
+    totals, repeated, sizes = np.zeros((GROUPS, ENDINGS)), np.zeros((GROUPS, ENDINGS)), vocabulary.group_sizes
+    together, more = np.zeros((ENDINGS, ENDINGS)), F.col("n") > 1
+    sums = [F.sum(e) for e in after] + [F.sum(F.when(more, F.col(e)).otherwise(0)) for e in after] + [
+        F.sum(F.when(more, F.col(a) * (F.col(b) - int(a == b)) / (F.col("n") - 1)).otherwise(0)) for a in after for b in after
+    ]
+    for group, *values in rest.groupBy("group").agg(*sums).collect():
+        totals[group], repeated[group] = values[:ENDINGS], values[ENDINGS:2 * ENDINGS]
+        together += np.reshape(values[2 * ENDINGS:], together.shape)
+    endings = ending_vectors(repeated, together)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            groups = batch["group"].to_numpy()
+            share = (batch["n"].to_numpy() + 1) / sizes[groups]
+            vectors = fit_words(batch[after].to_numpy(float), share, totals[groups], endings)
+            found = pd.DataFrame(vectors.astype(np.float32), columns=VECTOR)
+            yield pd.concat([batch[["code", "group", "n"]].reset_index(drop=True), found], axis=1)
+
+    words = settle(rest.mapInPandas(
+        fit, "code long, group int, n long, " + ", ".join(f"{v} float" for v in VECTOR)
+    ), "word-vectors")
+    weights = [
+        F.sum((F.col("n") + 1) * F.exp(sum(F.col(v) * float(x) for v, x in zip(VECTOR, ending)))).alias(e)
+        for e, ending in zip(after, endings)
+    ]
+    normaliser = np.ones((GROUPS, ENDINGS))
+    for row in words.groupBy("group").agg(*weights).collect():
+        normaliser[row.group] += [row[e] for e in after]
+    return words, endings, np.log(normaliser / sizes[:, None])
+
+
 def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The probability of every whole text, learned from the rows where ``training`` holds.
 
@@ -217,48 +315,64 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     texts = docs.where(training).select(F.col(text).cast("string").alias("text"))
     counts = settle(count_words(texts), "word-counts")
     vocabulary = read_vocabulary(counts)
-    sent = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(train(texts, vocabulary))))
+    vectors, endings, normaliser = train_words(counts, vocabulary)
+    frequent = vectors.where(F.col("n") >= vocabulary.least).select("code", *VECTOR).toPandas()
+    # What each ending adds to the log probability of a frequent word, and nothing for all others.
+    tilts = np.zeros((len(vocabulary.codes) + 1, ENDINGS), np.float32)
+    place = np.searchsorted(vocabulary.codes, frequent["code"].to_numpy(np.int64).view(np.uint64))
+    tilts[place] = frequent[VECTOR].to_numpy(np.float32) @ endings.T
+    sent = docs.sparkSession.sparkContext.broadcast(
+        (vars(vocabulary), vars(train(texts, vocabulary)), tilts, normaliser)
+    )
 
     def run_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, model = Vocabulary(**sent.value[0]), Model(**sent.value[1])
+        words, model, (tilts, normaliser) = Vocabulary(**sent.value[0]), Model(**sent.value[1]), sent.value[2:]
         coder, (by_one, by_two, total) = Coder(SPACED), model.tables()
         end = words.look_up(np.array([END]), np.array([0]))[0][0]
         sizes = np.concatenate([np.zeros(HEADS), np.log10(words.group_sizes)])
         for batch in batches:
             for first, run in runs(batch["text"]):
-                codes, groups, lengths = _tokens(coder.words(run))
-                classes, n = words.look_up(codes, groups)
+                codes, groups, before, lengths = _tokens(coder.words(run))
+                classes, n, place = words.look_up(codes, groups)
                 one, two = _contexts(classes, lengths, end)
                 chance = (by_one[one, classes] + by_two[two, classes] - total[one, two]) / np.log(10)
                 smoothed = np.log10(np.maximum(n, 0) + 1.0)
-                own = chance - sizes[classes] + np.where(classes >= HEADS, smoothed, 0)
+                within = smoothed + (tilts[place, before] - normaliser[groups, before]) / np.log(10)
+                own = chance - sizes[classes] + np.where(classes >= HEADS, within, 0)
                 starts = np.cumsum(lengths) - lengths
-                rare = np.split(codes.view(np.int64), starts[1:])
-                rare = [c[m < 0] for c, m in zip(rare, np.split(n, starts[1:]))]
+                rare = np.flatnonzero(n < 0)
+                cuts = np.searchsorted(rare, starts[1:])
                 part = batch.iloc[first:first + len(run)]
                 yield pd.DataFrame({
                     "key": part["key"].to_numpy(), "row": part["row"].to_numpy(), "n_tokens": lengths,
                     "known": np.add.reduceat(n > 0, starts, dtype=np.int64), "base": np.add.reduceat(smoothed, starts),
-                    "model": np.add.reduceat(own, starts), "rare": rare,
+                    "model": np.add.reduceat(own, starts), "rare": np.split(codes.view(np.int64)[rare], cuts),
+                    "before": np.split(before[rare].astype(np.int32), cuts),
                 })
 
     kind = docs.select(key).schema[0].dataType.simpleString()
     row = F.monotonically_increasing_id().alias("row")
     rows = docs.select(F.col(key).alias("key"), row, F.col(text).cast("string").alias("text"))
     scored = settle(rows.mapInPandas(
-        run_task, f"key {kind}, row long, n_tokens long, known long, base double, model double, rare array<long>"
+        run_task, f"key {kind}, row long, n_tokens long, known long, base double, model double, rare array<long>, "
+                  "before array<int>"
     ), "scores")
     # Rare words are looked up by a join; words of no training text find nothing and count as zero.
-    rare = scored.select("row", F.explode("rare").alias("code")).join(counts.where(F.col("n") < vocabulary.least), "code")
+    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("code"), F.col("before").alias("before"))))
+    rare = rare.join(vectors.where(F.col("n") < vocabulary.least), "code")
+    tilt = sum(
+        F.col(v) * F.element_at(F.array(*map(F.lit, axis.tolist())), F.col("before") + 1)
+        for v, axis in zip(VECTOR, endings.T)
+    )
     found = rare.groupBy(F.col("row").alias("of")).agg(
-        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("found")
+        F.sum(F.log10(F.col("n") + 1)).alias("more"), F.sum(tilt / math.log(10)).alias("tilt"), F.count("*").alias("found")
     )
     more, n = F.coalesce("more", F.lit(0.0)), vocabulary.tokens + vocabulary.distinct + 1
     return scored.join(found, F.col("row") == F.col("of"), "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + more - F.col("n_tokens") * F.log10(F.lit(float(n)))).alias("base_score"),
-        (F.col("model") + more).alias("score"),
+        (F.col("model") + more + F.coalesce("tilt", F.lit(0.0))).alias("score"),
     )
 
 

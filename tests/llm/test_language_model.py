@@ -52,6 +52,37 @@ def test_probabilities_sum_to_one(spark):
     assert vocabulary.group_sizes.sum() == pytest.approx((vocabulary.counts[rest] + 1).sum() + lm.GROUPS)
 
 
+def test_probabilities_within_shared_classes_sum_to_one(spark):
+    counts = lm.count_words(documents(spark, corpus(2000)))
+    vocabulary = lm.read_vocabulary(counts)
+    words, endings, normaliser = lm.train_words(counts, vocabulary)
+    rows = words.toPandas()
+    assert len(rows) == vocabulary.distinct - lm.HEADS
+    groups = rows["group"].to_numpy()
+    share = (rows["n"].to_numpy() + 1) / vocabulary.group_sizes[groups]
+    chance = share[:, None] * np.exp(rows[lm.VECTOR].to_numpy() @ endings.T - normaliser[groups])
+    unseen = np.exp(-normaliser) / vocabulary.group_sizes[:, None]
+    for group in set(groups):
+        assert chance[groups == group].sum(axis=0) + unseen[group] == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("sent", [lm.MAX_SENT, 900])
+def test_rare_words_depend_on_the_word_before(spark, monkeypatch, sent):
+    """Words of one shared class, of which half only follow ``left`` and half only ``rights``."""
+    monkeypatch.setattr(lm, "MAX_SENT", sent)
+    rng = random.Random(5)
+    common = [f"{a}{b}{i}" for a in "bcdf" for b in "aeiou" for i in range(45)]
+    pair = lambda side, own: f"{('left', 'rights')[side]} wa{2 * rng.randrange(300) + own}z"
+    texts = []
+    for _ in range(400):
+        sides = [rng.randrange(2) for _ in range(40)]
+        texts.append(" ".join(" ".join([*rng.choices(common, k=7), pair(side, side)]) for side in sides))
+    asked = [" ".join(pair(side, side ^ wrong) for _ in range(100)) for side in (0, 1) for wrong in (0, 1)]
+    rows = lm.score(documents(spark, texts + asked), F.col("doc_id") < 400).where("doc_id >= 400").collect()
+    left, left_wrong, right, right_wrong = (r.score for r in sorted(rows, key=lambda r: r.doc_id))
+    assert left - left_wrong > 30 and right - right_wrong > 30
+
+
 def test_context_predicts_held_out_texts(spark):
     texts = corpus(6200)
     rows = lm.score(documents(spark, texts), F.col("doc_id") < 6000).where("doc_id >= 6000").collect()
