@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.context import new_run_dir
+from pitwall.plans.jobs import SILVER_RESULTS_SQL
 from pitwall.plans.refresh import STANDINGS, Warehouse, feed_drops, refresh_drops
 from pitwall.plans.replay import DEFAULT_DATA_SOURCE, Replay
 
@@ -64,6 +65,55 @@ def dominant_drivers_and_teams(spark: SparkSession, feed_root: str) -> DataFrame
     )
 
 
+def lead_history(rows: DataFrame) -> DataFrame:
+    """Who leads each season after each of its races, by how much, and whether the lead changed.
+
+    ``rows`` are results with ``race_year``, ``date`` and ``round`` of their race.  Drivers keep their
+    totals in races that they miss; rows without a driver count for nobody.  Leaders are found by
+    aggregation, so no task holds all drivers of a season.
+    """
+    season = Window.partitionBy("race_year")
+    order = [F.col(c).asc_nulls_last() for c in ("date", "round", "race_id")]
+    races = rows.select("race_year", "race_id", "date", "round").distinct().select(
+        "race_year", "race_id", F.row_number().over(season.orderBy(*order)).alias("place"),
+        F.count("*").over(season).alias("races"),
+    )
+    own = Window.partitionBy("race_year", "driver_id").orderBy("place")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each total holds until the race before the driver's next one.
+    until = F.coalesce(F.lead("place").over(own) - 1, F.col("races")).cast("int")
+    totals = (
+        rows.where("driver_id is not null").groupBy("race_year", "race_id", "driver_id")
+        .agg(F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins"))
+        .join(races, ["race_year", "race_id"])
+        .select(
+            "race_year", "driver_id", F.sequence("place", until).alias("places"),
+            F.struct(F.sum("points").over(so_far).alias("points"), F.sum("wins").over(so_far).alias("wins")).alias("total"),
+        )
+        .select("race_year", "driver_id", "total", F.explode("places").alias("place"))
+    )
+    # One row for each distinct total, then the best of them and the points of the next.
+    tied = totals.groupBy("race_year", "place", "total").agg(F.collect_list("driver_id").alias("drivers"))
+    best = tied.groupBy("race_year", "place").agg(
+        F.max_by("drivers", "total").alias("drivers"), F.max("total").alias("first"),
+        F.get(F.sort_array(F.collect_set("total"), asc=False), F.lit(1)).alias("second"),
+    )
+    leaders = F.sort_array(F.coalesce("drivers", F.array().cast("array<bigint>")))
+    before = F.lag("leaders").over(season.orderBy("place"))
+    return races.join(best, ["race_year", "place"], "left").withColumn("leaders", leaders).select(
+        "race_id", "race_year", "leaders", F.col("first.points").alias("points"),
+        (F.col("first.points") - F.col("second.points")).alias("margin"),
+        F.coalesce(F.col("leaders") != before, F.lit(False)).alias("lead_changed"),
+    )
+
+
+def championship_lead_history(spark: SparkSession, feed_root: str) -> DataFrame:
+    """Leaders of the drivers' championship after every race, from all drops."""
+    r = Replay(spark, feed_root)
+    races = r.races_raw_order().select("race_id", "race_year", "date", "round")
+    return lead_history(r.fact("results").select("race_id", "driver_id", "points", "position").join(races, "race_id"))
+
+
 def points_streaks(spark: SparkSession, feed_root: str) -> DataFrame:
     """Each driver's longest run of consecutive races in the points, the earliest of equally long ones."""
     r = Replay(spark, feed_root)
@@ -131,6 +181,28 @@ SELECT year AS race_year, constructorId AS constructor_id, count(*) AS entries,
        count(*) FILTER (WHERE second) AS reached_q2, count(*) FILTER (WHERE third) AS reached_q3
 FROM entry GROUP BY ALL"""
 
+CHAMPIONSHIP_LEAD_HISTORY_SQL = "WITH silver AS (" + SILVER_RESULTS_SQL + """),
+entered AS (
+  SELECT s.race_id, s.driver_id, s.points, s.position, r.year AS race_year,
+         dense_rank() OVER (PARTITION BY r.year ORDER BY r.date, r.round, r.raceId) AS place
+  FROM silver s JOIN races r ON r.raceId = s.race_id
+), held AS (SELECT DISTINCT race_year, race_id, place FROM entered),
+totals AS (
+  SELECT h.race_year, h.race_id, h.place, e.driver_id, sum(e.points) AS points,
+         count(*) FILTER (WHERE e.position = 1) AS wins
+  FROM held h JOIN entered e ON e.race_year = h.race_year AND e.place <= h.place
+  WHERE e.driver_id IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY race_id ORDER BY points DESC NULLS LAST, wins DESC) AS rank FROM totals
+), led AS (
+  SELECT race_id, race_year, place, list(driver_id ORDER BY driver_id) FILTER (WHERE rank = 1) AS leaders,
+         max(points) FILTER (WHERE rank = 1) AS points, max(points) FILTER (WHERE rank > 1) AS next
+  FROM ranked GROUP BY ALL
+)
+SELECT race_id, race_year, array_to_string(leaders, ',') AS leaders, points, points - next AS margin,
+       coalesce(leaders <> lag(leaders) OVER (PARTITION BY race_year ORDER BY place), false) AS lead_changed
+FROM led"""
+
 POINTS_STREAKS_SQL = """
 WITH staged AS (
   SELECT * FROM results QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId

@@ -18,6 +18,28 @@ def test_reports_match_sql(spark, feed):
     assert_same_bag(summed, duck(feed, reports.PIT_STOP_STRATEGY_SQL))
 
 
+def test_lead_history_matches_sql(spark, feed):
+    rows = reports.championship_lead_history(spark, feed)
+    assert_same_bag(
+        rows.withColumn("leaders", F.array_join("leaders", ",")), duck(feed, reports.CHAMPIONSHIP_LEAD_HISTORY_SQL)
+    )
+
+
+def test_lead_history_with_ties_and_missed_races(spark):
+    rows = spark.createDataFrame([
+        (1, 7, 10.0, 1), (1, 8, 10.0, 2), (2, 8, 0.0, 1), (3, 9, 10.0, 1), (3, None, 99.0, 1), (4, 9, 5.0, 2),
+    ], "race_id long, driver_id long, points double, position int").selectExpr(
+        "*", "2020 AS race_year", "DATE'2020-01-01' AS date", "cast(race_id AS int) AS round"
+    )
+    found = {r.race_id: (r.leaders, r.points, r.margin, r.lead_changed) for r in reports.lead_history(rows).collect()}
+    # Driver 7 leads on wins, 8 draws level, 9 joins both, then leads alone.
+    assert found == {
+        1: ([7], 10.0, 0.0, False), 2: ([7, 8], 10.0, None, True), 3: ([7, 8, 9], 10.0, None, True),
+        4: ([9], 15.0, 5.0, True),
+    }
+    assert reports.lead_history(rows.limit(0)).isEmpty()
+
+
 def test_dominant_ranks_follow_points(spark, small_feed):
     rows = reports.dominant_drivers_and_teams(spark, small_feed).collect()
     for kind in ("driver", "team"):
