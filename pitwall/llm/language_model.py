@@ -35,7 +35,7 @@ from pitwall.llm.wordcodes import SPACED, Coder, Words, runs
 HEADS, GROUPS, WIDTH = 768, 256, 16
 CLASSES = HEADS + GROUPS
 #: Words whose counts are sent to every task, at most; the counts of rarer ones are joined.
-MAX_SENT = 500_000
+MAX_SENT = 200_000
 BATCH, NOISE, RATE = 1024, 64, 0.2
 #: Endings that the model of the words in a class tells apart, and the length of a vector in it.
 ENDINGS, RANK = 8, 3
@@ -118,7 +118,7 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     tally = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
     fits = tally[tally["words"].cumsum() <= MAX_SENT]
     least = int(fits["n"].min()) if len(fits) else np.iinfo(np.int64).max
-    frequent = counts.where(F.col("n") >= least).select("code", "group", "n").toArrow().to_pandas()
+    frequent = counts.where(F.col("n") >= least).select("code", "group", "n").toPandas()
     frequent = frequent.sort_values(["n", "code"], ascending=[False, True])
     classes = np.full(len(frequent), -1)
     classes[:HEADS] = np.arange(min(HEADS, len(frequent)))
@@ -317,12 +317,12 @@ def score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "t
     counts = settle(count_words(texts), "word-counts")
     vocabulary = read_vocabulary(counts)
     vectors, endings, normaliser = train_words(counts, vocabulary)
-    frequent = vectors.where(F.col("n") >= vocabulary.least).select("code", *VECTOR).toArrow()
+    frequent = vectors.where(F.col("n") >= vocabulary.least).select("code", *VECTOR).toPandas()
     # What each ending adds to the log probability of a frequent word, and nothing for all others.
     tilts = np.zeros((len(vocabulary.codes) + 1, ENDINGS), np.float32)
-    place = np.searchsorted(vocabulary.codes, frequent["code"].to_numpy().view(np.uint64))
+    place = np.searchsorted(vocabulary.codes, frequent["code"].to_numpy(np.int64).view(np.uint64))
     for v, axis in zip(VECTOR, endings.T.astype(np.float32)):
-        tilts[place] += np.outer(frequent[v].to_numpy(), axis)
+        tilts[place] += np.outer(frequent[v].to_numpy(np.float32), axis)
     sent = docs.sparkSession.sparkContext.broadcast(
         (vars(vocabulary), vars(train(texts, vocabulary)), tilts, normaliser)
     )
