@@ -33,6 +33,9 @@ from pitwall.sources.tables import new_lake
 
 Feed = Callable[[str, Sequence[str]], DataFrame]
 
+#: What a load that no drop brought, such as a correction, is recorded under.
+NO_DROP = ""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -119,9 +122,14 @@ class Warehouse:
         self.lake.write_text(self._record(first + len(drops) - 1, "begun"), json.dumps({"drops": list(drops)}))
         return first
 
-    def commit(self, first: int, drops: Sequence[str], tables: Sequence[str], rows: dict[str, int] | None = None) -> None:
-        """Make a load visible in all its tables at once."""
-        entry = {"first": first, "drops": list(drops), "tables": list(tables), "rows": rows or {}}
+    def commit(
+        self, first: int, drops: Sequence[str], tables: Sequence[str], rows: dict[str, int] | None = None,
+        withdrawn: str | None = None,
+    ) -> None:
+        """Make a load visible in all its tables at once; ``withdrawn`` is a drop that it took out of them."""
+        entry = {
+            "first": first, "drops": list(drops), "tables": list(tables), "rows": rows or {}, "withdrawn": withdrawn,
+        }
         self.lake.write_text(self._record(first + len(drops) - 1, "done"), json.dumps(entry))
 
     def numbers(self, key: str) -> dict[int, str]:
@@ -136,8 +144,14 @@ class Warehouse:
         return max(n for n in ends & set(self.numbers(key)) if until is None or n <= until)
 
     def completed(self, key: str | None = None) -> set[str]:
-        """The drops that have been applied to a table, or to every table if none is given."""
-        return set.intersection(*(set(self.numbers(k).values()) for k in ([key] if key else TABLES)))
+        """The drops that are in a table, or in every table if none is given."""
+        if key is None:
+            return set.intersection(*map(self.completed, TABLES))
+        done: set[str] = set()
+        for load in self.loads():
+            if key in load["tables"]:
+                done = (done | set(load["drops"])) - {NO_DROP, load.get("withdrawn")}
+        return done
 
     # ------------------------------------------------------------------ rows
     def _folder(self, key: str) -> str:
@@ -178,10 +192,11 @@ class Warehouse:
         rows = rows.where(F.col(unit).between(found.low, found.high) | F.col(unit).isNull())
         return _of_units(rows, newest, [unit, "load"]).drop("load")
 
-    def put(self, key: str, rows: DataFrame, numbers: range) -> DataFrame:
+    def put(self, key: str, rows: DataFrame, numbers: range, replaced: DataFrame | None = None) -> DataFrame:
         """Write the complete rows of some units as part of a load that is not visible yet, and return them read back.
 
-        ``numbers`` are those of the load's drops; rows that name none belong to the last.
+        ``numbers`` are those of the load's drops; rows that name none belong to the last.  Units in
+        ``replaced`` lose their older rows even if they have no new ones.
         """
         table = TABLES[key]
         # Each load has a folder; where there are many, however small, several tasks share them.
@@ -191,8 +206,10 @@ class Warehouse:
         self._write(rows, table.layer, table.name, ("load", *table.partition_by), table.unit, writers)
         written = self.lake.read(table.layer, table.name).where(F.col("load").between(numbers[0], numbers[-1]))
         if table.unit is not None:
-            units = written.select(table.unit, "load").distinct().withColumn("written", F.lit(numbers[-1]))
-            self._write(units, "units", key, ("written",))
+            units = written.select(table.unit, "load")
+            if replaced is not None:
+                units = units.union(replaced.select(table.unit, F.lit(numbers[-1])))
+            self._write(units.distinct().withColumn("written", F.lit(numbers[-1])), "units", key, ("written",))
         return written.drop("load")
 
     def _write(
@@ -359,7 +376,8 @@ def weekly_refresh(
 
 def as_of_date(wh: Warehouse, key: str, date: str) -> DataFrame:
     """A table as it stood right after the last drop on or before ``date``; later corrections do not show."""
-    numbers = {drop: number for number, drop in wh.numbers(key).items() if drop <= validate_file_date(date)}
+    validate_file_date(date)
+    numbers = {drop: number for number, drop in wh.numbers(key).items() if NO_DROP < drop <= date}
     if not numbers:
         raise ValueError(f"{key} has no drop on or before {date}")
     return wh.read(key, until=numbers[max(numbers)])

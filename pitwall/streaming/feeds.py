@@ -40,10 +40,12 @@ def apply_batch(
     """
     rows = {r.file_date: r["count"] for r in batch.groupBy("file_date").count().collect()}
     known = {drop: n for load in wh.loads() if name in load["tables"] for drop, n in load["rows"].items()}
-    changed = [d for d, n in rows.items() if known.get(d, n) != n]
+    # A drop that was withdrawn may come again in a corrected form.
+    done = wh.completed(name)
+    changed = [d for d, n in rows.items() if d in done and known.get(d, n) != n]
     if changed:
         raise ValueError(f"drops that were applied before came again with other rows: {sorted(changed)}")
-    new = sorted(set(rows) - wh.completed(name))
+    new = sorted(set(rows) - done)
     if not new:
         return
 

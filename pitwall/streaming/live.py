@@ -1,4 +1,4 @@
-"""Tables that follow the lap stream: the running order of every race, and laps in windows of time."""
+"""Tables that follow the lap stream: the order of every race, the cost of pit stops, and laps in windows of time."""
 
 from __future__ import annotations
 
@@ -78,6 +78,62 @@ def live_race_order_stream(
     )
 
 
+def update_stop_cost(lake: Lake, arrived: DataFrame) -> None:
+    """Take new stops and laps into the live table of both, and renew the cost of stops in their races.
+
+    Every stop and lap stays stored, one row each, so either may come first,
+    however far ahead.  Doing it again changes nothing.
+    """
+    rows = lake.stage(with_block(arrived))
+    blocks = [r.race_block for r in rows.select("race_block").distinct().collect()]
+    if not blocks:
+        return
+    known = lake.read_partitions("live", "stops_and_laps", rows.schema, "race_block", blocks)
+    newest = [F.col("file_date").desc_nulls_last(), *map(F.asc_nulls_last, ("milliseconds", "position", "lap"))]
+    counted = lake.stage(dedupe_by_key(
+        rows if known is None else rows.unionByName(known), ["race_id", "driver_id", "stop", "lap_key"], newest
+    ))
+    lake.write_staged(counted, "live", "stops_and_laps", ("race_block",), dynamic=True)
+    entry = ["race_id", "driver_id"]
+    laps = counted.where(F.col("stop").isNull())
+    cost = counted.where(F.col("stop").isNotNull()).select("race_block", *entry, "stop", "lap")
+    for name, step in (("position_before", 1), ("position_after", -1)):
+        # Shifting the laps makes this an equality join.
+        near = laps.select(*entry, (F.col("lap") + step).alias("lap"), F.col("position").alias(name))
+        cost = cost.join(near, [*entry, "lap"], "left")
+    cost = cost.withColumn("places_lost", F.col("position_after") - F.col("position_before"))
+    lake.write_staged(lake.stage(cost), "live", "stop_cost", ("race_block",), dynamic=True)
+    lake.clear_staging()
+
+
+def stop_cost_stream(
+    spark: SparkSession, pit_stops: DataFrame, laps: DataFrame, out_root: str, checkpoint: str
+) -> StreamingQuery:
+    """Maintain how many places each pit stop cost, from a stream of stops and one of laps.
+
+    The position on the lap before a stop is compared with that on the lap
+    after it.  Rows without a driver are left out.  One query reads both
+    streams, so a restart goes on from the same place in each.
+    """
+    lake = new_lake(spark, out_root)
+    entry = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
+    nothing = F.lit(None).cast("int")
+    # A lap is told apart by its number, a stop by its own: a correction may move it to another lap.
+    both = pit_stops.select(
+        *entry, F.col("stop").cast("int"), nothing.alias("lap_key"), F.col("lap").cast("int"),
+        nothing.alias("position"), F.lit(None).cast("long").alias("milliseconds"), "file_date",
+    ).unionByName(laps.select(
+        *entry, nothing.alias("stop"), F.col("lap").cast("int").alias("lap_key"), F.col("lap").cast("int"),
+        F.col("position").cast("int"), F.col("milliseconds").cast("long"), "file_date",
+    )).where(F.col("driver_id").isNotNull())
+    return (
+        both.writeStream.foreachBatch(lambda batch, _: update_stop_cost(lake, batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def windowed_lap_times(laps: DataFrame, races: DataFrame, window: str = "7 days",
                        allowed_lateness: str = "3 days") -> DataFrame:
     """Lap count and mean time per race in event-time windows of the race date.
