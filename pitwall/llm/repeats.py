@@ -4,12 +4,14 @@ Equal windows of words choose the same anchor, the few words in them with the le
 cut into pieces at their anchors, and pieces with the same anchor meet in one shard, wherever they come
 from.  A shard confirms which windows recur, compiles them into an automaton with one symbol a word, and
 streams all its pieces through it.  That finds every occurrence, while the work stays in proportion to
-the text.  An anchor with very many pieces is dealt over several shards, each of which gets all of its
+the text.  A symbol is one byte, which different words share, so each window also carries a hash of its
+words, and an occurrence counts only if that is equal too.  An anchor with very many pieces is dealt over several shards, each of which gets all of its
 recurring windows.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -24,7 +26,9 @@ from pitwall.llm.wordcodes import SPACED, Coder, Words, runs
 #: Pieces in a shard, about, and pieces whose anchors are counted at once.
 SHARD, TALLIED = 40_000, 4_000_000
 _FACTOR, _LOW = np.uint64(0xD6E8FEB86659FD93), np.uint64(2**32 - 1)
-_VALUES = np.random.default_rng(2).integers(1, 2**64, 65_536, np.uint64)
+_VALUES = np.random.default_rng(2).integers(1, 2**64, 256, np.uint64)
+#: Bytes of the hash that tells windows with the same symbols apart.
+CHECK = 4
 
 
 def _fold(values: np.ndarray, length: int) -> np.ndarray:
@@ -38,25 +42,21 @@ def _fold(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _symbols(codes: np.ndarray) -> np.ndarray:
-    """A character for each word; zero parts pieces, and the values from 0xD800 on are no characters."""
-    return ((codes >> np.uint64(48)) % np.uint64(0xD7FF) + np.uint64(1)).astype("<u2")
+    """A byte for each word; zero parts pieces."""
+    return ((codes >> np.uint64(48)) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
 
 
-def _anchors(symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the anchor that starts at each position, and the same with ties broken by place."""
-    anchors = _fold(_VALUES[symbols], max(1, window // 3))
-    return anchors, (anchors & ~_LOW) | np.arange(len(anchors), dtype=np.uint64)
-
-
-def cut(words: Words, symbols: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pieces of a run of texts: first word, end, and anchor of each.
 
     Each window of a text lies in exactly one piece, with all neighbours that share its anchor.
     """
-    if len(symbols) < window:
+    if len(words.codes) < window:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-    anchors, least = _anchors(symbols, window)
-    width, span = 1, len(least) - (len(symbols) - window)
+    anchors = _fold(words.codes, max(1, window // 3))
+    # Ties are broken by place.
+    least = (anchors & ~_LOW) | np.arange(len(anchors), dtype=np.uint64)
+    width, span = 1, len(least) - (len(words.codes) - window)
     while width < span:
         step = min(width, span - width)
         least = np.minimum(least[:-step], least[step:])
@@ -82,8 +82,7 @@ def _tally(window: int, least: int):
 
         for batch in batches:
             for _, run in runs(batch["text"], lower=False):
-                words = coder.words(run)
-                found.append(cut(words, _symbols(words.codes), window)[2].view(np.int64))
+                found.append(cut(coder.words(run), window)[2].view(np.int64))
                 size += len(found[-1])
                 if size > TALLIED:
                     yield frequent()
@@ -94,34 +93,37 @@ def _tally(window: int, least: int):
 
 
 def _pieces(window: int):
-    """The pieces of each text, a symbol of two bytes a word."""
+    """The pieces of each text: the symbols of its words, then the hashes of its windows."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = Coder(SPACED)
         for batch in batches:
             for row, run in runs(batch["text"], lower=False):
                 words = coder.words(run)
-                symbols = _symbols(words.codes)
-                first, end, anchor = cut(words, symbols, window)
-                text, data = words.text_of[first], symbols.tobytes()
+                first, end, anchor = cut(words, window)
+                text, data = words.text_of[first], _symbols(words.codes).tobytes()
+                checks = _fold(words.codes, window).astype("<u8").view(np.uint8).reshape(-1, 8)[:, -CHECK:].tobytes()
                 begin = np.cumsum(words.counts) - words.counts
                 yield pd.DataFrame({
                     "anchor": anchor.view(np.int64), "doc": batch["doc"].to_numpy()[row + text],
                     "copy": batch["copy"].to_numpy()[row + text], "at": first - begin[text],
-                    "symbols": [data[2 * a:2 * b] for a, b in zip(first.tolist(), end.tolist())],
+                    "symbols": [
+                        data[a:b] + checks[CHECK * a:CHECK * (b - window + 1)] for a, b in zip(first.tolist(), end.tolist())
+                    ],
                 })
 
     return split
 
 
-def _windows(symbols: pd.Series, window: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """All pieces in one string, where each begins, and the start and piece of every window."""
-    joined = b"\0\0".join([*symbols, b""])
-    lengths = symbols.str.len().to_numpy(np.int64) // 2 + 1
-    ends = np.cumsum(lengths)
-    piece = np.repeat(np.arange(len(lengths)), lengths)
+def _windows(pieces: pd.Series, window: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """The symbols of all pieces in one string, where each begins, and the start, piece and hash of every window."""
+    lengths = (pieces.str.len().to_numpy(np.int64) + CHECK * (window - 1)) // (CHECK + 1)
+    joined = b"\0".join([*(p[:n] for p, n in zip(pieces, lengths.tolist())), b""])
+    checks = b"".join([p[n:] for p, n in zip(pieces, lengths.tolist())])
+    ends = np.cumsum(lengths + 1)
+    piece = np.repeat(np.arange(len(lengths)), lengths + 1)
     starts = np.flatnonzero(ends[piece] - 1 - np.arange(len(piece)) >= window)
-    return joined, ends - lengths, starts, piece[starts]
+    return joined, ends - lengths - 1, starts, piece[starts], checks
 
 
 def _recurring(window: int):
@@ -129,10 +131,10 @@ def _recurring(window: int):
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            joined, _, starts, piece = _windows(batch["symbols"], window)
+            joined, _, starts, piece, checks = _windows(batch["symbols"], window)
             rows = pd.DataFrame({
                 "anchor": batch["anchor"].to_numpy()[piece], "doc": batch["doc"].to_numpy()[piece],
-                "symbols": [joined[2 * s:2 * (s + window)] for s in starts.tolist()],
+                "symbols": [joined[s:s + window] + checks[CHECK * i:CHECK * (i + 1)] for i, s in enumerate(starts.tolist())],
             })
             yield rows.groupby(["anchor", "symbols"], as_index=False).agg(first=("doc", "min"), last=("doc", "max"))
 
@@ -144,32 +146,29 @@ def _locate(window: int):
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"doc": [], "copy": [], "start": [], "end": []}, dtype=np.int64)
-        joined, begins, _, _ = _windows(rows["symbols"], window)
-        anchors, least = _anchors(np.frombuffer(joined, "<u2"), window)
-        at = least[begins[:, None] + np.arange(window - max(1, window // 3) + 1)].min(axis=1) & _LOW
-        by_anchor = rows.groupby(anchors[at.astype(np.int64)])["doc"]
-        # Most pieces have an anchor to themselves.
-        rows = rows[(by_anchor.transform("min") < by_anchor.transform("max")).to_numpy()]
-        if not len(rows):
-            return none
-        joined, begins, starts, piece = _windows(rows["symbols"], window)
+        joined, begins, starts, piece, checks = _windows(rows["symbols"], window)
         docs = rows["doc"].to_numpy()
-        hashes = _fold(_VALUES[np.frombuffer(joined, "<u2")], window)[starts]
-        order = np.lexsort((docs[piece], hashes))
+        exact = np.zeros((len(starts), 8), np.uint8)
+        exact[:, -CHECK:] = np.frombuffer(checks, np.uint8).reshape(-1, CHECK)
+        hashes = _fold(_VALUES[np.frombuffer(joined, np.uint8)], window)[starts] ^ exact.view("<u8")[:, 0]
+        order = np.argsort(hashes)
         new = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
-        first, last = order[new], order[np.append(new[1:], len(order)) - 1]
-        first = first[docs[piece[first]] < docs[piece[last]]]
+        # The earliest document with each window, and one window for each that a later document has too.
+        owners = docs[piece[order]]
+        earliest = np.minimum.reduceat(owners, new)
+        first = order[new[earliest < np.maximum.reduceat(owners, new)]]
         if not len(first):
             return none
-        text, automaton = joined.decode("utf-16-le"), ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, start in enumerate(starts[first].tolist()):
-            automaton.add_word(text[start:start + window], number)
+        source = np.empty_like(owners)
+        source[order] = np.repeat(earliest, np.diff(new, append=len(order)))
+        text, automaton = joined.decode("latin-1"), ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for start in starts[first].tolist():
+            automaton.add_word(text[start:start + window], 1)
         automaton.make_automaton()
-        found = np.array(list(automaton.iter(text)), np.int64)
-        start, earliest = found[:, 0] - window + 1, docs[piece[first]][found[:, 1]]
-        of = np.searchsorted(begins, start, side="right") - 1
-        at = rows["at"].to_numpy(np.int64)
-        repeated = (earliest < docs[of]) & (at[of] >= 0)
+        start = np.array([end for end, _ in automaton.iter(text)], np.int64) - window + 1
+        found = np.searchsorted(starts, start)
+        of, at = piece[found], rows["at"].to_numpy(np.int64)
+        repeated = (source[found] < docs[of]) & (at[of] >= 0)
         start, of = start[repeated], of[repeated]
         # Neighbouring windows make one stretch.
         new = np.diff(start, prepend=-2) != 1
@@ -200,7 +199,7 @@ def repeated_stretches(texts: DataFrame, window: int) -> DataFrame:
         rows = pieces.select(shard.alias("shard"), *columns)
     else:
         # The parts of a large anchor are shards of their own.
-        part = F.coalesce(F.pmod("copy", "parts") + 1, F.lit(0))
+        part = F.coalesce(F.pmod(F.hash("doc", "copy"), "parts") + 1, F.lit(0))
         rows = pieces.join(large, "anchor", "left").select((shard + part * shards).alias("shard"), *columns)
         # A window that recurs anywhere goes to all parts as a piece without a place of its own.
         shared = pieces.join(large, "anchor").select("anchor", "doc", "symbols").mapInPandas(
@@ -222,33 +221,40 @@ def remove_repeats(docs: DataFrame, window: int = 13, key: str = "doc_id", text:
     words left, joined by one space.  Documents without a key keep all words and take none from
     others.  Rows with the same key take none from each other.
     """
-    # Tells texts with the same key apart.
-    copy = F.hash(F.col(text).cast("string"))
+    # Tells texts with the same key apart, if there are any.
+    repeats = docs.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    data = F.col(text).cast("string").cast("binary")
+    copy = F.lit(0) if repeats.isEmpty() else F.hash(F.col(text).cast("string"))
     texts = docs.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("doc"), copy.alias("copy"), F.col(text).cast("string").alias("text")
+        F.col(key).cast("long").alias("doc"), copy.alias("copy"), data.alias("text")
     )
     stretches = repeated_stretches(texts, window).groupBy("doc", "copy").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches")
     )
 
-    @F.pandas_udf("struct<n_words:long,n_removed:long,kept:string>")
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return pd.Series([zlib.compress(text or b"", 1) for text in texts])
+
+    @F.pandas_udf("struct<n_words:long,n_removed:long,kept:binary>")
     def strip(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own_starts, own_ends in zip(texts, starts, ends):
-            words, kept, done = (text or "").encode("utf-8", "replace").split(), [], 0
+            words, kept, done = zlib.decompress(text).split(), [], 0
             if own_starts is not None:
                 for start, end in zip(own_starts.tolist(), own_ends.tolist()):
                     kept += words[done:start]
                     done = max(done, end)
             kept += words[done:]
-            rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+            rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    rows = docs.select(F.col(key).alias(key), F.col(text).cast("string").alias("text"), copy.alias("own copy"))
+    # Whole texts meet their stretches, so they travel packed.
+    rows = docs.select(F.col(key).alias(key), pack(data).alias("text"), copy.alias("own copy"))
     joined = rows.join(stretches, (F.col(key) == F.col("doc")) & (F.col("own copy") == F.col("copy")), "left")
     return joined.select(
         F.col(key), strip("text", F.col("stretches.start"), F.col("stretches.end")).alias("found")
-    ).select(key, "found.*")
+    ).select(key, "found.n_words", "found.n_removed", F.col("found.kept").cast("string").alias("kept"))
 
 
 def strip_documents(spark, feed_root: str) -> DataFrame:

@@ -49,11 +49,11 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def runs(texts: Sequence[str | None], limit: int = RUN_BYTES, lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
+def runs(texts: Sequence[str | bytes | None], limit: int = RUN_BYTES, lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts, NULL as empty and A-Z lower-cased unless asked not to, with the position of the first."""
     run, size, first = [], 0, 0
     for i, text in enumerate(texts):
-        data = (text or "").encode("utf-8", "replace")
+        data = text if isinstance(text, bytes) else (text or "").encode("utf-8", "replace")
         if lower:
             data = data.lower()
         if run and size + len(data) > limit:

@@ -44,6 +44,13 @@ def test_equals_a_direct_search(spark, monkeypatch, shard, window):
     assert [rows[i] for i in range(len(texts))] == by_hand(texts, window)
 
 
+def test_texts_that_differ_in_one_word_share_nothing(spark):
+    """Among this many words some look alike in any short code."""
+    start, end = "a b c d e f", "g h i j k l"
+    found = remove_repeats(documents(spark, [f"{start} word{i} {end}" for i in range(3000)]))
+    assert found.where("n_removed > 0").count() == 0
+
+
 def test_missing_and_repeated_keys(spark):
     text = " ".join(f"w{i}" for i in range(20))
     rows = [(None, text), (3, text), (3, text), (3, "a " + text), (7, text), (None, text), (9, None)]
