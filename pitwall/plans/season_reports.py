@@ -65,12 +65,43 @@ def dominant_drivers_and_teams(spark: SparkSession, feed_root: str) -> DataFrame
     )
 
 
+def _halved(place: Column, times: Column) -> Column:
+    return F.call_function("shiftright", place.cast("int"), times)
+
+
+def _blocks_between(first: Column, last: Column) -> Column:
+    """The fewest blocks that cover the places from ``first`` to ``last``, each once.
+
+    Block ``number`` of a ``level`` holds the 2**level places that give ``number`` when halved so often.
+    """
+
+    def of_level(k: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1), k)
+        low, high = _halved(first + size - 1, k), _halved(last + 1, k)
+        block = lambda used, number: F.when(
+            (low < high) & (used % 2 == 1), F.struct(k.alias("level"), number.cast("int").alias("number"))
+        )
+        return F.array_compact(F.array(block(low, low), block(high, high - 1)))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(F.bin(last - first + 1))), of_level))
+
+
+def _best_two(tied: DataFrame, of: str) -> DataFrame:
+    """The highest ``total`` of each season and ``of``, the drivers who have it, and the next lower total."""
+    place = F.row_number().over(Window.partitionBy("race_year", of).orderBy(F.desc("total"))).alias("standing")
+    return tied.select("*", place).where("standing <= 2").groupBy("race_year", of).agg(
+        F.max_by("drivers", "total").alias("drivers"), F.max("total").alias("first"),
+        F.max(F.when(F.col("standing") == 2, F.col("total"))).alias("second"),
+    )
+
+
 def lead_history(rows: DataFrame) -> DataFrame:
     """Who leads each season after each of its races, by how much, and whether the lead changed.
 
     ``rows`` are results with ``race_year``, ``date`` and ``round`` of their race.  Drivers keep their
-    totals in races that they miss; rows without a driver count for nobody.  Leaders are found by
-    aggregation, so no task holds all drivers of a season.
+    totals in races that they miss; rows without a driver count for nobody.  A total is counted for
+    whole blocks of the races for which it holds, not for each of them, so the work stays in proportion
+    to the rows, and no task holds all drivers of a season.
     """
     season = Window.partitionBy("race_year")
     order = [F.col(c).asc_nulls_last() for c in ("date", "round", "race_id")]
@@ -87,17 +118,23 @@ def lead_history(rows: DataFrame) -> DataFrame:
         .agg(F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins"))
         .join(races, ["race_year", "race_id"])
         .select(
-            "race_year", "driver_id", F.sequence("place", until).alias("places"),
+            "race_year", "driver_id", "place", until.alias("until"),
             F.struct(F.sum("points").over(so_far).alias("points"), F.sum("wins").over(so_far).alias("wins")).alias("total"),
         )
-        .select("race_year", "driver_id", "total", F.explode("places").alias("place"))
-    )
-    # One row for each distinct total, then the best of them and the points of the next.
-    tied = totals.groupBy("race_year", "place", "total").agg(F.collect_list("driver_id").alias("drivers"))
-    best = tied.groupBy("race_year", "place").agg(
-        F.max_by("drivers", "total").alias("drivers"), F.max("total").alias("first"),
-        F.get(F.sort_array(F.collect_set("total"), asc=False), F.lit(1)).alias("second"),
+        .select("race_year", "driver_id", "total", F.explode(_blocks_between(F.col("place"), F.col("until"))).alias("block"))
     )
+    # Of each block the best total, who has it, and the next one; then the same of all blocks that a race is in.
+    in_block = _best_two(totals.groupBy("race_year", "block", "total").agg(F.collect_list("driver_id").alias("drivers")), "block")
+    nobody = F.array().cast("array<bigint>").alias("drivers")
+    candidates = in_block.select("race_year", "block", F.inline(F.array(
+        F.struct(F.col("first").alias("total"), "drivers"), F.struct(F.col("second").alias("total"), nobody),
+    ))).where("total is not null")
+    levels = F.sequence(F.lit(0), F.length(F.bin("races")))
+    around = F.transform(levels, lambda k: F.struct(k.alias("level"), _halved(F.col("place"), k).alias("number")))
+    tied = races.select("race_year", "place", F.explode(around).alias("block")).join(
+        candidates, ["race_year", "block"]
+    ).groupBy("race_year", "place", "total").agg(F.flatten(F.collect_list("drivers")).alias("drivers"))
+    best = _best_two(tied, "place")
     leaders = F.sort_array(F.coalesce("drivers", F.array().cast("array<bigint>")))
     before = F.lag("leaders").over(season.orderBy("place"))
     return races.join(best, ["race_year", "place"], "left").withColumn("leaders", leaders).select(

@@ -40,6 +40,14 @@ def test_lead_history_with_ties_and_missed_races(spark):
     assert reports.lead_history(rows.limit(0)).isEmpty()
 
 
+def test_few_blocks_cover_each_place_once(spark):
+    spans = [(1, 1), (1, 1000), (2, 999), (7, 8), (8, 8), (512, 1023), (3, 700)]
+    blocks = reports._blocks_between(F.col("first"), F.col("last")).alias("blocks")
+    for r in spark.createDataFrame(spans, "first int, last int").select("*", blocks).collect():
+        places = sorted(p for b in r.blocks for p in range(b.number << b.level, (b.number + 1) << b.level))
+        assert places == list(range(r.first, r.last + 1)) and len(r.blocks) <= 18
+
+
 def test_dominant_ranks_follow_points(spark, small_feed):
     rows = reports.dominant_drivers_and_teams(spark, small_feed).collect()
     for kind in ("driver", "team"):
