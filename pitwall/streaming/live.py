@@ -139,21 +139,32 @@ def windowed_lap_times(laps: DataFrame, races: DataFrame, window: str = "7 days"
     """Lap count and mean time per race in event-time windows of the race date.
 
     A lap's event time is its race's date.  Each lap counts once, however
-    often it is delivered.  Laps arriving after the watermark (the latest event
-    time seen, minus ``allowed_lateness``) has passed their window are dropped,
-    and so is their window's state.
+    often it is delivered: the row of the first micro-batch that has it, with
+    the smallest time in there.  Laps arriving after the watermark (the latest
+    event time seen, minus ``allowed_lateness``) has passed their race are
+    dropped, and so is what is kept of the race: one row with all its laps.
     """
     timed = laps.join(
         races.select(F.col("raceId"), F.col("date").cast("timestamp").alias("event_time")), "raceId"
     )
+    # The current time is the same for a whole micro-batch, also if it runs again.
+    timed = timed.withColumn("arrived", F.current_timestamp())
+    own = F.struct("driverId", "lap", "arrived", F.col("milliseconds").isNull().alias("untimed"), "milliseconds")
+    by_race = timed.withWatermark("event_time", allowed_lateness).groupBy("event_time", "raceId").agg(
+        F.array_sort(F.collect_set(own)).alias("laps")
+    )
+    # Repeats of a lap are neighbours now, the one that counts first.
+    keys = F.transform("laps", lambda lap: F.struct(lap.driverId, lap.lap))
+    first = F.filter("laps", lambda lap, i: (i == 0) | ~F.get("keys", i - 1).eqNullSafe(F.get("keys", i)))
+    times = F.filter(F.col("counted.milliseconds"), lambda ms: ms.isNotNull())
+    total = F.aggregate(times, F.lit(0).cast("long"), lambda done, ms: done + ms)
     return (
-        timed.withWatermark("event_time", allowed_lateness)
-        .dropDuplicates(["raceId", "driverId", "lap", "event_time"])
-        .groupBy(F.window("event_time", window), F.col("raceId"))
-        .agg(F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("mean_ms"))
+        by_race.withColumn("keys", keys).withColumn("counted", first)
+        .withColumns({"window": F.window("event_time", window), "times": times})
         .select(
             F.col("raceId").alias("race_id"), F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"), "laps", "mean_ms",
+            F.col("window.end").alias("window_end"), F.size("counted").cast("long").alias("laps"),
+            F.when(F.size("times") > 0, total / F.size("times")).alias("mean_ms"),
         )
     )
 
