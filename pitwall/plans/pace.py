@@ -8,20 +8,28 @@ case of a car that only one driver ever drove.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.shipping import ship_by_value
 from pitwall.plans.models import materialise
 from pitwall.plans.replay import Replay
 from pitwall.plans.reports import counted_laps
 from pitwall.sources.readers import read_feed
 
+ship_by_value(__name__)
+
 PACE_SCHEMA = (
     "kind STRING, driver_id BIGINT, race_year INT, constructor_id BIGINT, observations BIGINT, pace_ms DOUBLE"
 )
-#: Races carry this value instead of 1, which divides their penalty by its square: in effect they have none.
-RACE_WEIGHT = 1000.0
+#: The fit ends when no contribution can be further from its exact value, in milliseconds.
+ACCURACY_MS = 0.001
 
 
 def typical_laps(lap_times: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
@@ -40,52 +48,109 @@ def typical_laps(lap_times: DataFrame, results: DataFrame, races: DataFrame) ->
     return medians.join(cars, ["race_id", "driver_id"]).join(races.select("race_id", "race_year"), "race_id")
 
 
+def _numbered_members(laps: DataFrame) -> DataFrame:
+    """Every driver and every car with its observations and a number of its own, from 0 without gaps."""
+    nothing = {c: F.lit(None).cast(laps.schema[c].dataType).alias(c) for c in ("driver_id", "race_year", "constructor_id")}
+    drivers = laps.groupBy("driver_id").agg(F.count("*").alias("observations")).select(
+        F.lit("driver").alias("kind"), "driver_id", nothing["race_year"], nothing["constructor_id"], "observations"
+    )
+    cars = laps.groupBy("race_year", "constructor_id").agg(F.count("*").alias("observations")).select(
+        F.lit("car").alias("kind"), nothing["driver_id"], "race_year", "constructor_id", "observations"
+    )
+    members = drivers.unionByName(cars)
+    numbered = members.rdd.zipWithIndex().map(lambda row: (*row[0], row[1]))
+    schema = "kind STRING, driver_id BIGINT, race_year INT, constructor_id BIGINT, observations BIGINT, member INT"
+    # Written once, so that the numbers stay as they are.
+    return materialise(laps.sparkSession, laps.sparkSession.createDataFrame(numbered, schema), "pace_members")
+
+
+def _block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All observations of a task, which has whole races, as one row of packed arrays."""
+    rows = pd.concat([pd.DataFrame({"race_id": [], "driver": [], "car": [], "typical_ms": []}), *batches])
+    if len(rows):
+        race = np.unique(rows["race_id"], return_inverse=True)[1]
+        columns = {"race": race, "driver": rows["driver"], "car": rows["car"]}
+        yield pd.DataFrame({
+            **{name: [np.asarray(column, np.int32).tobytes()] for name, column in columns.items()},
+            "typical_ms": [rows["typical_ms"].to_numpy(np.float64).tobytes()],
+        })
+
+
+def _less_race(block: Row, values: np.ndarray) -> np.ndarray:
+    """The values of a block's observations, each less the mean of its race."""
+    race = np.frombuffer(block.race, np.int32)
+    return values - (np.bincount(race, values) / np.bincount(race))[race]
+
+
+def _by_member(block: Row, values: np.ndarray, members: int) -> np.ndarray:
+    """Sums of the values of a block's observations for each driver and car."""
+    return sum(np.bincount(np.frombuffer(at, np.int32), values, members) for at in (block.driver, block.car))
+
+
+def _shares(blocks: RDD, members: int) -> np.ndarray:
+    """What each driver and car contributes, by conjugate gradients.
+
+    The best contribution of a race is the mean of what drivers and cars leave
+    over, so races drop out of the equations.  Those left are A x = b with no
+    eigenvalue of A below 1 because of the penalty: x is no further from the
+    solution than A x is from b.
+    """
+    def summed(values: Callable[[Row], np.ndarray]) -> np.ndarray:
+        return blocks.map(lambda block: _by_member(block, values(block), members)).treeReduce(np.add)
+
+    def applied(x: np.ndarray) -> np.ndarray:
+        sent = blocks.context.broadcast(x)
+
+        def of_block(block: Row) -> np.ndarray:
+            driver, car = (np.frombuffer(at, np.int32) for at in (block.driver, block.car))
+            return _less_race(block, sent.value[driver] + sent.value[car])
+
+        try:
+            return summed(of_block) + x
+        finally:
+            sent.destroy()
+
+    left = summed(lambda block: _less_race(block, np.frombuffer(block.typical_ms)))
+    # Members with many observations have steeper equations; this evens them out.
+    scale = 1 / (1 + summed(lambda block: np.ones(len(block.race) // 4)))
+    x, step, size = np.zeros(members), scale * left, left @ (scale * left)
+    while np.linalg.norm(left) > ACCURACY_MS:
+        change = applied(step)
+        length = size / (step @ change)
+        x, left = x + length * step, left - length * change
+        size, before = left @ (scale * left), size
+        step = scale * left + size / before * step
+    return x
+
+
 def driver_and_car_pace(laps: DataFrame) -> DataFrame:
     """Pace of every driver and every car: the mean lap plus their own contribution; lower is faster.
 
-    ``laps`` comes from :func:`typical_laps` and is read several times.  The
-    fit is MLlib's distributed L-BFGS; the driver holds one number for each
-    race, driver and car.  Without laps there are no rows.
+    ``laps`` comes from :func:`typical_laps` and is read several times.  Each
+    step of the fit is one pass over them in memory; the driver holds one
+    number for each driver and car.  Without laps there are no rows.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
     spark = laps.sparkSession
-    total = laps.agg(F.count("*").alias("n"), F.avg("typical_ms").alias("mean"), F.stddev_samp("typical_ms").alias("spread")).first()
+    total = laps.agg(F.count("*").alias("n"), F.avg("typical_ms").alias("mean")).first()
     if not total.n:
         return spark.createDataFrame([], PACE_SCHEMA)
-    # The fit takes its penalty relative to the spread of the label, so the label gets a spread of 1.
-    spread = total.spread or 1.0
-    members = {"driver": ["driver_id"], "car": ["race_year", "constructor_id"], "race": ["race_id"]}
-    named = laps.select(
-        "*", ((F.col("typical_ms") - total.mean) / spread).alias("label"), F.lit(RACE_WEIGHT).alias("weight"),
-        *(F.to_json(F.struct(*columns)).alias(kind) for kind, columns in members.items()),
-    )
-    kinds = list(members)
-    indexer = StringIndexer(inputCols=kinds, outputCols=[f"{k}_index" for k in kinds])
-    steps = Pipeline(stages=[
-        indexer,
-        OneHotEncoder(inputCols=[f"{k}_index" for k in kinds], outputCols=[f"{k}_hot" for k in kinds], dropLast=False),
-        Interaction(inputCols=["weight", "race_hot"], outputCol="race_weighted"),
-        VectorAssembler(inputCols=["driver_hot", "car_hot", "race_weighted"], outputCol="features"),
-    ]).fit(named)
-    fit = LinearRegression(
-        solver="l-bfgs", regParam=1.0 / total.n, elasticNetParam=0.0, standardization=False, maxIter=2000, tol=1e-14
-    ).fit(steps.transform(named).select("features", "label"))
-    shares, start = [], 0
-    for kind, names in zip(kinds[:2], steps.stages[0].labelsArray):
-        shares.append(pd.DataFrame({"kind": kind, "member": names, "share": fit.coefficients.toArray()[start:start + len(names)]}))
-        start += len(names)
-    shares = spark.createDataFrame(pd.concat(shares), "kind STRING, member STRING, share DOUBLE")
-    counted = None
-    for kind in kinds[:2]:
-        part = named.groupBy(F.lit(kind).alias("kind"), F.col(kind).alias("member")).agg(F.count("*").alias("observations"))
-        counted = part if counted is None else counted.unionByName(part)
-    ids = F.from_json("member", "driver_id BIGINT, race_year INT, constructor_id BIGINT")
-    return counted.join(shares, ["kind", "member"]).withColumn("ids", ids).select(
-        "kind", "ids.driver_id", "ids.race_year", "ids.constructor_id", "observations",
-        (F.col("share") * spread + total.mean).alias("pace_ms"),
+    members = _numbered_members(laps)
+    drivers = members.where("kind = 'driver'").select(F.col("driver_id").alias("id"), F.col("member").alias("driver"))
+    cars = members.where("kind = 'car'").select(F.col("race_year").alias("year"), F.col("constructor_id").alias("team"), F.col("member").alias("car"))
+    numbered = laps.join(drivers, F.col("driver_id").eqNullSafe(F.col("id"))).join(
+        cars, F.col("race_year").eqNullSafe(F.col("year")) & F.col("constructor_id").eqNullSafe(F.col("team"))
+    ).select("race_id", "driver", "car", "typical_ms")
+    tasks = spark.sparkContext.defaultParallelism
+    blocks = numbered.repartition(tasks, "race_id").mapInPandas(
+        _block, "race BINARY, driver BINARY, car BINARY, typical_ms BINARY"
+    ).rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shares = _shares(blocks, members.count())
+    finally:
+        blocks.unpersist()
+    shares = spark.createDataFrame(pa.table({"member": np.arange(len(shares), dtype=np.int32), "share": shares}))
+    return members.join(shares, "member").select(
+        "kind", "driver_id", "race_year", "constructor_id", "observations", (F.col("share") + total.mean).alias("pace_ms")
     )
 
 

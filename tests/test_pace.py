@@ -66,3 +66,17 @@ def test_typical_lap_is_the_lower_middle_one(spark):
     races = spark.createDataFrame([(1, 2020)], "race_id BIGINT, race_year INT")
     (row,) = pace.typical_laps(laps, results, races).collect()
     assert (row.driver_id, row.typical_ms, row.constructor_id, row.race_year) == (1, 30.0, 5, 2020)
+
+
+def test_few_passes_over_the_laps(spark):
+    """Made-up seasons in which drivers and cars change slowly, so that far ends hang together loosely."""
+    rows = [
+        (race, race // 4 + k, 80000.0 + 10000 * (race % 7) + 300 * k * k + 100 * (race // 4 + k), (race + k) // 2 % 9, 1950 + race // 10)
+        for race in range(400) for k in range(6)
+    ]
+    laps, scheduler = spark.createDataFrame(rows, SCHEMA).cache(), spark.sparkContext._jsc.sc().dagScheduler()
+    laps.count()
+    before = scheduler.numTotalJobs()
+    pace.driver_and_car_pace(laps)
+    assert scheduler.numTotalJobs() - before < 80
+    check(laps)
