@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import dedupe
 from pitwall.operators.upsert import delete_where, insert_missing, replay_upserts, update_where, upsert_audited
 from pitwall.plans import gold
 
@@ -99,3 +100,10 @@ def test_repeated_matches_collapse_when_asked(spark):
     out = rows(replay_upserts(stored, source, ["k"], "file_date", duplicate_matches="equal"))
     # a stored key re-sent twice in one drop keeps one row; a new key's repeats are all inserted
     assert out == sorted([(1, "b", "d2"), (2, "c", "d2"), (2, "c", "d2")], key=repr)
+
+
+def test_more_rows_are_brought_together_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 50)
+    rows = spark.range(1000).select((F.col("id") % 100).alias("race"))
+    parts = dedupe.bring_together(rows, "race").select("race", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(parts) == 100 and max(r.part for r in parts) >= 15

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pitwall.plans import reports as r
+from pitwall.sources.readers import read_feed
 from tests.helpers import assert_same_bag, duck
 
 CASES = [
@@ -43,3 +44,10 @@ def test_report_matches_reference_sql(spark, feed, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_report_on_odd_rows(spark, odd_feed, job, sql):
     assert_same_bag(job(spark, odd_feed), duck(odd_feed, sql))
+
+
+@pytest.mark.parametrize("report", [r.lap_time_summary])
+def test_laps_are_shuffled_once(spark, small_feed, report):
+    """Laps of a driver in a race come together without what the report does not need."""
+    plan = report(read_feed(spark, small_feed, "lap_times"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "time#" not in plan
