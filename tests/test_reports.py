@@ -51,3 +51,8 @@ def test_laps_are_shuffled_once(spark, small_feed, report):
     """Laps of a driver in a race come together without what the report does not need."""
     plan = report(read_feed(spark, small_feed, "lap_times"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "time#" not in plan
+
+
+def test_seasonal_lap_spread_moves_only_what_it_needs(spark, small_feed):
+    plan = r.driver_lap_consistency_job(spark, small_feed)._jdf.queryExecution().executedPlan().toString()
+    assert "time#" not in plan and "position#" not in plan
