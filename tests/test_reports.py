@@ -46,7 +46,7 @@ def test_report_on_odd_rows(spark, odd_feed, job, sql):
     assert_same_bag(job(spark, odd_feed), duck(odd_feed, sql))
 
 
-@pytest.mark.parametrize("report", [r.lap_time_summary])
+@pytest.mark.parametrize("report", [r.lap_time_summary, r.lap_position_changes])
 def test_laps_are_shuffled_once(spark, small_feed, report):
     """Laps of a driver in a race come together without what the report does not need."""
     plan = report(read_feed(spark, small_feed, "lap_times"))._jdf.queryExecution().executedPlan().toString()
