@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import dedupe
-from pitwall.operators.upsert import delete_where, insert_missing, replay_upserts, update_where, upsert_audited
+from pitwall.operators.upsert import (
+    apply_drops, delete_where, insert_missing, replay_upserts, update_where, upsert_audited,
+)
 from pitwall.plans import gold
 
 SCHEMA = "k INT, v STRING, file_date STRING"
@@ -107,3 +109,12 @@ def test_more_rows_are_brought_together_in_more_tasks(spark, monkeypatch):
     rows = spark.range(1000).select((F.col("id") % 100).alias("race"))
     parts = dedupe.bring_together(rows, "race").select("race", F.spark_partition_id().alias("part")).distinct().collect()
     assert len(parts) == 100 and max(r.part for r in parts) >= 15
+
+
+def test_drops_are_upserted_in_one_pass(spark):
+    """Rows that come together for the write need no other shuffle, and one window."""
+    drops = spark.createDataFrame([(1, 1, "a", "d1"), (1, 1, "b", "d2"), (1, 2, "c", "d2")], "k INT, j INT, v STRING, file_date STRING")
+    state = apply_drops(None, drops, ["k", "j"], "file_date", together="k")
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in plan and plan.count("- Window [") == 1
+    assert rows(state) == [(1, 1, "b", "d2", "d1"), (1, 2, "c", "d2", "d2")]
