@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.context import new_run_dir
 from pitwall.plans import gold, silver
 from pitwall.plans.refresh import (
-    GOLD_TABLES, SILVER_TABLES, TABLES, Warehouse, column_order, feed_drops, refresh_drops,
+    GOLD_TABLES, SENT_UNITS, SILVER_TABLES, TABLES, Warehouse, column_order, feed_drops, refresh_drops,
 )
 from pitwall.plans.replay import DEFAULT_DATA_SOURCE
 from pitwall.sources.tables import create_table
@@ -48,10 +48,14 @@ def register(wh: Warehouse, schemas: dict[str, str] = SCHEMAS) -> dict[str, str]
             current = f"WHERE load = {wh.newest(key)}"
         else:
             _register_files(wh, f"{name}_units", "units", key, ("written",))
-            current = f"""LEFT SEMI JOIN (
-                SELECT {table.unit} AS unit, max(load) AS newest FROM {name}_units
-                WHERE load IN ({', '.join(map(str, numbers))}) GROUP BY {table.unit}
-            ) ON {table.unit} <=> unit AND load = newest"""
+            current = f"""LEFT ANTI JOIN (
+                SELECT unit, explode(slice(loads, 1, size(loads) - 1)) AS older FROM (
+                    SELECT {table.unit} AS unit, array_sort(collect_set(load)) AS loads FROM {name}_units
+                    WHERE load IN ({', '.join(map(str, numbers))}) GROUP BY {table.unit}
+                ) WHERE size(loads) > 1
+            ) AS replaced ON {table.unit} <=> unit AND load = older"""
+            if wh.replaced(key, numbers).count() <= SENT_UNITS:
+                columns = f"/*+ BROADCAST(replaced) */ {columns}"
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {name}_loads {current}")
     return names
 

@@ -7,7 +7,10 @@ import re
 import pytest
 
 from pitwall.plans import catalog, jobs
-from pitwall.plans.refresh import GOLD_TABLES, SILVER_TABLES, TABLES, Warehouse, as_of_date, feed_drops, refresh_drops
+from pitwall.plans.refresh import (
+    GOLD_TABLES, SILVER_TABLES, TABLES, Warehouse, apply_to, as_of_date, feed_drops, refresh_drops,
+)
+from pitwall.sources.schemas import raw_schema
 from tests.helpers import assert_same_bag, duck, rows_of_spark
 
 
@@ -61,3 +64,20 @@ def test_catalog_lists_every_column_by_name(spark, small_feed):
             assert (r.data_type, r.rows) == (field.dataType.simpleString(), total)
             assert r.nulls == rows.where(f"`{field.name}` IS NULL").count()
     assert_same_bag(spark.table("gold.driver_standings"), duck(small_feed, jobs.DRIVER_STANDINGS_SQL))
+
+
+def test_tables_are_read_without_moving_their_rows(spark, tmp_path):
+    """Made-up laps of two races, one of which a second drop corrects."""
+    laps = {"2021-03-21": [(1, 1, 1, 1, "1:30", 90), (2, 1, 1, 1, "1:31", 91)], "2021-03-28": [(2, 1, 1, 1, "1:32", 92)]}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+
+    def feed(name, drops):
+        return spark.createDataFrame([(*lap, drop) for drop in drops for lap in laps[drop]], raw_schema(name))
+
+    for drop in laps:
+        apply_to(wh, feed, [drop], ["lap_times"])
+    name = catalog.register(wh, {"processed": "read_silver", "presentation": "read_gold"})["lap_times"]
+    for rows in (spark.table(name), wh.read("lap_times")):
+        assert sorted((r.race_id, r.milliseconds) for r in rows.collect()) == [(1, 90), (2, 92)]
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
