@@ -118,3 +118,14 @@ def test_drops_are_upserted_in_one_pass(spark):
     plan = state._jdf.queryExecution().executedPlan().toString()
     assert "ENSURE_REQUIREMENTS" not in plan and plan.count("- Window [") == 1
     assert rows(state) == [(1, 1, "b", "d2", "d1"), (1, 2, "c", "d2", "d2")]
+
+
+def test_results_stay_spread_when_repeated_for_drops(spark):
+    """The few seasons are sent to the results, not the results to the seasons."""
+    columns = {"race_year": "2021", "driver_id": "id", "race_id": "id", "file_date": "IF(id % 2 = 0, 'd1', 'd2')"}
+    joined = spark.range(100).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    drops = spark.createDataFrame([("d1", 1), ("d2", 2)], "file_date string, load int")
+    states = gold.after_each_drop(joined, None, drops)
+    assert {r.load: r["count"] for r in states.groupBy("load").count().collect()} == {1: 50, 2: 100}
+    plan = states._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
